@@ -137,7 +137,8 @@ class Contract:
 
     def enforce(self, rows: DataFrame) -> list[Finding]:
         """Raise a ``ContractError`` that names every fault, if the table has any."""
-        if problems := self.check_schema(self.derive(rows)):
+        derivable = [SchemaProblem(f.name, "missing") for f in self.fields if f.derived]
+        if problems := [found for found in self.check_schema(rows) if found not in derivable]:
             listed = ", ".join(f"{column} ({problem})" for column, problem in problems)
             raise ContractError(f"columns break the {self.name} contract: {listed}")
         findings = self.check_rows(rows)

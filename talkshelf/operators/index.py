@@ -94,9 +94,10 @@ def _probes_for(recall: float, members: DataFrame, count: int, centres: np.ndarr
     drawn = members.select("embedding").sample(fraction=min(1.0, _TRIAL_QUERIES / count), seed=SEED)
     trials = collect_small(drawn, 10 * _TRIAL_QUERIES, "trial queries")
     trials = trials.append_column("trial", pa.array(range(trials.num_rows), pa.int64()))
-    exactly = Search(k=_TRIAL_DEPTH, query_id="trial", item_id="cell")
-    hits = nearest(members.sparkSession.createDataFrame(trials), members, exactly).toArrow()
+    exactly = Search(k=_TRIAL_DEPTH, query_id="trial", item_id="home")
+    homes = members.selectExpr("cell AS home", "embedding")
+    hits = nearest(members.sparkSession.createDataFrame(trials), homes, exactly).toArrow()
     scores = np.concatenate(list(rank_centres(to_matrix(trials["embedding"]), centres)))
     places = scores.argsort(axis=1).argsort(axis=1)
-    needed = places[hits["trial"].to_numpy(), hits["cell"].to_numpy()] + 1
+    needed = places[hits["trial"].to_numpy(), hits["home"].to_numpy()] + 1
     return int(np.quantile(needed, recall, method="higher"))

@@ -18,8 +18,8 @@ from talkshelf.functions.labels import EVALUATE, UNKNOWN, Alias, nearest_label,
 # A name that no alias knows is proposed as a new speaker once this many videos mention it.
 MIN_VIDEOS_FOR_NEW_SPEAKER = 2
 
-# A section is taken for a variant of a key up to one edit in this many characters.
-CHARACTERS_PER_EDIT = 5
+# A section is taken for a variant of a key up to one slip in this many characters.
+CHARACTERS_PER_SLIP = 5
 
 # A section is worth searching once this share of its titles names a known speaker.
 MIN_SHARE_NAMING_SPEAKERS = 0.25
@@ -75,9 +75,14 @@ def propose_lookup_entries(
             {"nearest": nearest_label("entry", lookup), "named": resolve_alias("entry", aliases)}
         )
     )
+    # Two swapped letters take two edits, but are one slip.
+    slips = F.expr(
+        """if(sort_array(split(entry, '')) = sort_array(split(nearest.label, '')),
+              nearest.edits / 2, nearest.edits)"""
+    )
     reason = first_that_applies(
         {
-            "similar_key": F.col("nearest.edits") * CHARACTERS_PER_EDIT <= F.length("entry"),
+            "similar_key": slips * CHARACTERS_PER_SLIP <= F.length("entry"),
             "names_speaker": F.isnotnull("named"),
             "titles_name_speakers": F.col("naming") >= MIN_SHARE_NAMING_SPEAKERS,
             "no_evidence": F.lit(True),

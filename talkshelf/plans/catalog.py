@@ -20,7 +20,13 @@ from talkshelf.operators.joins import lookup_join
 from talkshelf.operators.sieve import Sieve
 from talkshelf.operators.suggestions import propose_aliases, propose_lookup_entries
 from talkshelf.sources.folders import checkpoint, fresh_folder
-from talkshelf.sources.settings import MAX_SETTINGS, load_aliases, load_rules, load_settings
+from talkshelf.sources.settings import (
+    MAX_SETTINGS,
+    load_aliases,
+    load_rules,
+    load_settings,
+    lookup_from_wide,
+)
 from talkshelf.sources.tables import collect_small, load_table, write_stage
 
 
@@ -161,6 +167,19 @@ def suggest_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return aliases.unionByName(entries.selectExpr("'lookup' AS kind", "*"))
 
 
+def check_lookup(spark: SparkSession, data_dir: str, lookup_file: str | None = None) -> DataFrame:
+    """Show how many links reach each key of the lookup, and which keys the rules make dead.
+
+    ``lookup_file`` tries out another lookup, written as one JSON object of sections and speakers.
+    """
+    if lookup_file is None:
+        lookup = load_table(spark, data_dir, "section_lookup")
+    else:
+        lookup = lookup_from_wide(spark.read.json(lookup_file, multiLine=True, mode="FAILFAST"))
+    links = load_table(spark, data_dir, "scraped_links")
+    return lookup_reach(lookup, links, load_rules(spark, data_dir))
+
+
 def lookup_reach(lookup: DataFrame, links: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Each lookup key with the number of links that reach it.
 

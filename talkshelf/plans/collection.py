@@ -72,7 +72,7 @@ def upsert_collection(
     New chunks have no embedding yet and carry their record's time, so a repeat changes nothing.
     Returns the whole collection, with what the merge did to each chunk.
     """
-    collection = _open_collection(spark, data_dir, collection_dir)
+    collection = open_collection(spark, data_dir, collection_dir)
     records = load_table(spark, data_dir, "transcript_input").drop("vtt")
     latest = latest_records(records.where(F.col("transcript").rlike(r"\S")))
     parent = ["video_id", *VIDEO_DETAILS, "saved_at"]
@@ -97,7 +97,7 @@ def relabel_collection(
     spark: SparkSession, data_dir: str, collection_dir: str | None = None
 ) -> DataFrame:
     """Apply the current rules, lookup and aliases to stored chunks, without embedding again."""
-    collection = _open_collection(spark, data_dir, collection_dir)
+    collection = open_collection(spark, data_dir, collection_dir)
     changed = relabel(collection, load_settings(spark, data_dir))
     return (
         collection.read()
@@ -111,7 +111,7 @@ def purge_denied_sections(
     spark: SparkSession, data_dir: str, collection_dir: str | None = None
 ) -> DataFrame:
     """Delete every video that was stored under a section now denied, and list what is left."""
-    collection = _open_collection(spark, data_dir, collection_dir)
+    collection = open_collection(spark, data_dir, collection_dir)
     purge_denied(collection, load_rules(spark, data_dir))
     return collection.read().select("chunk_id", "video_id", "section")
 
@@ -200,7 +200,8 @@ def reassemble_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reassemble(load_table(spark, data_dir, "stored_chunks"))
 
 
-def _open_collection(spark: SparkSession, data_dir: str, folder: str | None) -> StoredTable:
+def open_collection(spark: SparkSession, data_dir: str, folder: str | None) -> StoredTable:
+    """The collection in ``folder``, started from ``stored_chunks`` if there is none yet."""
     collection = StoredTable(
         spark, folder or fresh_folder(spark), SCHEMAS["stored_chunks"], ["chunk_id"]
     )

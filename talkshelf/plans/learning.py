@@ -25,7 +25,7 @@ def learn_unknown_preachers(
     chunks = use_all_cores(load_table(spark, data_dir, "stored_chunks")).dropna(
         subset=["video_id", "chunk"]
     )
-    vocabulary = fit_vocabulary(chunks.where(_may_train_on()))
+    vocabulary = fit_vocabulary(chunks)
     videos = checkpoint(video_wording(chunks, vocabulary))
     is_example = F.isnotnull("label") & _may_train_on()
     examples, others = videos.where(is_example), videos.where(~is_example)

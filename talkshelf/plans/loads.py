@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkshelf.functions.times import utc_midnight
-from talkshelf.operators.load import Loader, stored_videos
+from talkshelf.operators.load import Loader, audited_ledger, stored_videos
 from talkshelf.operators.responses import Site
 from talkshelf.sources.download import Downloader
 from talkshelf.sources.folders import fresh_folder
@@ -65,6 +65,15 @@ def ingest_new_videos(
     )
 
 
+def audit_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say what became of every video that was loaded into the store in ``data_dir``.
+
+    Beside each outcome stands what the store really holds of the video, which shows any row that
+    was lost or doubled.
+    """
+    return audited_ledger(Store(spark, data_dir))
+
+
 def open_loader(
     store: Store, data_dir: str, settings_dir: str | None = None, live: bool = False
 ) -> Loader:

@@ -15,7 +15,7 @@ from talkshelf.operators.contracts import (
     chunk_contract,
     transcript_contract,
 )
-from talkshelf.sources.tables import load_table, report_table, write_stage
+from talkshelf.sources.tables import load_table, report_table, table_path, write_stage
 
 log = logging.getLogger(__name__)
 
@@ -55,6 +55,24 @@ def validate_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, contract.warn(chunks))
 
 
+def check_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the columns by which the saved links, records and chunks differ from their contracts."""
+    return schema_problems(spark, stage_tables(spark, data_dir))
+
+
+def stage_tables(spark: SparkSession, data_dir: str) -> dict[str, tuple[DataFrame, Contract]]:
+    """Each stage's saved table, with the schema of its own files, and the stage's contract."""
+    contracts = {
+        "scraped_links": catalog_contract(),
+        "transcript_input": transcript_contract(),
+        "stored_chunks": chunk_contract(),
+    }
+    return {
+        name: (spark.read.parquet(table_path(data_dir, name)), contract)
+        for name, contract in contracts.items()
+    }
+
+
 def schema_problems(
     spark: SparkSession, tables: Mapping[str, tuple[DataFrame, Contract]]
 ) -> DataFrame:
