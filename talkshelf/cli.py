@@ -46,7 +46,7 @@ _OPTION_TYPES = {str: str, str | None: str, int: int, float: float}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules that start with ``(spark, data_dir)``, by name."""
+    """By name, the job modules' public functions from ``(spark, data_dir)`` to a DataFrame."""
     return {
         name: function
         for module in _JOB_MODULES
@@ -55,6 +55,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         and function.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and inspect.signature(function).return_annotation is DataFrame
     }
 
 

@@ -49,6 +49,8 @@ def shared_length(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     lengths = F.sequence(F.lit(0), F.least(F.array_size(earlier), F.array_size(later)))
 
     def if_shared(k: Column) -> Column:
-        return F.when(k == 0, 0).when(F.slice(earlier, -k, k) == F.slice(later, 1, k), k)
+        starts_alike = F.element_at(earlier, -k) == later[0]
+        is_shared = starts_alike & (F.slice(earlier, -k, k) == F.slice(later, 1, k))
+        return F.when(k == 0, 0).when(is_shared, k)
 
     return F.array_max(F.transform(lengths, if_shared))

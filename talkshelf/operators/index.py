@@ -92,7 +92,7 @@ class VectorIndex:
 
 def _probes_for(recall: float, members: DataFrame, count: int, centres: np.ndarray) -> int:
     drawn = members.select("embedding").sample(fraction=min(1.0, _TRIAL_QUERIES / count), seed=SEED)
-    trials = collect_small(drawn, 10 * _TRIAL_QUERIES, "trial queries")
+    trials = collect_small(drawn.distinct(), 10 * _TRIAL_QUERIES, "trial queries")
     trials = trials.append_column("trial", pa.array(range(trials.num_rows), pa.int64()))
     exactly = Search(k=_TRIAL_DEPTH, query_id="trial", item_id="home")
     homes = members.selectExpr("cell AS home", "embedding")

@@ -48,8 +48,7 @@ class OrderedGroups:
         """Find the long groups in one pass over ``rows``, and number their blocks."""
         cuts = _find_cuts(rows, key, order)
         if cuts is not None:
-            block = _cuts_before(F.struct(*key, *order), cuts)
-            rows = rows.withColumn(_BLOCK, F.when(cuts.is_cut_group, block).otherwise(0))
+            rows = _number_blocks(rows, F.struct(*key, *order), cuts)
         return cls(rows, key, order, cuts)
 
     @property
@@ -173,11 +172,14 @@ def _find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> _Cu
     return _Cuts(F.sort_array(parsed), len(places), is_cut_group)
 
 
-def _cuts_before(place: Column, cuts: _Cuts) -> Column:
-    """The number of cuts that sort before ``place``, by binary search."""
+def _number_blocks(rows: DataFrame, place: Column, cuts: _Cuts) -> DataFrame:
+    """A row's block is the number of cuts before it, or 0 in a group without cuts.
 
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(cuts.places, found + step - 1) < place, found + step).otherwise(found)
-
-    steps = [1 << bit for bit in reversed(range(cuts.count.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    The binary search is one projection per step, which unlike an array function is compiled.
+    """
+    block = F.col(_BLOCK)
+    rows = rows.withColumns({"_place": F.when(cuts.is_cut_group, place), _BLOCK: F.lit(0)})
+    for bit in reversed(range(cuts.count.bit_length())):
+        is_beyond = F.get(cuts.places, block + (2**bit - 1)) < F.col("_place")
+        rows = rows.withColumn(_BLOCK, block + F.when(is_beyond, 2**bit).otherwise(0))
+    return rows.drop("_place")

@@ -18,13 +18,17 @@ VOCABULARY_SIZE = 2048
 # Style shows in everyday words. Rarer ones mostly reveal the topic, and mislead the model.
 MIN_SHARE_OF_CHUNKS = 0.01
 
+# Words that common all turn up hundreds of times in this many chunks.
+VOCABULARY_CHUNKS = 50_000
+
 
 def fit_vocabulary(chunks: DataFrame) -> CountVectorizerModel:
-    """Choose the words to count, from the chunks' texts alone."""
+    """Choose the words to count, from texts alone; a large collection is sampled for this."""
+    share = VOCABULARY_CHUNKS / max(chunks.count(), VOCABULARY_CHUNKS)
     counter = CountVectorizer(
         inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE, minDF=MIN_SHARE_OF_CHUNKS
     )
-    return counter.fit(_with_words(chunks))
+    return counter.fit(_with_words(chunks.sample(fraction=share, seed=0)))
 
 
 def video_wording(chunks: DataFrame, vocabulary: CountVectorizerModel) -> DataFrame:

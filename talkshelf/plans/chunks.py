@@ -2,12 +2,12 @@
 
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkshelf.functions.chunks import Budget, boundary_chunks, chunk_id, word_windows
 from talkshelf.functions.expressions import computed_once
-from talkshelf.functions.subwords import token_counts
+from talkshelf.functions.subwords import subword_chunks, token_counts
 from talkshelf.functions.text import fingerprint, has_content
 from talkshelf.operators.chunking import chunk_transcripts, explode_chunks
 from talkshelf.operators.contracts import chunk_contract, transcript_contract
@@ -85,14 +85,15 @@ def chunk_distinct_documents(
     """Cut each distinct text of a document table into fixed, overlapping windows of words."""
     documents = load_table(spark, data_dir, "documents").where(has_content("text"))
     distinct = dedup_by_content(documents, "text", ["doc_id"])
-    return explode_chunks(distinct, word_windows("text", Budget(size, overlap)), ["doc_id"]).select(
-        "doc_id",
-        "chunk_number",
-        chunk_id("doc_id").alias("chunk_id"),
-        "chunks_count",
-        "token_count",
-        "chunk",
-    )
+    return _document_chunks(distinct, word_windows("text", Budget(size, overlap)))
+
+
+def chunk_documents_for_embedding(
+    spark: SparkSession, data_dir: str, size: int = Budget.size, overlap: int = Budget.overlap
+) -> DataFrame:
+    """Cut written documents as transcripts are cut, so that one model can embed and search both."""
+    chunks = subword_chunks("text", load_tokenizer(spark, data_dir), Budget(size, overlap))
+    return _document_chunks(use_all_cores(load_table(spark, data_dir, "documents")), chunks)
 
 
 def chunk_at_boundaries(
@@ -131,6 +132,17 @@ def chunk_budget_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return lengths.selectExpr(f"array({', '.join(costs)}) AS costs").select(F.inline("costs"))
 
 
+def _document_chunks(documents: DataFrame, chunks: Column) -> DataFrame:
+    return explode_chunks(documents, chunks, ["doc_id"]).select(
+        "doc_id",
+        "chunk_number",
+        chunk_id("doc_id").alias("chunk_id"),
+        "chunks_count",
+        "token_count",
+        "chunk",
+    )
+
+
 def _cost(budget: Budget) -> str:
     """SQL for a struct of one budget's totals over a column of token counts."""
     extra_chunks = f"(greatest(tokens - {budget.overlap} - 1, 0) div {budget.stride})"
