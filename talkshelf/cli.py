@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from talkshelf.functions.embedding import TextModel
 from talkshelf.plans import (
     captions,
     catalog,
@@ -42,7 +43,7 @@ _JOB_MODULES = (
     caption_streams,
     crawl_streams,
 )
-_OPTION_TYPES = {str: str, str | None: str, int: int, float: float}
+_OPTION_TYPES = {str: str, str | None: str, TextModel | str | None: str, int: int, float: float}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -68,6 +69,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.split("\n")[0], description=about)
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("--result-dir", help="also save the job's result in this folder")
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+        )
         for argument in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, argument)
     return parser
@@ -77,9 +81,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show the first rows of its result."""
     options = vars(build_parser().parse_args(arguments))
     name, result_dir = options.pop("job"), options.pop("result_dir")
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("talkshelf").setLevel(logging.INFO)
-    result = jobs()[name](build_session(f"talkshelf {name}"), **options)
+    result = jobs()[name](build_session(f"talkshelf {name}", settings), **options)
     if result_dir:
         result = write_stage(result, result_dir, name)
     result.show(truncate=40)

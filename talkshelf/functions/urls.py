@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from talkshelf.functions.expressions import ColumnOrName, as_column
 
-# A video's page is this address followed by the video's id.
+# Unless the session names another, a video's page is this address followed by the video's id.
 PAGE_PREFIX = "https://media.example.org/video.php?id="
 
 # A media address up to its suffix: optional scheme, host, optional port, optional path.
@@ -16,7 +16,7 @@ MEDIA_ADDRESS = (
 )
 
 
-def page_pattern(prefix: str = PAGE_PREFIX) -> str:
+def page_pattern(prefix: str) -> str:
     """The regular expression for a video page's address."""
     return re.escape(prefix) + "[0-9]+"
 
@@ -31,7 +31,7 @@ def matches_whole(value: ColumnOrName, pattern: str) -> Column:
     return as_column(value).rlike(rf"\A(?:{pattern})\z")
 
 
-def is_page_url(url: ColumnOrName, prefix: str = PAGE_PREFIX) -> Column:
+def is_page_url(url: ColumnOrName, prefix: str) -> Column:
     """Whether the address is a video page. The prefix test is the part that reaches the scan."""
     return as_column(url).startswith(prefix) & matches_whole(url, page_pattern(prefix))
 
@@ -46,7 +46,7 @@ def extract_id(url: ColumnOrName) -> Column:
     return F.regexp_extract(url, "id=([0-9]+)", 1).try_cast("long")
 
 
-def canonical_url(video_id: ColumnOrName, prefix: str = PAGE_PREFIX) -> Column:
+def canonical_url(video_id: ColumnOrName, prefix: str) -> Column:
     """A video's page, rebuilt from its id so that relative and decorated links agree."""
     return F.concat(F.lit(prefix), as_column(video_id).cast("string"))
 

@@ -64,6 +64,7 @@ class Tokenizer:
 
     def __init__(self, vocabulary: Sequence[str]) -> None:
         self._ids = {token: position for position, token in enumerate(vocabulary)}
+        self._beginnings = {token[:end] for token in vocabulary for end in range(1, len(token))}
         self.unknown_id = self._ids.get(UNKNOWN_TOKEN, len(vocabulary))
         self._folded = Memo(fold)
         self._by_word = Memo(self.encode_word)
@@ -91,12 +92,17 @@ class Tokenizer:
     def _longest_pieces(self, unit: str) -> list[int]:
         if len(unit) > LONGEST_UNIT:
             return [self.unknown_id]
-        pieces, prefix = [], ""
+        pieces, opening = [], ""
         while unit:
-            ends = range(len(unit), 0, -1)
-            end = next((end for end in ends if prefix + unit[:end] in self._ids), None)
-            if end is None:
+            candidate, length = opening, 0
+            for taken, character in enumerate(unit, 1):
+                candidate += character
+                if candidate in self._ids:
+                    length = taken
+                elif candidate not in self._beginnings:
+                    break
+            if not length:
                 return [self.unknown_id]
-            pieces.append(self._ids[prefix + unit[:end]])
-            unit, prefix = unit[end:], CONTINUATION
+            pieces.append(self._ids[opening + unit[:length]])
+            unit, opening = unit[length:], CONTINUATION
         return pieces

@@ -10,7 +10,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talkshelf.functions.vectors import DIMENSIONS, from_matrix, squared_lengths, to_matrix
+from talkshelf.functions.vectors import from_matrix, squared_lengths, to_matrix
+from talkshelf.sources.settings import dimensions
 
 # Centres travel to every task, so there are never more than this.
 MAX_CELLS = 65_536
@@ -31,9 +32,13 @@ def fit_centres(
     if not 2 <= cells <= MAX_CELLS:
         raise ValueError(f"cells must be from 2 to {MAX_CELLS:,}")
     if count == 0:
-        return np.zeros((1, DIMENSIONS))
-    points = vectors.sample(fraction=min(1.0, cells * per_cell / count), seed=SEED)
-    k_means = KMeans(k=cells, maxIter=passes, initMode=seeding, seed=SEED, tol=1e-3)
+        return np.zeros((1, dimensions(vectors.sparkSession)))
+    points = vectors.select("embedding")
+    if count > cells * per_cell:
+        cores = vectors.sparkSession.sparkContext.defaultParallelism
+        points = points.sample(fraction=cells * per_cell / count, seed=SEED).repartition(cores)
+    # The block solver fails when copies among the seeds leave fewer centres than were asked for.
+    k_means = KMeans(k=cells, maxIter=passes, initMode=seeding, seed=SEED, tol=1e-3, solver="row")
     model = k_means.fit(points.select(array_to_vector("embedding").alias("features")))
     return np.array(model.clusterCenters())
 

@@ -18,8 +18,8 @@ def follow_pointers(pointers: DataFrame, max_hops: int) -> DataFrame:
     reach = 1
     while reach <= max_hops:
         onward = chains.selectExpr("source AS target", "target AS further", "hops AS more")
-        moving = salted_join(chains.where(f"hops = {reach}"), onward, ["target"], ["source"], "left")
-        moved = moving.selectExpr(
+        moving = chains.where(f"hops = {reach}")
+        moved = salted_join(moving, onward, ["target"], ["source"], "left").selectExpr(
             "source", "coalesce(further, target) AS target", "hops + coalesce(more, 0) AS hops"
         )
         chains = checkpoint(moved.unionByName(chains.where(f"hops < {reach}")))

@@ -3,12 +3,13 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkshelf.functions.chunks import Budget
+from talkshelf.functions.embedding import TextModel, embed
 from talkshelf.functions.text import fingerprint, has_content
 from talkshelf.functions.urls import has_valid_media_urls
 from talkshelf.functions.webvtt import captions_to_text, is_webvtt
@@ -141,6 +142,24 @@ class Loader:
         )
 
 
+def embed_new_loads(store: Store, collection: StoredTable, model: TextModel) -> None:
+    """Append the embedded chunks of every finished load that the collection does not have yet."""
+
+    def embedded(load: int) -> DataFrame:
+        return store.chunks.read_batch(load).withColumns(
+            {
+                "embedding": embed("chunk", model)["embedding"],
+                "gibberish": F.lit(None),
+                "written_at": F.current_timestamp(),
+            }
+        )
+
+    last_load = store.last_load()
+    for load in sorted(store.chunks.batches() - collection.batches()):
+        if load <= last_load:
+            collection.append_once(load, partial(embedded, load))
+
+
 def stored_videos(store: Store) -> DataFrame:
     """The store's transcripts, each with the number of chunks stored for it."""
     counts = store.read(store.chunks).groupBy("video_id").agg(F.count("*").alias("chunks_count"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from talkshelf.functions.expressions import computed_once
 from talkshelf.functions.text import fingerprint
-from talkshelf.functions.urls import PAGE_PREFIX, is_caption_url, is_page_url
+from talkshelf.functions.urls import is_caption_url, is_page_url
 from talkshelf.functions.webvtt import captions_to_text, is_webvtt
 from talkshelf.operators.dedup import keep_last
 from talkshelf.operators.graph import follow_pointers
@@ -61,7 +61,7 @@ def fetch_history(responses: DataFrame) -> DataFrame:
     )
 
 
-def latest_media(responses: DataFrame, page_prefix: str = PAGE_PREFIX) -> DataFrame:
+def latest_media(responses: DataFrame, page_prefix: str) -> DataFrame:
     """The media addresses on each video page. Pages are read first, so no HTML is shuffled."""
     pages = responses.where(is_page_url("url", page_prefix)).select("url", *FETCH_ORDER, "body")
     return latest_responses(extract_media_urls(pages)).selectExpr(

@@ -17,7 +17,6 @@ from talkshelf.functions.labels import (
 from talkshelf.operators.catalog import LINK_ORDER, allowed_links, distinct_links, sift_links
 from talkshelf.operators.contracts import catalog_contract
 from talkshelf.operators.joins import lookup_join
-from talkshelf.operators.sieve import Sieve
 from talkshelf.operators.suggestions import propose_aliases, propose_lookup_entries
 from talkshelf.sources.folders import checkpoint, fresh_folder
 from talkshelf.sources.settings import (
@@ -26,6 +25,7 @@ from talkshelf.sources.settings import (
     load_rules,
     load_settings,
     lookup_from_wide,
+    page_prefix,
 )
 from talkshelf.sources.tables import collect_small, load_table, write_stage
 
@@ -36,7 +36,7 @@ def build_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Videos whose labels break the catalog contract go to ``catalog_quarantine``, with the rules
     that they break. Videos of sections that the lookup lacks are left out.
     """
-    return _save_catalog(_sift(spark, data_dir).kept, output_dir)
+    return _save_catalog(spark, data_dir, output_dir, keep_unmapped=False)
 
 
 def catalog_with_unmapped(
@@ -47,13 +47,15 @@ def catalog_with_unmapped(
     ``mapping`` says how the section was found: as an ``exact`` key, as a ``rewritten`` one, or not
     at all, which gives the ``default`` of an unknown speaker.
     """
-    return _save_catalog(_sift(spark, data_dir, keep_unmapped=True).kept, output_dir, "mapping")
+    return _save_catalog(spark, data_dir, output_dir, keep_unmapped=True)
 
 
 def catalog_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every scraped link which step kept it out of the catalog, if any did."""
-    outcomes = _sift(spark, data_dir).outcomes(of_kept=F.col("verdict"))
-    return outcomes.select(*LINK_ORDER, "video_id", "outcome").distinct()
+    links = checkpoint(load_table(spark, data_dir, "scraped_links").distinct())
+    known = load_table(spark, data_dir, "known_ids")
+    sieve = sift_links(links, load_settings(spark, data_dir), known)
+    return sieve.outcomes(of_kept=F.col("verdict")).select(*LINK_ORDER, "video_id", "outcome")
 
 
 def unmapped_sections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +187,13 @@ def lookup_reach(lookup: DataFrame, links: DataFrame, rules: Sequence[Rule]) ->
 
     Links are looked up after rewriting, so a key that is not ``stable`` under the rules is dead.
     """
-    reached = _clean_links(links, rules).groupBy("section").agg(F.count("*").alias("links"))
+    reached = (
+        distinct_links(allowed_links(links, rules), "section")
+        .groupBy("section")
+        .count()
+        .groupBy(rewrite("section", rules, "section").alias("section"))
+        .agg(F.sum("count").alias("links"))
+    )
     return (
         lookup.withColumn("rewritten", rewrite("section", rules, "section"))
         .withColumn("stable", F.col("rewritten") == F.col("section"))
@@ -194,20 +202,20 @@ def lookup_reach(lookup: DataFrame, links: DataFrame, rules: Sequence[Rule]) ->
     )
 
 
-def _sift(spark: SparkSession, data_dir: str, keep_unmapped: bool = False) -> Sieve:
-    return sift_links(
+def _save_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None, *, keep_unmapped: bool
+) -> DataFrame:
+    output_dir = output_dir or fresh_folder(spark)
+    sieve = sift_links(
         load_table(spark, data_dir, "scraped_links"),
         load_settings(spark, data_dir),
         load_table(spark, data_dir, "known_ids"),
         keep_unmapped=keep_unmapped,
     )
-
-
-def _save_catalog(listings: DataFrame, output_dir: str | None, *also: str) -> DataFrame:
-    output_dir = output_dir or fresh_folder(listings.sparkSession)
-    contract = catalog_contract()
-    listings = checkpoint(listings)
-    catalog = listings.where("verdict = 'kept'").select(*contract.columns, *also)
+    listings = checkpoint(sieve.kept)
+    contract = catalog_contract(page_prefix(spark))
+    columns = [*contract.columns, "mapping"] if keep_unmapped else contract.columns
+    catalog = listings.where("verdict = 'kept'").select(*columns)
     contract.enforce(contract.project(catalog))
     quarantined = listings.where("verdict = 'quarantined'").drop("verdict")
     write_stage(quarantined, output_dir, "catalog_quarantine")

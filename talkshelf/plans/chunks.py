@@ -13,8 +13,9 @@ from talkshelf.operators.chunking import chunk_transcripts, explode_chunks
 from talkshelf.operators.contracts import chunk_contract, transcript_contract
 from talkshelf.operators.dedup import dedup_by_content
 from talkshelf.plans.transcripts import build_transcripts
+from talkshelf.sources.collections import load_chunks
 from talkshelf.sources.folders import Location, checkpoint, fresh_folder
-from talkshelf.sources.settings import load_tokenizer
+from talkshelf.sources.settings import load_tokenizer, page_prefix
 from talkshelf.sources.tables import load_table, table_path, use_all_cores, write_stage
 
 PLANNED_SIZES = (128, 256, 512)
@@ -48,7 +49,7 @@ def trial_chunk_run(spark: SparkSession, data_dir: str, records: int = 20) -> Da
     Violations only warn. Returns each tried record's tokens, chunks and largest chunk.
     """
     saved = load_table(spark, data_dir, "transcript_input")
-    transcript_contract().warn(saved.drop("record_id", "saved_at"))
+    transcript_contract(page_prefix(spark)).warn(saved.drop("record_id", "saved_at"))
 
     # Only ids are ranked, and the texts are then read with a filter that the scan can use.
     first_ids = saved.select("record_id").orderBy("record_id").limit(records)
@@ -73,7 +74,7 @@ def count_tokens(spark: SparkSession, data_dir: str, size: int = Budget.size) ->
     """Count each stored chunk's tokens with the current vocabulary, and flag those over budget."""
     counts = token_counts("chunk", load_tokenizer(spark, data_dir))
     return (
-        use_all_cores(load_table(spark, data_dir, "stored_chunks"))
+        use_all_cores(load_chunks(spark, data_dir))
         .select("chunk_id", counts.alias("counts"))
         .select("chunk_id", "counts.*", (F.col("counts.tokens") > size).alias("over_budget"))
     )

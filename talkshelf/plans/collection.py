@@ -1,7 +1,8 @@
 """Jobs that maintain and describe the search collection.
 
 The jobs that change a collection take its folder as ``collection_dir``. A collection that does not
-exist yet starts as a copy of ``stored_chunks``.
+exist yet starts as a copy of ``stored_chunks``. Kept in ``data_dir/collection``, it takes that
+table's place for all other jobs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 
 from talkshelf.functions.chunks import chunk_id, word_windows
 from talkshelf.functions.times import utc_day, utc_midnight
-from talkshelf.functions.vectors import DIMENSIONS
 from talkshelf.operators.chunking import VIDEO_DETAILS, explode_chunks
 from talkshelf.operators.collection import (
     audit_sequences,
@@ -23,14 +23,16 @@ from talkshelf.operators.dedup import dedup_by_content, nulls_last
 from talkshelf.operators.transcripts import latest_records
 from talkshelf.sources.collections import (
     append_batch,
+    collection_in,
     count_collection,
     drop_collection,
     get_or_create_collection,
+    load_chunks,
 )
 from talkshelf.sources.folders import fresh_folder
-from talkshelf.sources.settings import load_rules, load_settings
+from talkshelf.sources.settings import dimensions, load_rules, load_settings
 from talkshelf.sources.stored_table import StoredTable
-from talkshelf.sources.tables import SCHEMAS, collect_small, load_table, report_table, write_stage
+from talkshelf.sources.tables import collect_small, load_table, report_table, write_stage
 
 MAX_MONTHS = 1200
 
@@ -43,7 +45,7 @@ def rebuild_collection(
     An obsolete table of that name is dropped from the catalog, and the new one gets a subfolder of
     its own. Returns what the table holds after each month.
     """
-    chunks = load_table(spark, data_dir, "stored_chunks")
+    chunks = load_chunks(spark, data_dir)
     month = F.trunc(utc_day("written_at"), "month")
     months = chunks.select(month.alias("start"), F.add_months(month, 1).alias("end")).distinct()
     months = collect_small(months, MAX_MONTHS, "months of writes").sort_by("start").to_pylist()
@@ -72,7 +74,7 @@ def upsert_collection(
     New chunks have no embedding yet and carry their record's time, so a repeat changes nothing.
     Returns the whole collection, with what the merge did to each chunk.
     """
-    collection = open_collection(spark, data_dir, collection_dir)
+    collection = _open_collection(spark, data_dir, collection_dir)
     records = load_table(spark, data_dir, "transcript_input").drop("vtt")
     latest = latest_records(records.where(F.col("transcript").rlike(r"\S")))
     parent = ["video_id", *VIDEO_DETAILS, "saved_at"]
@@ -97,7 +99,7 @@ def relabel_collection(
     spark: SparkSession, data_dir: str, collection_dir: str | None = None
 ) -> DataFrame:
     """Apply the current rules, lookup and aliases to stored chunks, without embedding again."""
-    collection = open_collection(spark, data_dir, collection_dir)
+    collection = _open_collection(spark, data_dir, collection_dir)
     changed = relabel(collection, load_settings(spark, data_dir))
     return (
         collection.read()
@@ -111,7 +113,7 @@ def purge_denied_sections(
     spark: SparkSession, data_dir: str, collection_dir: str | None = None
 ) -> DataFrame:
     """Delete every video that was stored under a section now denied, and list what is left."""
-    collection = open_collection(spark, data_dir, collection_dir)
+    collection = _open_collection(spark, data_dir, collection_dir)
     purge_denied(collection, load_rules(spark, data_dir))
     return collection.read().select("chunk_id", "video_id", "section")
 
@@ -121,7 +123,7 @@ def dedup_chunks(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     Chunks too short for the contract are dropped, and nothing is renumbered.
     """
-    chunks = load_table(spark, data_dir, "stored_chunks")
+    chunks = load_chunks(spark, data_dir)
     survivors = dedup_by_content(
         chunks.where(F.length("chunk") >= MIN_TEXT_LENGTH),
         "chunk",
@@ -141,22 +143,21 @@ def reconcile_known_ids(
     A video that is ``not_listed`` would be loaded twice, and one ``skipped_but_absent`` never.
     """
 
-    def ids(table: str) -> DataFrame:
-        rows = load_table(spark, data_dir, table).where("video_id IS NOT NULL")
-        return rows.select("video_id", F.lit(table).alias("source"))
+    def ids(rows: DataFrame, source: str) -> DataFrame:
+        return rows.where("video_id IS NOT NULL").select("video_id", F.lit(source).alias("source"))
 
-    write_stage(ids("stored_chunks").select("video_id").distinct(), output_dir, "known_ids")
+    chunked = ids(load_chunks(spark, data_dir), "chunks")
+    write_stage(chunked.select("video_id").distinct(), output_dir, "known_ids")
     state = """CASE WHEN chunks > 0 THEN if(known, 'ok', 'not_listed')
                     ELSE if(known, 'skipped_but_absent', 'to_chunk') END"""
     return (
-        ids("known_ids")
-        .unionByName(ids("transcript_input"))
-        .unionByName(ids("stored_chunks"))
+        chunked.unionByName(ids(load_table(spark, data_dir, "known_ids"), "skip list"))
+        .unionByName(ids(load_table(spark, data_dir, "transcript_input"), "records"))
         .groupBy("video_id")
         .agg(
-            F.expr("bool_or(source = 'known_ids') AS known"),
-            F.expr("count_if(source = 'transcript_input') AS records"),
-            F.expr("count_if(source = 'stored_chunks') AS chunks"),
+            F.expr("bool_or(source = 'skip list') AS known"),
+            F.expr("count_if(source = 'records') AS records"),
+            F.expr("count_if(source = 'chunks') AS chunks"),
         )
         .withColumn("state", F.expr(state))
     )
@@ -164,17 +165,17 @@ def reconcile_known_ids(
 
 def chunk_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the videos whose chunks are incomplete, doubled or left over from an earlier write."""
-    return audit_sequences(load_table(spark, data_dir, "stored_chunks"))
+    return audit_sequences(load_chunks(spark, data_dir))
 
 
 def collection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count chunks, videos and tokens per speaker and section, per speaker, and in all."""
     per_video = (
-        load_table(spark, data_dir, "stored_chunks")
+        load_chunks(spark, data_dir)
         .groupBy("preacher", "section", "video_id")
         .agg(
             F.count("*").alias("chunks"),
-            F.count_if(F.array_size("embedding") == DIMENSIONS).alias("embedded"),
+            F.count_if(F.array_size("embedding") == dimensions(spark)).alias("embedded"),
             F.sum("token_count").alias("tokens"),
             F.count("token_count").alias("counted"),
         )
@@ -197,14 +198,11 @@ def collection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reassemble_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each video's text from its overlapping chunks, for when the source is gone."""
-    return reassemble(load_table(spark, data_dir, "stored_chunks"))
+    return reassemble(load_chunks(spark, data_dir))
 
 
-def open_collection(spark: SparkSession, data_dir: str, folder: str | None) -> StoredTable:
-    """The collection in ``folder``, started from ``stored_chunks`` if there is none yet."""
-    collection = StoredTable(
-        spark, folder or fresh_folder(spark), SCHEMAS["stored_chunks"], ["chunk_id"]
-    )
+def _open_collection(spark: SparkSession, data_dir: str, folder: str | None) -> StoredTable:
+    collection = collection_in(spark, folder or fresh_folder(spark))
     if not collection.changes():
-        collection.replace(load_table(spark, data_dir, "stored_chunks"))
+        collection.replace(load_chunks(spark, data_dir))
     return collection

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from talkshelf.operators.gibberish import fit_gibberish_model, score_gibberish
 from talkshelf.operators.speakers import SpeakerModel, fit_vocabulary, video_wording
+from talkshelf.sources.collections import load_chunks
 from talkshelf.sources.folders import checkpoint, fresh_folder
-from talkshelf.sources.tables import load_table, use_all_cores, write_stage
+from talkshelf.sources.tables import use_all_cores, write_stage
 
 log = logging.getLogger(__name__)
 
@@ -22,9 +23,7 @@ def learn_unknown_preachers(
     and the accuracy on the held-out videos are saved.
     """
     output_dir = output_dir or fresh_folder(spark)
-    chunks = use_all_cores(load_table(spark, data_dir, "stored_chunks")).dropna(
-        subset=["video_id", "chunk"]
-    )
+    chunks = use_all_cores(load_chunks(spark, data_dir)).dropna(subset=["video_id", "chunk"])
     vocabulary = fit_vocabulary(chunks)
     videos = checkpoint(video_wording(chunks, vocabulary))
     is_example = F.isnotnull("label") & _may_train_on()
@@ -54,7 +53,7 @@ def learn_gibberish_chunks(
     The model and the scores are saved. Flagged chunks raise a warning and stay where they are.
     """
     output_dir = output_dir or fresh_folder(spark)
-    chunks = use_all_cores(load_table(spark, data_dir, "stored_chunks")).where("chunk IS NOT NULL")
+    chunks = use_all_cores(load_chunks(spark, data_dir)).where("chunk IS NOT NULL")
     is_example = F.isnotnull("gibberish") & _may_train_on()
     model = fit_gibberish_model(chunks.where(is_example))
     if model is None:

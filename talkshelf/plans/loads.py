@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talkshelf.functions.embedding import TextModel
 from talkshelf.functions.times import utc_midnight
-from talkshelf.operators.load import Loader, audited_ledger, stored_videos
+from talkshelf.functions.wordpiece import Tokenizer
+from talkshelf.operators.load import Loader, audited_ledger, embed_new_loads, stored_videos
 from talkshelf.operators.responses import Site
+from talkshelf.sources.collections import collection_in
 from talkshelf.sources.download import Downloader
 from talkshelf.sources.folders import fresh_folder
+from talkshelf.sources.models import open_model
 from talkshelf.sources.settings import load_settings, load_tokenizer
 from talkshelf.sources.store import Store
 from talkshelf.sources.tables import load_table
@@ -65,6 +69,28 @@ def ingest_new_videos(
     )
 
 
+def embed_archive(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    collection_dir: str | None = None,
+    model: TextModel | str | None = None,
+) -> DataFrame:
+    """Load the archive's new videos and add their embedded chunks to a collection, ready to search.
+
+    Chunks are cut with the model's own tokenizer, and each load's are embedded only once. Returns
+    the collection, which lies in the store unless it has a folder of its own.
+    """
+    store_dir = store_dir or fresh_folder(spark)
+    store = Store(spark, store_dir)
+    model = open_model(spark, data_dir, model)
+    loader = open_loader(store, data_dir, tokenizer=model.tokenizer)
+    loader.run(load_table(spark, data_dir, "archive_pages"))
+    collection = collection_in(spark, collection_dir or f"{store_dir}/collection")
+    embed_new_loads(store, collection, model)
+    return collection.read().drop("gibberish", "written_at")
+
+
 def audit_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say what became of every video that was loaded into the store in ``data_dir``.
 
@@ -75,7 +101,11 @@ def audit_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_loader(
-    store: Store, data_dir: str, settings_dir: str | None = None, live: bool = False
+    store: Store,
+    data_dir: str,
+    settings_dir: str | None = None,
+    live: bool = False,
+    tokenizer: Tokenizer | None = None,
 ) -> Loader:
     """A loader for the store, with the log and the known ids of ``data_dir``.
 
@@ -87,5 +117,5 @@ def open_loader(
         Site(load_table(spark, data_dir, "responses"), Downloader() if live else None),
         load_settings(spark, settings_dir or data_dir),
         load_table(spark, data_dir, "known_ids"),
-        load_tokenizer(spark, settings_dir or data_dir),
+        tokenizer or load_tokenizer(spark, settings_dir or data_dir),
     )

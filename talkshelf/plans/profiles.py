@@ -1,12 +1,13 @@
-"""Cheap estimates from sketches, for a first look before costlier jobs."""
+"""Cheap summaries, for a first look before costlier jobs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talkshelf.functions.text import count_words
 from talkshelf.sources.tables import load_table
 
 PROFILED_COLUMNS = ("video_id", "video_url", "mp4_url", "vtt", "transcript")
+PERCENTILES = (50, 90, 99)
 
 # 2 ** 16 registers give a standard error of 0.4%.
 LOG_REGISTERS = 16
@@ -14,26 +15,35 @@ LOG_REGISTERS = 16
 # A sketch of this many counters miscounts no text by more than 0.05% of the cues.
 TRACKED_TEXTS = 6000
 
+# Sketches are merged in two steps, so that no task receives one from every task of a large scan.
+SKETCHES_PER_MERGE = 1000
+
 
 def approx_uniqueness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, in one scan, how many values are surplus in each column that should be unique."""
     # Values are hashed first because the sketch would pass over an empty string.
-    profiles = [
-        F.expr(
-            f"""struct(
-                '{name}' AS column_name,
-                count({name}) AS filled,
-                count_if({name} IS NULL) AS nulls,
-                hll_sketch_estimate(
-                    hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), {LOG_REGISTERS})
-                ) AS distinct_values
-            )"""
-        )
+    sketched = [
+        f"""struct(
+            count({name}) AS filled,
+            count_if({name} IS NULL) AS nulls,
+            hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), {LOG_REGISTERS}) AS sketch
+        ) AS {name}"""
+        for name in PROFILED_COLUMNS
+    ]
+    merged = [
+        f"""struct(
+            '{name}' AS column_name,
+            coalesce(sum({name}.filled), 0) AS filled,
+            coalesce(sum({name}.nulls), 0) AS nulls,
+            hll_sketch_estimate(hll_union_agg({name}.sketch)) AS distinct_values
+        )"""
         for name in PROFILED_COLUMNS
     ]
     return (
         load_table(spark, data_dir, "transcript_input")
-        .agg(F.array(*profiles).alias("profiles"))
+        .groupBy(_merge_group())
+        .agg(*map(F.expr, sketched))
+        .agg(F.array(*map(F.expr, merged)).alias("profiles"))
         .select(F.inline("profiles"))
         .withColumn("distinct_values", F.least("distinct_values", "filled"))
         .withColumn("surplus", F.expr("filled - distinct_values"))
@@ -41,18 +51,25 @@ def approx_uniqueness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of transcript lengths, in words, per speaker."""
+    """Give the spread of transcript lengths, in words, per speaker.
+
+    However many records there are, they have few distinct lengths. A count per length is therefore
+    no larger than a sketch would be, and it makes the percentiles exact.
+    """
+    speaker = Window.partitionBy("preacher")
+    reached = 100 * F.sum("count").over(speaker.orderBy("length")) / F.sum("count").over(speaker)
     return (
         load_table(spark, data_dir, "transcript_input")
         .where("transcript IS NOT NULL")
-        .select("preacher", count_words("transcript").alias("length"))
+        .groupBy("preacher", count_words("transcript").alias("length"))
+        .count()
+        .withColumn("reached", reached)
         .groupBy("preacher")
         .agg(
-            F.count("*").alias("records"),
+            F.sum("count").alias("records"),
             F.max("length").alias("longest"),
-            F.percentile_approx("length", [0.5, 0.9, 0.99]).alias("marks"),
+            *(F.expr(f"min(length) FILTER (WHERE reached >= {p}) AS p{p}") for p in PERCENTILES),
         )
-        .selectExpr("* EXCEPT (marks)", "marks[0] AS p50", "marks[1] AS p90", "marks[2] AS p99")
     )
 
 
@@ -63,16 +80,27 @@ def approx_placeholder_cues(
 
     Texts are counted in sketches of fixed size, so the long tail of rare ones is never grouped.
     """
-    cues = (
+    return (
         load_table(spark, data_dir, "caption_cues")
         .where("text IS NOT NULL")
         .select("video_id", "cue_pos", "text")
         .distinct()
-    )
-    most_frequent = F.expr(f"approx_top_k(text, {TRACKED_TEXTS}, {TRACKED_TEXTS})")
-    return (
-        cues.agg(most_frequent.alias("frequent"), F.count("*").alias("total"))
-        .select("total", F.inline("frequent"))
+        .groupBy(_merge_group())
+        .agg(
+            F.count("*").alias("cues"),
+            F.expr(f"approx_top_k_accumulate(text, {TRACKED_TEXTS}) AS sketch"),
+        )
+        # With a key, no cues give no row; without one, Spark would fail to merge no sketches.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.sum("cues").alias("total"),
+            F.expr(f"approx_top_k_combine(sketch, {TRACKED_TEXTS}) AS sketch"),
+        )
+        .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {TRACKED_TEXTS}))")
         .where(F.col("count") >= min_share * F.col("total"))
         .selectExpr("item AS text", "count AS cues")
     )
+
+
+def _merge_group() -> Column:
+    return F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)

@@ -28,7 +28,7 @@ from talkshelf.operators.responses import (
 from talkshelf.sources.download import Downloader
 from talkshelf.sources.folders import checkpoint, fresh_folder
 from talkshelf.sources.page_files import read_documents, write_documents
-from talkshelf.sources.settings import load_settings
+from talkshelf.sources.settings import load_settings, page_prefix
 from talkshelf.sources.tables import load_table, use_all_cores, write_stage
 
 
@@ -66,14 +66,15 @@ def fetch_video_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save each listed video's latest page, with the number of attempts that it took."""
+    prefix = page_prefix(spark)
     videos = (
         load_table(spark, data_dir, "scraped_links")
         .select(extract_id("video_url").alias("video_id"))
         .dropna()
         .distinct()
-        .withColumn("url", canonical_url("video_id"))
+        .withColumn("url", canonical_url("video_id", prefix))
     )
-    responses = load_table(spark, data_dir, "responses").where(is_page_url("url")).drop("location")
+    responses = load_table(spark, data_dir, "responses").where(is_page_url("url", prefix))
     pages = (
         videos.join(latest_responses(responses), "url", "left")
         .join(fetch_history(responses), "url", "left")
@@ -94,7 +95,8 @@ def resolve_media_urls(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Find each video page's media file, and derive its audio and caption addresses."""
-    return write_stage(latest_media(load_table(spark, data_dir, "responses")), output_dir, "media")
+    media = latest_media(load_table(spark, data_dir, "responses"), page_prefix(spark))
+    return write_stage(media, output_dir, "media")
 
 
 def repair_sibling_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +105,7 @@ def repair_sibling_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     A load loses these videos; ``has_captions`` says which of them the log could already supply.
     """
     responses = load_table(spark, data_dir, "responses")
-    misderived = latest_media(responses).where(F.col("mp4_url").like("%mp4%mp4"))
+    misderived = latest_media(responses, page_prefix(spark)).where("mp4_url LIKE '%mp4%mp4'")
     repaired = checkpoint(misderived.withColumns(sibling_urls("mp4_url", at_end=True)))
     downloads = responses.where(is_caption_url("url")).select(
         "url", *FETCH_ORDER, is_webvtt("body").alias("has_captions")
@@ -128,6 +130,7 @@ def fetch_backlog(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     responses = load_table(spark, data_dir, "responses")
     history = fetch_history(responses)
+    media = latest_media(responses, page_prefix(spark))
     pages = checkpoint(
         _new_video_pages(spark, data_dir, load_table(spark, data_dir, "scraped_links"))
         .join(history, "url", "left")
@@ -135,7 +138,7 @@ def fetch_backlog(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
     captions = (
         pages.where(~needs_fetch("last_status"))
-        .join(latest_media(responses).withColumnRenamed("video_url", "url"), "url")
+        .join(media.withColumnRenamed("video_url", "url"), "url")
         .where(is_caption_url("vtt_url"))
         .groupBy(F.lit("captions").alias("kind"), F.col("vtt_url").alias("url"))
         .agg(F.count("*").alias("videos"))

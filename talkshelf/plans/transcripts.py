@@ -20,6 +20,7 @@ from talkshelf.operators.transcripts import (
     video_families,
 )
 from talkshelf.sources.folders import checkpoint, fresh_folder
+from talkshelf.sources.settings import page_prefix
 from talkshelf.sources.stored_table import StoredTable
 from talkshelf.sources.tables import SCHEMAS, load_table, write_stage
 
@@ -34,18 +35,17 @@ def build_transcripts(
     """
     output_dir = output_dir or fresh_folder(spark)
     records = load_table(spark, data_dir, "transcript_input")
-    judged = checkpoint(sift_records(records).kept)
-    transcripts = write_stage(
-        kept_transcripts(records, judged), output_dir, "transcripts", transcript_contract().enforce
-    )
-    quarantined = judged.where("verdict = 'quarantined'").drop("verdict")
+    sifted = checkpoint(sift_records(records, page_prefix(spark)).kept)
+    check = transcript_contract(page_prefix(spark)).enforce
+    transcripts = write_stage(kept_transcripts(records, sifted), output_dir, "transcripts", check)
+    quarantined = sifted.where("verdict = 'quarantined'").drop("verdict")
     write_stage(quarantined, output_dir, "transcript_quarantine")
     return transcripts
 
 
 def transcript_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every saved record which step kept it out of the table, and which record won."""
-    sieve = sift_records(load_table(spark, data_dir, "transcript_input"))
+    sieve = sift_records(load_table(spark, data_dir, "transcript_input"), page_prefix(spark))
     return sieve.outcomes(of_kept=F.col("verdict")).selectExpr(
         "record_id", "video_id", "outcome", "lost_to.record_id AS lost_to"
     )

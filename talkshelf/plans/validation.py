@@ -15,6 +15,8 @@ from talkshelf.operators.contracts import (
     chunk_contract,
     transcript_contract,
 )
+from talkshelf.sources.collections import load_chunks
+from talkshelf.sources.settings import page_prefix
 from talkshelf.sources.tables import load_table, report_table, table_path, write_stage
 
 log = logging.getLogger(__name__)
@@ -28,7 +30,7 @@ def validate_catalog(
     With ``strict``, a refusal raises ``ContractError``, which names every broken rule and carries
     the report as ``findings``.
     """
-    contract = catalog_contract().without("preacher")
+    contract = catalog_contract(page_prefix(spark)).without("preacher")
     links = load_table(spark, data_dir, "scraped_links")
     candidate = contract.project(links.withColumn("video_id", extract_id("video_url")))
     try:
@@ -45,13 +47,13 @@ def validate_catalog(
 def validate_saved_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the saved records that break each rule of the transcript contract; only warns."""
     records = load_table(spark, data_dir, "transcript_input").drop("record_id", "saved_at")
-    return _report(spark, transcript_contract().warn(records))
+    return _report(spark, transcript_contract(page_prefix(spark)).warn(records))
 
 
 def validate_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stored chunks that break each rule of the chunk contract; only warns."""
     contract = chunk_contract()
-    chunks = contract.project(load_table(spark, data_dir, "stored_chunks"))
+    chunks = contract.project(load_chunks(spark, data_dir))
     return _report(spark, contract.warn(chunks))
 
 

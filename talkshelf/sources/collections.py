@@ -1,10 +1,23 @@
-"""Chunk collections published by name in Spark's catalog, where SQL users can find them."""
+"""The search collection: as the jobs keep it, and as published by name in Spark's catalog."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from talkshelf.sources.folders import Location
+from talkshelf.sources.stored_table import StoredTable
+from talkshelf.sources.tables import SCHEMAS, load_table
+
+
+def collection_in(spark: SparkSession, folder: str) -> StoredTable:
+    """The collection that is kept in ``folder``, which may be empty so far."""
+    return StoredTable(spark, folder, SCHEMAS["stored_chunks"], ["chunk_id"])
+
+
+def load_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collection kept in ``data_dir/collection``, or without one, ``stored_chunks``."""
+    kept = collection_in(spark, f"{data_dir}/collection")
+    return kept.read() if kept.changes() else load_table(spark, data_dir, "stored_chunks")
 
 
 def get_or_create_collection(

@@ -1,5 +1,6 @@
 """Folders on whatever file system the cluster shares. Nothing here deletes or overwrites."""
 
+import re
 import tempfile
 import uuid
 
@@ -51,12 +52,17 @@ class Location:
 
     def uri(self) -> str:
         """The absolute path as an escaped URI, as Arrow takes it."""
-        return self._files.makeQualified(self._path).toUri().toASCIIString()
+        uri = self._files.makeQualified(self._path).toUri().toASCIIString()
+        return re.sub("^s3a:", "s3:", uri)
 
     def exists(self) -> bool:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The length of the file in bytes."""
+        return self._files.getFileStatus(self._path).getLen()
+
     def touch(self) -> None:
         """Create an empty file, which must not exist yet."""
         self._files.create(self._path, False).close()

@@ -1,7 +1,7 @@
 """The hand-kept tables that steer a load: label rules, speaker aliases, lookup and vocabulary.
 
 Rules, aliases and the vocabulary become part of the plan, so their sizes are checked on reading.
-The lookup stays a table.
+The lookup stays a table. Two single values are settings of the Spark session.
 """
 
 from dataclasses import dataclass
@@ -15,6 +15,7 @@ from talkshelf.functions.urls import PAGE_PREFIX
 from talkshelf.functions.wordpiece import Tokenizer
 from talkshelf.sources.tables import collect_small, load_table
 
+DIMENSIONS = 64
 MAX_SETTINGS = 10_000
 MAX_VOCABULARY = 500_000
 
@@ -26,7 +27,17 @@ class CatalogSettings:
     rules: list[Rule]
     aliases: list[Alias]
     lookup: DataFrame
-    page_prefix: str = PAGE_PREFIX
+    page_prefix: str
+
+
+def page_prefix(spark: SparkSession) -> str:
+    """What stands before a video's id in the address of its page."""
+    return spark.conf.get("spark.talkshelf.pagePrefix", PAGE_PREFIX)
+
+
+def dimensions(spark: SparkSession) -> int:
+    """The length of the stored embeddings and token vectors."""
+    return int(spark.conf.get("spark.talkshelf.dimensions", str(DIMENSIONS)))
 
 
 def load_settings(spark: SparkSession, data_dir: str) -> CatalogSettings:
@@ -35,6 +46,7 @@ def load_settings(spark: SparkSession, data_dir: str) -> CatalogSettings:
         load_rules(spark, data_dir),
         load_aliases(spark, data_dir),
         load_table(spark, data_dir, "section_lookup"),
+        page_prefix(spark),
     )
 
 

@@ -36,7 +36,7 @@ class Store:
 
     def last_load(self) -> int:
         """The number of the last finished load, or 0."""
-        return max((change.batch for change in self.ledger.changes()), default=0)
+        return max(self.ledger.batches(), default=0)
 
     def read(self, table: StoredTable) -> DataFrame:
         """The rows that finished loads have put into one of the store's tables."""

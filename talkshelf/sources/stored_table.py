@@ -51,6 +51,10 @@ class StoredTable:
             found.append(Change(int(number), kind, int(batch), f"{self.folder}/{name}"))
         return sorted(found)
 
+    def batches(self) -> set[int]:
+        """The numbers of the batches that have been appended."""
+        return {change.batch for change in self.changes() if change.kind == _APPEND}
+
     def read(self, through_batch: int | None = None) -> DataFrame:
         """The rows as they are now, optionally without later batches; later changes don't show."""
         changes = [c for c in self.changes() if through_batch is None or c.batch <= through_batch]

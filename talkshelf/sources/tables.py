@@ -6,6 +6,7 @@ A table named ``name`` in ``folder`` is the Parquet file or directory ``folder/n
 import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ from talkshelf.sources.folders import Location, fresh_folder
 
 log = logging.getLogger(__name__)
 
+# Parquet's usual row group, which is the least that one task reads of a file.
+ROW_GROUP_BYTES = 128 * 2**20
+
 SCHEMAS = {
     "archive_pages": "page_id BIGINT, url STRING, fetched_at TIMESTAMP, html STRING",
     "scraped_links": (
@@ -64,12 +68,16 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan's rows before heavy per-row work, if it has fewer splits than cores.
+    """Deal out a table's rows before heavy per-row work, if it is too small to occupy all cores.
 
-    A large table has enough splits and is never shuffled for this.
+    A table with enough files or bytes for that is never shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    spark = scan.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, scan.inputFiles()
+    if len(files) >= cores:
+        return scan
+    size = sum(Location(spark, unquote(file)).size() for file in files)
+    return scan.repartition(cores) if size < cores * ROW_GROUP_BYTES else scan
 
 
 def collect_small(rows: DataFrame, limit: int, what: str) -> pa.Table:
@@ -95,7 +103,7 @@ def write_stage(
 ) -> DataFrame:
     """Write a new table and return it as read back; without ``output_dir``, in a fresh folder.
 
-    With a ``check``, the rows are computed once into a hidden folder and checked there. They take
+    With a ``check``, the rows are computed once under another name and checked there. They take
     the table's name only if the check does not raise, so a refused table never appears.
     """
     spark = rows.sparkSession
@@ -107,7 +115,7 @@ def write_stage(
     if check is None:
         rows.write.parquet(path)
     else:
-        unchecked = f"{folder}/.unchecked-{uuid.uuid4().hex}/{name}"
+        unchecked = f"{folder}/{name}.unchecked-{uuid.uuid4().hex}"
         rows.write.parquet(unchecked)
         check(reader.parquet(unchecked))
         Location(spark, unchecked).move_to(path)

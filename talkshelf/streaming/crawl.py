@@ -9,6 +9,7 @@ from talkshelf.functions.webvtt import is_webvtt
 from talkshelf.operators.joins import narrow_to
 from talkshelf.operators.ordered import OrderedGroups
 from talkshelf.operators.pages import extract_media_urls
+from talkshelf.sources.settings import page_prefix
 from talkshelf.sources.stored_table import StoredTable
 from talkshelf.streaming.runner import StreamJob, run_stream, upsert
 
@@ -85,12 +86,13 @@ def pair_downloads(responses: DataFrame, folder: str) -> StreamJob:
         "wait_seconds BIGINT",
         key=["page_fetch_id"],
     )
+    is_page = is_page_url("url", page_prefix(spark))
     answered = responses.where("status = 200").select(
         "url",
         "fetch_id",
         F.unix_micros("fetched_at").alias("micros"),
-        F.when(is_page_url("url"), F.col("url")).alias("video_url"),
-        F.when(is_page_url("url"), F.col("body")).alias("body"),
+        F.when(is_page, F.col("url")).alias("video_url"),
+        F.when(is_page, F.col("body")).alias("body"),
     )
     fetches = (
         extract_media_urls(answered)

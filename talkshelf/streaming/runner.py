@@ -51,7 +51,10 @@ class StreamJob:
             .foreachBatch(lambda batch, batch_id: self.write(batch, batch_id + 1))
             .option("checkpointLocation", f"{self.folder}/checkpoint")
         )
-        with _unless_set(self.rows.sparkSession, _STATE_ON_DISK):
+        spark = self.rows.sparkSession
+        # Spark never merges the partitions of a stream's state, so their default of 200 is costly.
+        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        with _unless_set(spark, {**_STATE_ON_DISK, **partitions}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:

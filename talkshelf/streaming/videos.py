@@ -19,7 +19,7 @@ from talkshelf.operators.load import Loader, stored_videos
 from talkshelf.operators.transcripts import usable_records
 from talkshelf.plans.loads import open_loader
 from talkshelf.sources.folders import fresh_folder
-from talkshelf.sources.settings import load_rules
+from talkshelf.sources.settings import load_rules, page_prefix
 from talkshelf.sources.store import Store
 from talkshelf.sources.stored_table import StoredTable
 from talkshelf.sources.tables import load_table
@@ -106,7 +106,7 @@ def queue_videos(
             F.min("scraped_at").alias("first_seen"),
             F.max("scraped_at").alias("last_seen"),
         )
-        .withColumn("video_url", canonical_url("video_id"))
+        .withColumn("video_url", canonical_url("video_id", page_prefix(links.sparkSession)))
     )
 
     def write(videos: DataFrame, _: int) -> None:

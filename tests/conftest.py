@@ -9,6 +9,7 @@ from talkshelf.session import local_session
 from tests import awkward
 from tests.support import Tables
 
+TABLE_SETS = ("sample", "awkward", "empty")
 SETTING_TABLES = ("label_rules", "speaker_aliases", "section_lookup", "wordpieces")
 
 
@@ -54,8 +55,7 @@ def empty_tables(make_tables):
     return make_tables()
 
 
-@pytest.fixture
-def as_if_large(monkeypatch):
+def act_as_if_large(monkeypatch):
     """Lower every size threshold, so that a few rows take the paths meant for billions."""
     monkeypatch.setattr(ordered, "BLOCK_ROWS", 3)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
@@ -64,8 +64,8 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(nearest, "TILE_ROWS", 8)
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def tables(request):
+@pytest.fixture(params=TABLE_SETS)
+def tables(request, monkeypatch):
     if request.param == "awkward":
-        request.getfixturevalue("as_if_large")
+        act_as_if_large(monkeypatch)
     return request.getfixturevalue(f"{request.param}_tables")

@@ -14,7 +14,7 @@ def test_every_job_has_help(capsys):
 
 
 def test_options_reach_the_job_and_the_result_is_saved(spark, make_tables, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
     folder = make_tables(documents=[{"doc_id": 42, "text": "a b c d e"}]).folder
     options = ["--size", "4", "--overlap", "1", "--result-dir", str(tmp_path)]
     cli.main(["chunk_distinct_documents", folder, *options])

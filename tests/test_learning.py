@@ -1,4 +1,4 @@
-"""The learned models, judged on held-out videos."""
+"""The learned models, tried on held-out videos."""
 
 from statistics import mean
 

@@ -10,13 +10,14 @@ from talkshelf.operators import load
 from talkshelf.operators.contracts import ContractError
 from talkshelf.operators.responses import Site
 from talkshelf.plans import loads
+from talkshelf.plans.search import search_by_text
 from talkshelf.sources.download import Downloader
 from talkshelf.sources.store import Store
 from talkshelf.sources.tables import load_table
 from talkshelf.streaming.videos import stream_ingest_archive
 from tests.awkward import CUT_OVER, caption_file, media_address
-from tests.brute_force import PlainStore
-from tests.support import assert_rows
+from tests.brute_force import PlainModel, PlainStore
+from tests.support import assert_rows, session_settings
 
 
 def assert_stores(result, expected: PlainStore):
@@ -62,7 +63,7 @@ def test_a_failed_load_stays_hidden_and_is_finished_by_the_next_run(
     sound = load._new_transcripts
 
     with monkeypatch.context() as patch, pytest.raises(ContractError, match="video_id.unique"):
-        patch.setattr(load, "_new_transcripts", lambda *inputs: sound(*inputs).union(sound(*inputs)))
+        patch.setattr(load, "_new_transcripts", lambda *given: sound(*given).union(sound(*given)))
         loader.run(pages)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(load, "chunk_transcripts", lambda *_: 1 / 0)
@@ -98,3 +99,35 @@ def test_a_live_load_downloads_only_new_videos_and_each_address_once(spark, empt
         4: "same_text",
     }
     assert sorted(requests.read_text().split()) == sorted(set(site) - {f"{PAGE_PREFIX}5"})
+
+
+def test_another_site_is_loaded_embedded_once_and_searched(spark, make_tables, tmp_path):
+    prefix = "https://talks.example.net/watch?id="
+    bodies = {f"{prefix}{video}": f"<video src={media_address(video)}>" for video in (1, 2)}
+    bodies[media_address(1, "vtt")] = caption_file("walking by a river")
+    bodies[media_address(2, "vtt")] = caption_file("stone lamp")
+    html = "<h2>Lectures</h2><a title=one href=v?id=1><a title=two href=v?id=2>"
+    folder = make_tables(
+        archive_pages=[{"page_id": 1, "html": html}],
+        responses=[{"url": url, "body": body} for url, body in bodies.items()],
+        search_requests=[{"request_id": 1, "query_text": "Lamp  stone"}],
+    ).folder
+
+    with session_settings(spark, {"spark.talkshelf.pagePrefix": prefix}):
+        for _ in range(2):
+            chunks = loads.embed_archive(spark, folder, str(tmp_path), f"{folder}/collection")
+            assert sorted(row.video_url for row in chunks.collect()) == [f"{prefix}1", f"{prefix}2"]
+    (hit,) = search_by_text(spark, folder, k=1, reuse_embeddings=True).collect()
+    assert (hit.chunk_id, hit.distance) == ("2_1", pytest.approx(0, abs=1e-9))
+
+
+def test_an_embedded_archive_holds_every_stored_text(spark, awkward_tables):
+    model = PlainModel(awkward_tables)
+    chunks = loads.embed_archive(spark, awkward_tables.folder).orderBy("chunk_number").collect()
+    stored = PlainStore(awkward_tables).load(awkward_tables["archive_pages"]).stored
+    assert {chunk.video_id for chunk in chunks} == {video["video_id"] for video in stored} != set()
+    for video in stored:
+        texts = [chunk.chunk for chunk in chunks if chunk.video_id == video["video_id"]]
+        model.assert_lawful(video["transcript"], texts)
+    for chunk in chunks:
+        assert chunk.embedding == pytest.approx(list(model.embed(chunk.chunk)), abs=1e-6)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from talkshelf.plans import collection, transcripts
+from talkshelf.plans.chunks import count_tokens
 from talkshelf.sources import collections
 from talkshelf.sources.folders import shared_folder
 from talkshelf.sources.stored_table import StoredTable
@@ -69,10 +70,17 @@ def test_a_repeated_change_leaves_the_same_rows(spark, awkward_tables, tmp_path,
 
 def test_relabelling_leaves_texts_and_embeddings_alone(spark, sample_tables, tmp_path):
     collection.relabel_collection(spark, sample_tables.folder, str(tmp_path))
-    stored = collection.open_collection(spark, sample_tables.folder, str(tmp_path)).read()
+    stored = collections.collection_in(spark, str(tmp_path)).read()
     assert_rows(stored.drop("section", "preacher", "title"), sample_tables["stored_chunks"])
 
 
+def test_other_jobs_read_the_collection_that_is_kept_beside_the_tables(spark, make_tables):
+    chunks = [{"chunk_id": section, "section": section} for section in ("music", "misc")]
+    folder = make_tables(stored_chunks=chunks).folder
+    collection.purge_denied_sections(spark, folder, f"{folder}/collection")
+    assert [row.chunk_id for row in count_tokens(spark, folder).collect()] == ["misc"]
+
+
 def test_a_named_collection_keeps_its_rows_and_dropping_it_keeps_its_files(spark, tmp_path):
     batch = texts(spark, "a", 1)
 
