@@ -1,16 +1,20 @@
 """Dividing vectors among cells by k-means."""
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talkshelf.functions.vectors import from_matrix, squared_lengths, to_matrix
+from talkshelf.sources.folders import checkpoint
 from talkshelf.sources.settings import dimensions
 
 # Centres travel to every task, so there are never more than this.
@@ -21,26 +25,45 @@ SEED = 17
 _PAIRS_AT_ONCE = 1 << 22
 
 
-def fit_centres(
-    vectors: DataFrame, count: int, cells: int, *, per_cell: int, passes: int, seeding: str
-) -> np.ndarray:
-    """At most ``cells`` k-means centres for the ``count`` vectors in ``embedding``.
+class Effort(NamedTuple):
+    """How hard k-means tries.
 
     Beyond some vectors ``per_cell``, more hardly move a centre, so a larger table is sampled for
-    the fit. ``seeding`` is ``k-means||``, or ``random``, which is much cheaper for many cells.
+    the fit. Of several ``runs`` from different seeds, the best is kept.
     """
+
+    per_cell: int
+    passes: int
+    runs: int
+    seeding: str
+
+
+# Topics need good centres. An index needs only evenly filled cells, but very many of them.
+THOROUGH = Effort(per_cell=10_000, passes=20, runs=3, seeding="k-means||")
+QUICK = Effort(per_cell=100, passes=6, runs=1, seeding="random")
+
+
+def fit_centres(vectors: DataFrame, count: int, cells: int, effort: Effort) -> np.ndarray:
+    """At most ``cells`` k-means centres for the ``count`` vectors in ``embedding``."""
+    spark = vectors.sparkSession
     if not 2 <= cells <= MAX_CELLS:
         raise ValueError(f"cells must be from 2 to {MAX_CELLS:,}")
     if count == 0:
-        return np.zeros((1, dimensions(vectors.sparkSession)))
-    points = vectors.select("embedding")
-    if count > cells * per_cell:
-        cores = vectors.sparkSession.sparkContext.defaultParallelism
-        points = points.sample(fraction=cells * per_cell / count, seed=SEED).repartition(cores)
-    # The block solver fails when copies among the seeds leave fewer centres than were asked for.
-    k_means = KMeans(k=cells, maxIter=passes, initMode=seeding, seed=SEED, tol=1e-3, solver="row")
-    model = k_means.fit(points.select(array_to_vector("embedding").alias("features")))
-    return np.array(model.clusterCenters())
+        return np.zeros((1, dimensions(spark)))
+    points = vectors.select(array_to_vector("embedding").alias("features"))
+    if (share := cells * effort.per_cell / count) < 1:
+        drawn = points.sample(fraction=share, seed=SEED)
+        points = checkpoint(drawn.repartition(spark.sparkContext.defaultParallelism))
+
+    def fit(run: int) -> KMeansModel:
+        # The block solver fails when copies among the seeds leave fewer centres than asked for.
+        options = {"maxIter": effort.passes, "initMode": effort.seeding, "solver": "row"}
+        return KMeans(k=cells, seed=SEED + run, tol=1e-3, **options).fit(points)
+
+    with ThreadPoolExecutor(effort.runs) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(fit), n) for n in range(effort.runs)]
+    best = min((run.result() for run in runs), key=lambda model: model.summary.trainingCost)
+    return np.array(best.clusterCenters())
 
 
 def rank_centres(points: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:

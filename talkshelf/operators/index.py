@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from talkshelf.functions.vectors import from_matrix, to_matrix
 from talkshelf.operators.cells import (
     MAX_CELLS,
+    QUICK,
     SEED,
     closest_cell,
     closest_cells,
@@ -49,7 +50,7 @@ class VectorIndex:
         spark = vectors.sparkSession
         count = vectors.count()
         cells = min(max(2, math.isqrt(count)), MAX_CELLS)
-        centres = fit_centres(vectors, count, cells, per_cell=100, passes=6, seeding="random")
+        centres = fit_centres(vectors, count, cells, QUICK)
         assigned = checkpoint(vectors.withColumn("cell", closest_cell(centres)))
         # Ranges keep a cell's rows together on disk, yet let a crowded cell span many files.
         laid_out = assigned.repartitionByRange("cell", F.xxhash64(*vectors.columns))

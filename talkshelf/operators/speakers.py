@@ -8,7 +8,7 @@ from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talkshelf.functions.labels import is_speaker
@@ -40,7 +40,11 @@ def video_wording(chunks: DataFrame, vocabulary: CountVectorizerModel) -> DataFr
     return (
         vocabulary.transform(_with_words(chunks))
         .groupBy("video_id")
-        .agg(label.alias("label"), Summarizer.sum(F.col("counts")).alias("features"))
+        .agg(
+            label.alias("label"),
+            Summarizer.sum(F.col("counts")).alias("features"),
+            F.sum(F.array_size("words")).alias("length"),
+        )
     )
 
 
@@ -70,10 +74,21 @@ class SpeakerModel:
         PipelineModel([self.vocabulary, self.classifier, self.names]).save(path)
 
     def predict(self, videos: DataFrame) -> DataFrame:
-        """Each video's ``predicted`` speaker, and the model's ``confidence`` from 0 to 1."""
-        confidence = F.array_max(vector_to_array("probability"))
-        return self.names.transform(self.classifier.transform(videos)).select(
-            "video_id", "label", "predicted", confidence.alias("confidence")
+        """Each video's ``predicted`` speaker, and the model's ``confidence`` from 0 to 1.
+
+        Naive Bayes takes every word for independent evidence, and so is nearly always certain. For
+        the confidence, evidence grows only with the square root of the number of words.
+        """
+        scores = F.col("scores")
+
+        def add_odds(total: Column, score: Column) -> Column:
+            return total + F.exp((score - F.array_max(scores)) / F.sqrt("length"))
+
+        confidence = 1 / F.aggregate(scores, F.lit(0.0), add_odds)
+        return (
+            self.names.transform(self.classifier.transform(videos))
+            .withColumn("scores", vector_to_array("rawPrediction"))
+            .select("video_id", "label", "predicted", confidence.alias("confidence"))
         )
 
 

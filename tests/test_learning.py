@@ -34,6 +34,9 @@ def test_speakers_are_recognized_and_the_saved_model_agrees(spark, large_tables,
     right = [row["predicted"] == row["label"] for row in rows if row["label"]]
     assert mean(right) >= 0.8
     assert all(0 <= row["confidence"] <= 1 for row in rows)
+    assert mean(row["confidence"] for row in rows if row["label"]) == pytest.approx(
+        mean(right), abs=0.1
+    )
     reported = pq.read_table(tmp_path / "speaker_accuracy.parquet").to_pylist()
     assert reported == [{"held_out": len(right), "accuracy": pytest.approx(mean(right))}]
 
