@@ -70,7 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("--result-dir", help="also save the job's result in this folder")
         command.add_argument(
-            "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+            "--conf", type=_setting, action="append", default=[], help="a Spark setting: NAME=VALUE"
         )
         for argument in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, argument)
@@ -81,7 +81,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show the first rows of its result."""
     options = vars(build_parser().parse_args(arguments))
     name, result_dir = options.pop("job"), options.pop("result_dir")
-    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    settings = dict(options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("talkshelf").setLevel(logging.INFO)
     result = jobs()[name](build_session(f"talkshelf {name}", settings), **options)
@@ -90,6 +90,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(truncate=40)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    return name, value
+
+
 def _add_option(command: argparse.ArgumentParser, argument: inspect.Parameter) -> None:
     flag = "--" + argument.name.replace("_", "-")
     if argument.annotation is bool:

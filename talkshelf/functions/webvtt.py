@@ -33,10 +33,9 @@ def cue_blocks(body: ColumnOrName) -> Column:
 
 def cue_fields(block: ColumnOrName) -> list[Column]:
     """The ``start_ms``, ``end_ms`` and ``text`` of one of ``cue_blocks``."""
-    timing = f"({_STAMP}){_ARROW}({_STAMP})"
     return [
-        _milliseconds(F.regexp_extract(block, timing, 1)).alias("start_ms"),
-        _milliseconds(F.regexp_extract(block, timing, 2)).alias("end_ms"),
+        _milliseconds(F.substring_index(block, "-->", 1)).alias("start_ms"),
+        _milliseconds(F.regexp_extract(block, rf"-->[ \t]*({_STAMP})", 1)).alias("end_ms"),
         _without_tags(F.substr(block, F.instr(block, "\n") + 1)).alias("text"),
     ]
 
@@ -66,6 +65,6 @@ def _without_tags(text: Column) -> Column:
 
 def _milliseconds(stamp: Column) -> Column:
     """Read ``[hh:]mm:ss.ttt`` as the number ``hhmmssttt`` and weigh its parts."""
-    digits = F.translate(stamp, ":.", "").cast("long")
+    digits = F.replace(F.replace(stamp, F.lit(":")), F.lit(".")).cast("long")
     hours, minutes = F.floor(digits / 10_000_000), F.floor(digits % 10_000_000 / 100_000)
     return (hours * 60 + minutes) * 60_000 + digits % 100_000

@@ -67,6 +67,7 @@ class Tokenizer:
         self._beginnings = {token[:end] for token in vocabulary for end in range(1, len(token))}
         self.unknown_id = self._ids.get(UNKNOWN_TOKEN, len(vocabulary))
         self._folded = Memo(fold)
+        self._by_unit = Memo(self._longest_pieces)
         self._by_word = Memo(self.encode_word)
 
     def encode(self, text: str) -> list[int]:
@@ -75,9 +76,9 @@ class Tokenizer:
         return list(chain.from_iterable(map(self._by_word.__getitem__, text_words)))
 
     def encode_word(self, word: str) -> tuple[int, ...]:
-        """The token ids of a short text, which is not remembered."""
+        """The token ids of one word, with any punctuation and white space that it has."""
         units = "".join(map(self._folded.__getitem__, word)).split()
-        return tuple(chain.from_iterable(map(self._longest_pieces, units)))
+        return tuple(chain.from_iterable(map(self._by_unit.__getitem__, units)))
 
     def split_between_units(self, word: str) -> Iterator[str]:
         """Cut a word after each punctuation mark or ideograph, which changes none of its tokens."""

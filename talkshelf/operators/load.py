@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from talkshelf.functions.chunks import Budget
 from talkshelf.functions.embedding import TextModel, embed
+from talkshelf.functions.expressions import first_that_applies
 from talkshelf.functions.text import fingerprint, has_content
-from talkshelf.functions.urls import has_valid_media_urls
+from talkshelf.functions.urls import has_valid_media_urls, is_caption_url
 from talkshelf.functions.webvtt import captions_to_text, is_webvtt
 from talkshelf.functions.wordpiece import Tokenizer
 from talkshelf.operators.catalog import LINK_ORDER, sift_links
@@ -68,10 +69,11 @@ class Loader:
         def stage(
             table: StoredTable, build: Callable[[], DataFrame], check: Check | None = None
         ) -> DataFrame:
-            log.info("load %d: %s", number, table.folder)
-            return table.append_once(
-                number, lambda: build().withColumn("load_number", F.lit(number)), check
-            )
+            def numbered() -> DataFrame:
+                log.info("load %d: writing %s", number, table.folder)
+                return build().withColumn("load_number", F.lit(number))
+
+            return table.append_once(number, numbered, check)
 
         listings = stage(store.listings, lambda: self._list_videos(pages))
         new_videos = listings.where("verdict = 'kept'")
@@ -105,14 +107,16 @@ class Loader:
         return sift_links(links, self.settings, known).kept
 
     def _find_media(self, catalog: DataFrame) -> DataFrame:
-        pages = self.site.attach_content(catalog.withColumn("url", F.col("video_url")))
+        site = self.site.only(F.col("url").startswith(self.settings.page_prefix))
+        pages = site.attach_content(catalog.withColumn("url", F.col("video_url")))
         return extract_media_urls(pages.select(*catalog.columns, "body"))
 
     def _fetch_captions(self, media: DataFrame) -> DataFrame:
         """Each caption file is fetched and converted once, however many videos lead to it."""
         wanted = media.where(has_valid_media_urls("mp4_url")).selectExpr("vtt_url AS url")
         return (
-            self.site.attach_content(wanted.distinct())
+            self.site.only(is_caption_url("url"))
+            .attach_content(checkpoint(wanted.distinct()))
             .where(is_webvtt("body"))
             .selectExpr("url AS vtt_url", "body AS vtt")
             .withColumn("transcript", captions_to_text("vtt"))
@@ -123,17 +127,20 @@ class Loader:
     def _decide(self, media: DataFrame, captions: DataFrame) -> DataFrame:
         """Give every video of the catalog its ``outcome``, from fingerprints alone."""
         texts = captions.select("vtt_url", "transcript_hash", "has_content")
-        videos = checkpoint(salted_join(media, texts, ["vtt_url"], ["video_id"], "left"))
+        fault = first_that_applies(
+            {
+                "no_media": F.isnull("mp4_url"),
+                "bad_url": ~has_valid_media_urls("mp4_url"),
+                "no_captions": F.isnull("transcript_hash"),
+                "too_short": ~F.col("has_content"),
+            }
+        )
+        videos = salted_join(media, texts, ["vtt_url"], ["video_id"], "left")
         claimed = self.store.read(self.store.ledger).where("outcome IN ('stored', 'same_text')")
         precedence = LINK_ORDER if self.first_listing_wins else ["video_id"]
         return (
-            Sieve(videos, ["video_id"])
-            .reject(
-                no_media=F.isnull("mp4_url"),
-                bad_url=~has_valid_media_urls("mp4_url"),
-                no_captions=F.isnull("transcript_hash"),
-                too_short=~F.col("has_content"),
-            )
+            Sieve(checkpoint(videos.withColumn("fault", fault)), ["video_id"])
+            .reject_for(F.col("fault"))
             .keep_first("mp4_url", precedence, "same_media")
             .skip_known(claimed, "mp4_url", "same_media")
             .keep_first("transcript_hash", precedence, "same_text")

@@ -1,6 +1,7 @@
 """The crawler's log of responses, in which an address is represented by its latest response."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,10 @@ class Site:
     responses: DataFrame
     downloader: Downloader | None = None
 
+    def only(self, condition: Column) -> Self:
+        """The same site for one kind of address, so that the scan of the log can skip the rest."""
+        return replace(self, responses=self.responses.where(condition))
+
     def attach_content(self, wanted: DataFrame) -> DataFrame:
         """Add the columns of its latest response to each row of ``wanted``, whose urls are unique.
 

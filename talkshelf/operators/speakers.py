@@ -5,7 +5,7 @@ from typing import Self
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -24,11 +24,19 @@ VOCABULARY_CHUNKS = 50_000
 
 def fit_vocabulary(chunks: DataFrame) -> CountVectorizerModel:
     """Choose the words to count, from texts alone; a large collection is sampled for this."""
-    share = VOCABULARY_CHUNKS / max(chunks.count(), VOCABULARY_CHUNKS)
-    counter = CountVectorizer(
-        inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE, minDF=MIN_SHARE_OF_CHUNKS
+    total = chunks.count()
+    drawn = chunks.sample(fraction=VOCABULARY_CHUNKS / max(total, VOCABULARY_CHUNKS), seed=0)
+    common = (
+        drawn.select(F.explode(F.array_distinct(_words())).alias("word"))
+        .groupBy("word")
+        .count()
+        .where(F.col("count") >= MIN_SHARE_OF_CHUNKS * min(total, VOCABULARY_CHUNKS))
+        .orderBy(F.desc("count"), "word")
+        .take(VOCABULARY_SIZE)
     )
-    return counter.fit(_with_words(chunks.sample(fraction=share, seed=0)))
+    # Spark's models need at least one feature, even if no chunk has a word.
+    vocabulary = [row.word for row in common] or [""]
+    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
 
 
 def video_wording(chunks: DataFrame, vocabulary: CountVectorizerModel) -> DataFrame:
@@ -38,12 +46,12 @@ def video_wording(chunks: DataFrame, vocabulary: CountVectorizerModel) -> DataFr
     """
     label = F.min(F.when(is_speaker("preacher"), F.col("preacher")))
     return (
-        vocabulary.transform(_with_words(chunks))
+        vocabulary.transform(chunks.withColumn("words", _words()))
         .groupBy("video_id")
         .agg(
             label.alias("label"),
             Summarizer.sum(F.col("counts")).alias("features"),
-            F.sum(F.array_size("words")).alias("length"),
+            F.sum(F.array_size("words") + 1).alias("length"),
         )
     )
 
@@ -92,7 +100,5 @@ class SpeakerModel:
         )
 
 
-def _with_words(chunks: DataFrame) -> DataFrame:
-    """Every chunk also counts one empty word, so that the vocabulary is never empty."""
-    letters = F.regexp_extract_all(F.lower("chunk"), F.lit(r"[\p{L}\p{M}]+"), 0)
-    return chunks.withColumn("words", F.array_append(letters, ""))
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("chunk"), F.lit(r"[\p{L}\p{M}]+"), 0)

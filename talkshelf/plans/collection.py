@@ -180,20 +180,23 @@ def collection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("token_count").alias("counted"),
         )
     )
-    totals = [
-        F.expr("coalesce(sum(chunks), 0) AS chunks"),
-        F.expr("count(DISTINCT video_id) AS videos"),
-        F.expr("coalesce(sum(embedded), 0) AS embedded"),
-        F.expr("coalesce(sum(tokens), 0) AS tokens"),
-        F.expr("try_divide(sum(tokens), sum(counted)) AS mean_tokens"),
-    ]
-    subtotals = per_video.groupingSets(
-        [["preacher", "section"], ["preacher"]], "preacher", "section"
-    ).agg(F.expr("if(grouping(section) = 0, 'section', 'preacher') AS level"), *totals)
-    # Unlike a rollup, an aggregate without keys has its row even for an empty collection.
-    grand_total = per_video.agg(F.lit("all").alias("level"), *totals)
-    summary = subtotals.unionByName(grand_total, allowMissingColumns=True)
-    return summary.selectExpr("level", "* EXCEPT (level)")
+    # A rollup of no rows has no grand total, so one row that counts nothing is added.
+    nothing = spark.sql("SELECT 0L AS chunks, 0L AS embedded")
+    level = F.expr("CASE grouping_id() WHEN 0 THEN 'section' WHEN 1 THEN 'preacher' ELSE 'all' END")
+    return (
+        per_video.unionByName(nothing, allowMissingColumns=True)
+        .rollup("preacher", "section")
+        .agg(
+            level.alias("level"),
+            F.expr("sum(chunks) AS chunks"),
+            F.expr("count(DISTINCT video_id) AS videos"),
+            F.expr("sum(embedded) AS embedded"),
+            F.expr("coalesce(sum(tokens), 0) AS tokens"),
+            F.expr("try_divide(sum(tokens), sum(counted)) AS mean_tokens"),
+        )
+        .where("chunks > 0 OR level = 'all'")
+        .selectExpr("level", "* EXCEPT (level)")
+    )
 
 
 def reassemble_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,7 +97,10 @@ def audit_store(spark: SparkSession, data_dir: str) -> DataFrame:
     Beside each outcome stands what the store really holds of the video, which shows any row that
     was lost or doubled.
     """
-    return audited_ledger(Store(spark, data_dir))
+    store = Store(spark, data_dir)
+    if not store.last_load():
+        raise FileNotFoundError(f"no finished load in {data_dir}")
+    return audited_ledger(store)
 
 
 def open_loader(

@@ -182,9 +182,11 @@ def crawl_live_site(
 
     archive = fetch("archive", snapshots.select("url"), responses.limit(0) if live else saved_pages)
     links = extract_links(archive.selectExpr("fetch_id AS page_id", "body AS html"))
-    pages = fetch("page", _new_video_pages(spark, data_dir, links), responses)
+    logged_pages = responses.where(is_page_url("url", page_prefix(spark)))
+    pages = fetch("page", _new_video_pages(spark, data_dir, links), logged_pages)
     media = extract_media_urls(pages.select("body")).where(has_valid_media_urls("mp4_url"))
-    captions = fetch("captions", media.selectExpr("vtt_url AS url"), responses)
+    logged_captions = responses.where(is_caption_url("url"))
+    captions = fetch("captions", media.selectExpr("vtt_url AS url"), logged_captions)
     fetched = archive.unionByName(pages).unionByName(captions)
     return fetched.select(
         "kind",

@@ -104,13 +104,13 @@ WITH RECURSIVE traits AS (
     FROM transcript_input WHERE video_id IS NOT NULL AND mp4_url != ''
     UNION SELECT video_id, 'text', transcript FROM {USABLE_RECORDS}
 ),
-linked AS (
-    SELECT DISTINCT a.video_id AS one, b.video_id AS other
-    FROM traits a JOIN traits b USING (kind, value)
-),
-reach(video_id, kin) AS (
-    SELECT video_id, video_id FROM transcript_input WHERE video_id IS NOT NULL
-    UNION SELECT video_id, other FROM reach JOIN linked ON one = kin
+spokes AS (SELECT video_id, min(video_id) OVER (PARTITION BY kind, value) AS hub FROM traits),
+linked AS (SELECT video_id AS one, hub AS other FROM spokes UNION SELECT hub, video_id FROM spokes),
+reach(video_id, origin) AS (
+    SELECT video_id, video_id FROM transcript_input
+    WHERE video_id IS NOT NULL AND video_id NOT IN (SELECT one FROM linked WHERE other < one)
+    UNION SELECT other, origin FROM reach JOIN linked ON one = video_id AND other > origin
 )
-SELECT video_id, min(kin) AS family_id, count(*) AS family_size FROM reach GROUP BY video_id
+SELECT *, count(*) OVER (PARTITION BY family_id) AS family_size
+FROM (SELECT video_id, min(origin) AS family_id FROM reach GROUP BY video_id)
 """

@@ -16,12 +16,14 @@ _SPLITS = 32
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One ``(page_id, html)`` row per saved page, each file read whole."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.html")
+    # The text reader's whole-file mode takes several times as long to open each file.
+    files = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.html")
     page_id = F.regexp_extract("_metadata.file_name", r"\A(-?[0-9]+)\.html\z", 1).try_cast("long")
     misnamed = F.raise_error(F.concat(F.lit("no page id in the name of "), "_metadata.file_path"))
     tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _SPLITS)
     return files.select(
-        F.coalesce(page_id, misnamed).alias("page_id"), F.col("value").alias("html")
+        F.coalesce(page_id, misnamed).alias("page_id"),
+        F.col("content").cast("string").alias("html"),
     ).coalesce(tasks)
 
 

@@ -73,7 +73,9 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     A table with enough files or bytes for that is never shuffled.
     """
     spark = scan.sparkSession
-    cores, files = spark.sparkContext.defaultParallelism, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    # The list stays in the JVM; DataFrame.inputFiles would fetch a large table's names one by one.
+    files = scan._jdf.inputFiles()
     if len(files) >= cores:
         return scan
     size = sum(Location(spark, unquote(file)).size() for file in files)

@@ -1,4 +1,7 @@
-"""Worked examples of the catalog and transcript steps, and of the proposals for the settings."""
+"""Worked examples of the catalog and transcript steps, and of the proposals for the settings.
+
+All speakers and titles are made up for the tests.
+"""
 
 import json
 

@@ -20,3 +20,14 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, make_tables, tmp_p
     cli.main(["chunk_distinct_documents", folder, *options])
     saved = spark.read.parquet(str(tmp_path / "chunk_distinct_documents.parquet"))
     assert dict(saved.select("chunk_id", "chunk").collect()) == {"42_1": "a b c d", "42_2": "d e"}
+
+
+def test_mistakes_are_named(spark, empty_tables, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
+    with pytest.raises(FileNotFoundError, match="no finished load"):
+        cli.main(["audit_store", str(tmp_path / "misspelt")])
+    with pytest.raises(ValueError, match="k must be at least 1"):
+        cli.main(["search_chunks", empty_tables.folder, "--k", "0"])
+    with pytest.raises(SystemExit):
+        cli.main(["build_catalog", empty_tables.folder, "--conf", "no-value"])
+    assert "expected NAME=VALUE" in capsys.readouterr().err
