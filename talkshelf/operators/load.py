@@ -150,7 +150,10 @@ class Loader:
 
 
 def embed_new_loads(store: Store, collection: StoredTable, model: TextModel) -> None:
-    """Append the embedded chunks of every finished load that the collection does not have yet."""
+    """Append the embedded chunks of every finished load that the collection does not have yet.
+
+    Loads are known by their numbers, so a collection can follow only one store.
+    """
 
     def embedded(load: int) -> DataFrame:
         return store.chunks.read_batch(load).withColumns(

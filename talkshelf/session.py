@@ -11,6 +11,8 @@ DEFAULTS = {
     # Unlike the legacy timestamp encoding, this one has statistics that let scans skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One load generates several hundred classes, which a stream would compile anew for each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -30,5 +32,7 @@ def local_session(
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
+        # By default, every sort of a few rows would first clear a page of 64 MB.
+        "spark.buffer.pageSize": "2m",
     }
     return build_session("talkshelf", {**local, **(settings or {})})

@@ -11,7 +11,7 @@ from talkshelf.operators.ordered import OrderedGroups
 from talkshelf.operators.pages import extract_media_urls
 from talkshelf.sources.settings import page_prefix
 from talkshelf.sources.stored_table import StoredTable
-from talkshelf.streaming.runner import StreamJob, run_stream, upsert
+from talkshelf.streaming.runner import StreamJob, drop_copies, run_stream, upsert
 
 LONGEST_WAIT_MICROS = 3600 * MICROS_PER_SECOND
 
@@ -53,7 +53,7 @@ def count_outcomes(responses: DataFrame, folder: str) -> StreamJob:
             utc_day("fetched_at").alias("day"),
             (is_caption_url("url") & ~is_webvtt("body")).alias("lacks_captions"),
         )
-        .dropDuplicates(["fetch_id"])
+        .transform(drop_copies, ["fetch_id"])
         .groupBy("host", "day")
         .agg(
             F.expr("count(*) AS fetches"),

@@ -1,9 +1,10 @@
 """Running a streaming job on arriving files, or on the replay of a saved table."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -69,6 +70,20 @@ def upsert(table: StoredTable, rows: DataFrame) -> None:
     table.compact(after_merges=MERGES_BETWEEN_COMPACTIONS)
 
 
+def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Pass each row of a stream only once, where rows with the same key are copies.
+
+    A stream deduplicates only after the shuffle, so each task first thins out its own copies.
+    Otherwise a row that a faulty sender repeats without end would swamp one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(key))
+
+
 def read_arrivals(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the table's declared schema."""
     return spark.readStream.schema(SCHEMAS[table]).parquet(landing_dir)

@@ -18,12 +18,12 @@ from talkshelf.operators.joins import skip_known
 from talkshelf.operators.load import Loader, stored_videos
 from talkshelf.operators.transcripts import usable_records
 from talkshelf.plans.loads import open_loader
-from talkshelf.sources.folders import fresh_folder
+from talkshelf.sources.folders import Location, fresh_folder
 from talkshelf.sources.settings import load_rules, page_prefix
 from talkshelf.sources.store import Store
 from talkshelf.sources.stored_table import StoredTable
 from talkshelf.sources.tables import load_table
-from talkshelf.streaming.runner import StreamJob, run_stream, upsert
+from talkshelf.streaming.runner import StreamJob, drop_copies, run_stream, upsert
 
 
 def stream_ingest_archive(
@@ -32,7 +32,10 @@ def stream_ingest_archive(
     output_dir: str | None = None,
     landing_dir: str | None = None,
 ) -> DataFrame:
-    """Load new videos, all the way to stored chunks, as archive pages arrive."""
+    """Load new videos, all the way to stored chunks, as archive pages arrive.
+
+    ``output_dir`` is the store, and may be one that earlier batch loads have filled.
+    """
     output_dir = output_dir or fresh_folder(spark)
     job = partial(load_pages, loader=open_loader(Store(spark, output_dir), data_dir))
     return run_stream(spark, "archive_pages", job, data_dir, output_dir, landing_dir).select(
@@ -73,15 +76,26 @@ def stream_transcript_chunks(
 
 
 def load_pages(pages: DataFrame, folder: str, loader: Loader) -> StreamJob:
-    """Run each batch of pages as one load into the loader's store, which only this job fills.
+    """Run each batch of pages as one load into the loader's store.
 
-    The store is the job's memory of ids, media files and texts. The load takes the batch's number,
-    so a batch that runs again finishes its own load.
+    The store is the job's memory of ids, media files and texts. A batch first notes the number of
+    its load, so if it runs again it finishes that load and starts no other.
     """
     loader = replace(loader, first_listing_wins=True)
-    return StreamJob(
-        pages.select("page_id", "html"), loader.run, lambda: stored_videos(loader.store), folder
-    )
+    store = loader.store
+
+    def write(batch: DataFrame, number: int) -> None:
+        note = f"{folder}/batches/{number}"
+        if noted := Location(store.spark, note).subfolders_with("_LOAD"):
+            load = int(noted[0])
+        else:
+            load = store.last_load() + 1
+            if load in store.listings.batches():
+                raise RuntimeError(f"another job left load {load} unfinished; run that again first")
+            Location(store.spark, f"{note}/{load}/_LOAD").touch()
+        loader.run(batch, load)
+
+    return StreamJob(pages.select("page_id", "html"), write, lambda: stored_videos(store), folder)
 
 
 def queue_videos(
@@ -99,7 +113,7 @@ def queue_videos(
         allowed_links(links, rules)
         .select(*LINK_ORDER, "scraped_at", extract_id("video_url").alias("video_id"))
         .where("video_id IS NOT NULL")
-        .dropDuplicates(list(LINK_ORDER))
+        .transform(drop_copies, LINK_ORDER)
         .groupBy("video_id")
         .agg(
             F.count("*").alias("links"),

@@ -1,7 +1,7 @@
 """Reading and writing folders of tables, and comparing results."""
 
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 
 import duckdb
@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from talkshelf.sources.tables import SCHEMAS, table_path
+from talkshelf.streaming.runner import StreamJob
 
 
 @dataclass(frozen=True)
@@ -88,5 +89,13 @@ def session_settings(spark, settings: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+def dying_after_its_write(job: StreamJob) -> StreamJob:
+    def write_and_die(batch, number):
+        job.write(batch, number)
+        raise RuntimeError("stopped before the batch was recorded")
+
+    return replace(job, write=write_and_die)
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

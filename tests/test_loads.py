@@ -4,6 +4,7 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from talkshelf.functions.urls import PAGE_PREFIX
 from talkshelf.operators import load
@@ -14,10 +15,11 @@ from talkshelf.plans.search import search_by_text
 from talkshelf.sources.download import Downloader
 from talkshelf.sources.store import Store
 from talkshelf.sources.tables import load_table
-from talkshelf.streaming.videos import stream_ingest_archive
+from talkshelf.streaming.runner import read_arrivals
+from talkshelf.streaming.videos import load_pages, stream_ingest_archive
 from tests.awkward import CUT_OVER, caption_file, media_address
 from tests.brute_force import PlainModel, PlainStore
-from tests.support import assert_rows, session_settings
+from tests.support import assert_rows, dying_after_its_write, session_settings, write_rows
 
 
 def assert_stores(result, expected: PlainStore):
@@ -54,6 +56,26 @@ def test_a_stream_of_pages_fills_the_store_as_one_load_would(spark, tables):
     assert_stores(stream_ingest_archive(spark, tables.folder), expected)
 
 
+def test_a_stream_goes_on_from_a_batch_load_and_repeats_no_load(spark, awkward_tables, tmp_path):
+    pages = awkward_tables["archive_pages"]
+    loader = loads.open_loader(Store(spark, str(tmp_path)), awkward_tables.folder)
+    saved = load_table(spark, awkward_tables.folder, "archive_pages")
+    replace(loader, first_listing_wins=True).run(saved.where("page_id < 4"))
+    (tmp_path / "landing").mkdir()
+    write_rows("archive_pages", pages[4:], tmp_path / "landing" / "later.parquet")
+    arrivals = read_arrivals(spark, str(tmp_path / "landing"), "archive_pages")
+    job = load_pages(arrivals, str(tmp_path), loader)
+
+    with pytest.raises(StreamingQueryException, match="stopped before"):
+        dying_after_its_write(job).catch_up()
+    result = job.catch_up()
+    assert_stores(
+        result.select("video_id", "page_id", "transcript", "chunks_count"),
+        PlainStore(awkward_tables).load(pages, first_listing_wins=True),
+    )
+    assert {row.load_number for row in result.collect()} == loader.store.ledger.batches() == {1, 2}
+
+
 def test_a_failed_load_stays_hidden_and_is_finished_by_the_next_run(
     spark, sample_tables, tmp_path, monkeypatch
 ):

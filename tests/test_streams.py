@@ -1,6 +1,5 @@
 """Streams give the same table whatever the order of arrival, and survive a stop at a bad time."""
 
-from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 from random import Random
@@ -12,7 +11,7 @@ from talkshelf.sources.settings import load_rules
 from talkshelf.sources.tables import load_table
 from talkshelf.streaming import captions, crawl, results_sql, runner, videos
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_rows, write_rows
+from tests.support import assert_matches_sql, assert_rows, dying_after_its_write, write_rows
 
 
 def expected_pairs(tables) -> list[dict]:
@@ -49,16 +48,11 @@ def run_roughly(spark, awkward_tables, tmp_path, monkeypatch):
             Random(3).shuffle(rows)
         third = len(rows) // 3 + 1
         job = build(runner.read_arrivals(spark, str(landing), table), str(tmp_path))
-
-        def write_and_die(batch, number):
-            job.write(batch, number)
-            raise RuntimeError("stopped before the batch was recorded")
-
         for part in range(3):
             write_rows(table, rows[part * third : (part + 1) * third], landing / f"{part}.parquet")
             if part == 1:
                 with pytest.raises(StreamingQueryException, match="stopped before"):
-                    replace(job, write=write_and_die).catch_up()
+                    dying_after_its_write(job).catch_up()
             else:
                 job.catch_up()
         return job.read()
