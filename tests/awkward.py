@@ -160,7 +160,7 @@ def _archive_pages(random: Random) -> list[dict]:
     pages = [page() for _ in range(16)] + [None, "", "<h2>Not found</h2>", page() + '<a title="x']
     random.shuffle(pages)
     rows = [(n, f"shelf/{max(n % 6, 2)}", _instant(random), html) for n, html in enumerate(pages)]
-    return _dicts("page_id url fetched_at html", *rows)
+    return _dicts("page_id url fetched_at html", *rows, (len(rows), "never saved", CUT_OVER, None))
 
 
 def _texts(random: Random) -> list[str | None]:
