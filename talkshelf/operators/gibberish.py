@@ -1,7 +1,7 @@
 """Spotting garbled chunks, with a logistic regression learned from hand-labelled ones."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +19,9 @@ SYMPTOMS = (
 def fit_gibberish_model(labelled: DataFrame) -> LogisticRegressionModel | None:
     """Learn from ``chunk`` and its ``gibberish`` verdict; None unless both verdicts occur."""
     examples = checkpoint(
-        _with_features(labelled).select("features", F.col("gibberish").cast("int").alias("label"))
+        _with_features(labelled).select(
+            array_to_vector("features").alias("features"), F.expr("int(gibberish) AS label")
+        )
     )
     if examples.select("label").distinct().count() < 2:
         return None
@@ -34,8 +36,10 @@ def score_gibberish(chunks: DataFrame, model: LogisticRegressionModel | None) ->
     if model is None:
         scored = chunks.withColumn("score", F.lit(0.0))
     else:
-        score = vector_to_array("probability")[1].alias("score")
-        scored = model.transform(_with_features(chunks)).select(*chunks.columns, score)
+        # Only the weights go to the tasks: a newly fitted model holds on to the whole session.
+        weighted = (F.col("features")[i] * float(w) for i, w in enumerate(model.coefficients))
+        score = 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))
+        scored = _with_features(chunks).select(*chunks.columns, score.alias("score"))
     return scored.withColumn("flagged", F.col("score") >= 0.5)
 
 
@@ -51,5 +55,4 @@ def _with_features(chunks: DataFrame) -> DataFrame:
         per_word(F.array_size("_words") - F.array_size(F.array_distinct(pairs))),
         *(per_word(F.regexp_count("chunk", F.lit(symptom))) for symptom in SYMPTOMS),
     )
-    with_words = chunks.withColumn("_words", words("chunk"))
-    return with_words.withColumn("features", array_to_vector(features))
+    return chunks.withColumn("_words", words("chunk")).withColumn("features", features)

@@ -5,6 +5,8 @@ from statistics import mean
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from talkshelf.operators.gibberish import score_gibberish
 from talkshelf.operators.speakers import SpeakerModel, video_wording
@@ -92,6 +94,11 @@ def test_held_out_verdicts_do_not_sway_the_scores(spark, awkward_tables, make_ta
     assert_rows(learn_gibberish_chunks(spark, altered.folder).drop("gibberish"), scores)
 
 
+def test_scoring_works_in_a_session_that_collects_metrics(spark, awkward_tables):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert not learn_gibberish_chunks(spark, awkward_tables.folder).isEmpty()
+
+
 def test_without_both_verdicts_nothing_is_flagged(spark, make_tables):
     chunks = [
         {"chunk_id": "a", "video_id": 1, "chunk": "lamp", "gibberish": True},
