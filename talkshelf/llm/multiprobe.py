@@ -37,10 +37,8 @@ CELL_VALUES = 2**21
 QUERIES_AT_ONCE = 32
 
 # The width of a slot in standard deviations of a projection, and the bits that a slot then tells.
-SLOT_WIDTH = 4.0
-BITS_PER_HASH = 0.75
-
-_normal_below = np.vectorize(lambda z: math.erfc(-z / math.sqrt(2)) / 2, otypes=[float])
+SLOT_WIDTH = 2.5
+BITS_PER_HASH = 0.85
 
 
 def nearest_by_cosine(
@@ -137,15 +135,20 @@ class HashFamily:
         """The likeliest other buckets, enough to meet a neighbour at each cosine with ``recall``.
 
         Given a query's projection p, that of a neighbour at cosine c is normal, with mean c p and
-        variance 1 - c². That gives the chance of each slot, and a bucket's chance is their product.
+        variance 1 - c^2. That gives each slot's chance of success, and a bucket's is their product.
+        Central slots are likely for any vector and so are crowded. In ordering the buckets, their
+        chance is therefore divided by the root of the share of all vectors that they hold.
         """
         cosines = np.clip(cosines, 0, 1 - 1e-12)[:, None, None, None]
         centre = cosines * self._project(vectors)[..., None] + self._shifts[..., None]
         edges = np.floor(centre) + np.arange(-1, 3)
-        chances = np.diff(_normal_below((edges - centre) * SLOT_WIDTH / np.sqrt(1 - cosines**2)))
+        chances = _normal_between((edges - centre) * SLOT_WIDTH / np.sqrt(1 - cosines**2))
+        chances /= chances.sum(axis=-1, keepdims=True)
+        crowds = _normal_between((edges - self._shifts[..., None]) * SLOT_WIDTH)
+        merits = chances / np.sqrt(crowds + 1e-12)
         steps = edges[..., :-1].astype(np.int64) * self._factors[..., None]
         wanted = 1 - (1 - recall) ** (1 / self.tables)
-        row, key = _likeliest(np.concatenate(chances), np.concatenate(steps), wanted)
+        row, key = _likeliest(*map(np.concatenate, (merits, chances, steps)), wanted)
         other = key != self.keys(vectors).ravel()[row]
         return *np.divmod(row[other], self.tables), key[other]
 
@@ -154,27 +157,35 @@ class HashFamily:
         return np.tensordot(vectors / norms[:, None], self._directions, 1)
 
 
+def _normal_between(edges: np.ndarray) -> np.ndarray:
+    """The standard normal distribution's mass between consecutive edges on the last axis."""
+    return -np.diff(np.vectorize(math.erfc, otypes=[float])(edges / math.sqrt(2))) / 2
+
+
 def _likeliest(
-    chances: np.ndarray, steps: np.ndarray, wanted: float, width: int = 16
+    merits: np.ndarray, chances: np.ndarray, steps: np.ndarray, wanted: float, width: int = 32
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per row, the keys of the likeliest buckets, until their chances add up to ``wanted``.
+    """Per row, the keys of the buckets of most merit, until their chances add up to ``wanted``.
 
-    Both arrays are by row, hash and slot. The best ``width`` buckets extend the best ``width``
+    The arrays are by row, hash and slot. The best ``width`` buckets extend the best ``width``
     choices for the earlier hashes; rows that need more are done again with a greater width.
     """
-    chance, key = np.ones((len(chances), 1)), np.zeros((len(chances), 1), np.int64)
-    for hash_chances, hash_steps in zip(chances.swapaxes(0, 1), steps.swapaxes(0, 1)):
-        chance = (hash_chances[:, :, None] * chance[:, None, :]).reshape(len(chances), -1)
-        key = (hash_steps[:, :, None] + key[:, None, :]).reshape(len(chances), -1)
-        best = np.argsort(-chance, axis=1, kind="stable")[:, :width]
-        chance, key = np.take_along_axis(chance, best, 1), np.take_along_axis(key, best, 1)
+    each = np.arange(len(merits))[:, None]
+    merit, chance, key = np.ones(each.shape), np.ones(each.shape), np.zeros(each.shape, np.int64)
+    for number in range(merits.shape[1]):
+        extended = (merits[:, number, :, None] * merit[:, None, :]).reshape(len(merits), -1)
+        best = np.argsort(-extended, axis=1, kind="stable")[:, :width]
+        slot, earlier = np.divmod(best, merit.shape[1])
+        merit = extended[each, best]
+        chance = chance[each, earlier] * chances[each, number, slot]
+        key = key[each, earlier] + steps[each, number, slot]
     reached = np.cumsum(chance, axis=1)
     enough = (reached[:, -1] >= wanted) | (chance.shape[1] < width)
     row, place = np.nonzero((reached - chance < wanted) & enough[:, None])
     rows, keys = [row], [key[row, place]]
     for short in np.array_split(np.flatnonzero(~enough), 2):
         if len(short):
-            row, key = _likeliest(chances[short], steps[short], wanted, 4 * width)
+            row, key = _likeliest(merits[short], chances[short], steps[short], wanted, 4 * width)
             rows.append(short[row])
             keys.append(key)
     return np.concatenate(rows), np.concatenate(keys)
