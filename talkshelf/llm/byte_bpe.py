@@ -3,6 +3,9 @@
 A text is split into pre-tokens, which are resolved in two tiers. Most are tokens themselves, and a
 minimal perfect hash finds them in one probe. The others are merged from their bytes, which form a
 linked list whose adjacent pairs wait in a heap, so that n bytes cost n log n steps.
+
+Letters and digits are those that the ``regex`` package knows. A character so new to Unicode that
+only one of ``regex`` and ``tiktoken`` knows it may be split differently; it still decodes exactly.
 """
 
 import base64
