@@ -13,6 +13,9 @@ from talkshelf.functions.expressions import ColumnOrName, as_column, constant_ar
 UNKNOWN = "unknown"
 EVALUATE = "evaluate"
 
+# Spark walks expressions recursively, so longer lists of rules are applied in groups of this size.
+_NESTED_RULES = 64
+
 
 class Rule(NamedTuple):
     """A denied section name, or a regular expression and what replaces its matches."""
@@ -52,13 +55,42 @@ def rewrite(label: ColumnOrName, rules: Iterable[Rule], kind: str) -> Column:
     Character classes and word boundaries know the letters of all scripts. A replacement names
     groups as ``$1`` or ``${1}``; everything else in it is literal.
     """
-    label = as_column(label)
-    for rule in rules:
-        if rule.kind == kind:
-            replacement = re.sub(r"\$\{([0-9]+)\}", r"$\1", rule.replacement)
-            replacement = re.sub(r"\\|\$(?![0-9])", r"\\\g<0>", replacement)
-            label = F.regexp_replace(label, "(?U)" + rule.pattern, replacement)
-    return label
+    steps = [_for_java(rule) for rule in rules if rule.kind == kind]
+
+    def nested(value: Column, first: int) -> Column:
+        for step in steps[first : first + _NESTED_RULES]:
+            value = F.regexp_replace(value, step.pattern, step.replacement)
+        return value
+
+    if len(steps) <= _NESTED_RULES:
+        return nested(as_column(label), 0)
+    firsts = range(0, len(steps), _NESTED_RULES)
+    return F.aggregate(
+        constant_array(firsts, "int"),
+        as_column(label),
+        lambda value, at: F.coalesce(*(F.when(at == n, nested(value, n)) for n in firsts)),
+    )
+
+
+def rewrite_trace(label: ColumnOrName, rules: Iterable[Rule], kind: str) -> Column:
+    """The ``priority`` of each rule that changes the label, with the ``value`` that it found.
+
+    This compiles each pattern anew for every row, so apply it to distinct labels.
+    """
+    steps = constant_array(
+        (_for_java(rule)._asdict() for rule in rules if rule.kind == kind),
+        "struct<priority: bigint, pattern: string, replacement: string>",
+    )
+
+    def apply(state: Column, step: Column) -> Column:
+        after = F.regexp_replace(state["value"], step["pattern"], step["replacement"])
+        change = F.struct(step["priority"].alias("priority"), state["value"].alias("value"))
+        changes = F.array_append(state["changes"], change).alias("changes")
+        changed = F.struct(after.alias("value"), changes)
+        return F.when(after != state["value"], changed).otherwise(state)
+
+    none = constant_array([], "struct<priority: bigint, value: string>").alias("changes")
+    return F.aggregate(steps, F.struct(as_column(label).alias("value"), none), apply)["changes"]
 
 
 def rewrite_labels(rules: Sequence[Rule]) -> dict[str, Column]:
@@ -87,3 +119,9 @@ def nearest_label(label: ColumnOrName, candidates: Iterable[str]) -> Column:
         lambda other: F.struct(F.levenshtein(label, other).alias("edits"), other.alias("label")),
     )
     return F.array_min(scored)
+
+
+def _for_java(rule: Rule) -> Rule:
+    replacement = re.sub(r"\$\{([0-9]+)\}", r"$\1", rule.replacement)
+    replacement = re.sub(r"\\|\$(?![0-9])", r"\\\g<0>", replacement)
+    return rule._replace(pattern="(?U)" + rule.pattern, replacement=replacement)

@@ -10,9 +10,12 @@ from talkshelf.functions.expressions import ColumnOrName, as_column
 # Unless the session names another, a video's page is this address followed by the video's id.
 PAGE_PREFIX = "https://media.example.org/video.php?id="
 
-# A media address up to its suffix: optional scheme, host, optional port, optional path.
+# A media address up to its suffix: optional scheme, host, optional port, optional path. A host is
+# labels joined by single hyphens or dots. Java recurses once per repeat of a group and would run
+# out of stack on a host of many labels, so the lookahead rules out doubled separators instead.
 MEDIA_ADDRESS = (
-    r"(https?://)?[a-zA-Z0-9]+([-.][a-zA-Z0-9]+)*\.[a-zA-Z]{2,5}(:[0-9]{1,5})?(/[^\n]*)?"
+    r"(https?://)?(?![a-zA-Z0-9.-]*[-.]{2})[a-zA-Z0-9][a-zA-Z0-9.-]*\.[a-zA-Z]{2,5}"
+    r"(:[0-9]{1,5})?(/[^\n]*)?"
 )
 
 

@@ -1,6 +1,5 @@
 """What the site's HTML says: the links on an archive page and the media file on a video page."""
 
-import html
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -8,6 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from talkshelf.functions.entities import decode_entities
 from talkshelf.functions.labels import normalize_title
 from talkshelf.functions.markup import PIECE_BREAK, attribute, first_opening_tag, titled_links
 from talkshelf.functions.text import strip
@@ -26,7 +26,7 @@ def extract_links(pages: DataFrame, page: str = "html", separator: str = "") ->
     """
     others = [name for name in pages.columns if name != page]
     links = pages.select(*others, F.posexplode(titled_links(page)).alias("_at", "_link"))
-    decoded = decode_entities(links.select(*others, "_at", "_link.*"), "heading", "title", "href")
+    decoded = _decoded(links.select(*others, "_at", "_link.*"), "heading", "title", "href")
     pieces = F.array_remove(F.transform(F.split("heading", PIECE_BREAK), strip), "")
     return decoded.select(
         *others,
@@ -43,10 +43,10 @@ def extract_media_urls(pages: DataFrame, page: str = "body") -> DataFrame:
     The media file is the ``src`` of the first ``<video>``, as written and unchecked.
     """
     sources = pages.withColumn("mp4_url", attribute(first_opening_tag(page, "video"), "src"))
-    return decode_entities(sources.drop(page), "mp4_url").withColumns(sibling_urls("mp4_url"))
+    return _decoded(sources.drop(page), "mp4_url").withColumns(sibling_urls("mp4_url"))
 
 
-def decode_entities(rows: DataFrame, *columns: str) -> DataFrame:
+def _decoded(rows: DataFrame, *columns: str) -> DataFrame:
     """Decode HTML entities. Only the few values with an ampersand become Python strings."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,7 +54,7 @@ def decode_entities(rows: DataFrame, *columns: str) -> DataFrame:
             for name in columns:
                 values = batch[name]
                 escaped = pc.match_substring(values, "&").fill_null(False)
-                plain = [html.unescape(value) for value in values.filter(escaped).to_pylist()]
+                plain = [decode_entities(value) for value in values.filter(escaped).to_pylist()]
                 values = pc.replace_with_mask(values, escaped, pa.array(plain, values.type))
                 batch = batch.set_column(batch.schema.get_field_index(name), name, values)
             yield batch

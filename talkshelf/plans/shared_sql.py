@@ -1,6 +1,11 @@
 """Pieces of DuckDB SQL that several of the jobs' statements share."""
 
-from talkshelf.functions.urls import MEDIA_ADDRESS, PAGE_PREFIX
+from talkshelf.functions.urls import PAGE_PREFIX
+
+# A media address up to its suffix, in the plain form that DuckDB's regular expressions can run.
+MEDIA_ADDRESS = (
+    r"(https?://)?[a-zA-Z0-9]+([-.][a-zA-Z0-9]+)*\.[a-zA-Z]{2,5}(:[0-9]{1,5})?(/[^\n]*)?"
+)
 
 VIDEO_ID = "try_cast(regexp_extract(video_url, 'id=([0-9]+)', 1) AS BIGINT)"
 
