@@ -43,7 +43,15 @@ _JOB_MODULES = (
     caption_streams,
     crawl_streams,
 )
-_OPTION_TYPES = {str: str, str | None: str, TextModel | str | None: str, int: int, float: float}
+_OPTION_TYPES = {
+    str: str,
+    str | None: str,
+    TextModel | str: str,
+    TextModel | str | None: str,
+    int: int,
+    int | None: int,
+    float: float,
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

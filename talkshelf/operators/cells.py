@@ -1,6 +1,7 @@
-"""Dividing vectors among cells by k-means."""
+"""Dividing vectors among cells by k-means. Every fit reads all vectors in every pass."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
@@ -13,85 +14,106 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talkshelf.functions.vectors import from_matrix, squared_lengths, to_matrix
-from talkshelf.sources.folders import checkpoint
+from talkshelf.functions.expressions import constant_array
+from talkshelf.functions.vectors import mean_vector, squared_lengths, to_matrix
 from talkshelf.sources.settings import dimensions
+from talkshelf.sources.tables import collect_small
 
-# Centres travel to every task, so there are never more than this.
-MAX_CELLS = 65_536
+# Centres travel to every task, so a request for more cells than this is refused.
+MAX_CELLS = 2**19
 
 SEED = 17
 
-_PAIRS_AT_ONCE = 1 << 22
-
-
-class Effort(NamedTuple):
-    """How hard k-means tries.
+# Topics need good centres. An index needs only evenly filled cells, but very many of them.
+TOPIC_RUNS, TOPIC_PASSES = 3, 20
+INDEX_PASSES = 3
 
-    Beyond some vectors ``per_cell``, more hardly move a centre, so a larger table is sampled for
-    the fit. Of several ``runs`` from different seeds, the best is kept.
-    """
+_PAIRS_AT_ONCE = 1 << 22
 
-    per_cell: int
-    passes: int
-    runs: int
-    seeding: str
 
+class Level(NamedTuple):
+    """Centres, in the order of their ``parents``: the cells of the level above that they divide."""
 
-# Topics need good centres. An index needs only evenly filled cells, but very many of them.
-THOROUGH = Effort(per_cell=10_000, passes=20, runs=3, seeding="k-means||")
-QUICK = Effort(per_cell=100, passes=6, runs=1, seeding="random")
+    centres: np.ndarray
+    parents: np.ndarray
 
 
-def fit_centres(vectors: DataFrame, count: int, cells: int, effort: Effort) -> np.ndarray:
-    """At most ``cells`` k-means centres for the ``count`` vectors in ``embedding``."""
+def fit_topics(vectors: DataFrame, cells: int) -> list[Level]:
+    """One level of at most ``cells`` centres for ``embedding``: the best of several runs."""
     spark = vectors.sparkSession
-    if not 2 <= cells <= MAX_CELLS:
-        raise ValueError(f"cells must be from 2 to {MAX_CELLS:,}")
-    if count == 0:
-        return np.zeros((1, dimensions(spark)))
+    _check(cells)
+    if vectors.isEmpty():
+        return [Level(np.zeros((1, dimensions(spark))), np.zeros(1, int))]
     points = vectors.select(array_to_vector("embedding").alias("features"))
-    if (share := cells * effort.per_cell / count) < 1:
-        drawn = points.sample(fraction=share, seed=SEED)
-        points = checkpoint(drawn.repartition(spark.sparkContext.defaultParallelism))
 
     def fit(run: int) -> KMeansModel:
         # The block solver fails when copies among the seeds leave fewer centres than asked for.
-        options = {"maxIter": effort.passes, "initMode": effort.seeding, "solver": "row"}
+        options = {"maxIter": TOPIC_PASSES, "solver": "row"}
         return KMeans(k=cells, seed=SEED + run, tol=1e-3, **options).fit(points)
 
-    with ThreadPoolExecutor(effort.runs) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(fit), n) for n in range(effort.runs)]
+    with ThreadPoolExecutor(TOPIC_RUNS) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(fit), n) for n in range(TOPIC_RUNS)]
     best = min((run.result() for run in runs), key=lambda model: model.summary.trainingCost)
-    return np.array(best.clusterCenters())
+    centres = np.array(best.clusterCenters())
+    return [Level(centres, np.zeros(len(centres), int))]
 
 
-def rank_centres(points: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
-    """For some points at a time, a score per centre that orders the centres by distance."""
+def fit_two_levels(vectors: DataFrame, count: int, cells: int) -> list[Level]:
+    """About ``cells`` cells for ``count`` vectors, as subdivisions of about √cells regions.
+
+    A vector is compared with the regions and then with its region's cells, so a pass costs
+    2 √cells comparisons per vector, where a single level would cost ``cells``.
+    """
+    _check(cells)
+    levels, sizes = [], np.array([count])
+    above = np.zeros((1, dimensions(vectors.sparkSession)))
+    for wanted in (math.sqrt(cells), cells):
+        branches = np.maximum(np.rint(sizes * wanted / max(count, 1)), 1).astype(int)
+        level = _seeds(vectors, levels, above, branches)
+        for _ in range(INDEX_PASSES):
+            means = cell_means(vectors.withColumn("cell", closest_cell([*levels, level])))
+            means = collect_small(means, len(level.centres), "cells")
+            above, sizes = level.centres.copy(), np.zeros(len(level.centres))
+            if means.num_rows:
+                occupied = means["cell"].to_numpy()
+                above[occupied], sizes[occupied] = to_matrix(means["centre"]), means["members"]
+            level = Level(above, level.parents)
+        levels.append(level)
+    return levels
+
+
+def cell_means(assigned: DataFrame) -> DataFrame:
+    """Per ``cell``, the mean ``embedding`` as its ``centre``, and its number of ``members``."""
+    centre = mean_vector("embedding", dimensions(assigned.sparkSession))
+    return assigned.groupBy("cell").agg(centre.alias("centre"), F.count("*").alias("members"))
+
+
+def distances_to(points: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
+    """For some points at a time, the squared distance to each centre."""
     lengths = squared_lengths(centres)
     step = max(1, _PAIRS_AT_ONCE // len(centres))
     for first in range(0, len(points), step):
-        yield lengths - 2 * points[first : first + step] @ centres.T
-
-
-def closest_cells(centres: np.ndarray, count: int, cells: np.ndarray) -> Column:
-    """Of ``cells`` with these centres, the ``count`` nearest to ``embedding``, in any order."""
-    count = min(count, len(centres))
+        some = points[first : first + step]
+        yield np.maximum(squared_lengths(some)[:, None] + lengths - 2 * some @ centres.T, 0)
 
-    @F.arrow_udf("array<bigint>")
-    def find_cells(embeddings: pa.Array) -> pa.Array:
-        closest = [
-            cells[np.argpartition(scores, count - 1, axis=1)[:, :count]]
-            for scores in rank_centres(to_matrix(embeddings), centres)
-        ]
-        return from_matrix(np.concatenate(closest))
 
-    return find_cells("embedding")
+def closest_cell(levels: Sequence[Level]) -> Column:
+    """The cell that ``embedding`` ends in if it takes the nearest centre on each level."""
+    levels = list(levels)
 
+    @F.arrow_udf("bigint")
+    def find_cell(embeddings: pa.Array) -> pa.Array:
+        points, cells = to_matrix(embeddings), np.zeros(len(embeddings), np.int64)
+        for centres, parents in levels:
+            above = cells.copy()
+            for parent in np.unique(above):
+                rows = np.flatnonzero(above == parent)
+                first, stop = np.searchsorted(parents, [parent, parent + 1])
+                distances = distances_to(points[rows], centres[first:stop])
+                cells[rows] = first + np.concatenate([some.argmin(axis=1) for some in distances])
+        return pa.array(cells)
 
-def closest_cell(centres: np.ndarray) -> Column:
-    """The position of the centre nearest to ``embedding``."""
-    return closest_cells(centres, 1, np.arange(len(centres)))[0]
+    return find_cell("embedding") if levels else F.lit(0).cast("long")
 
 
 def distance_to_centre(centres: pa.Table) -> Column:
@@ -103,3 +125,27 @@ def distance_to_centre(centres: pa.Table) -> Column:
         return pa.array(squared_lengths(to_matrix(embeddings) - to_matrix(own)))
 
     return measure("cell", "embedding")
+
+
+def _seeds(
+    vectors: DataFrame, levels: Sequence[Level], above: np.ndarray, branches: np.ndarray
+) -> Level:
+    """Up to ``branches`` different members of each cell; an empty cell keeps its centre."""
+    drawn = vectors.select(
+        "embedding", closest_cell(levels).alias("parent"), F.xxhash64("embedding").alias("draw")
+    )
+    allowed = F.get(constant_array(branches.tolist(), "bigint"), F.col("parent").cast("int"))
+    seeds = drawn.groupBy("parent", F.pmod("draw", allowed).alias("branch"))
+    seeds = seeds.agg(F.min_by("embedding", "draw").alias("centre"))
+    seeds = collect_small(seeds, int(branches.sum()), "cells").sort_by("branch")
+    parents = seeds["parent"].to_numpy()
+    empty = np.setdiff1d(np.arange(len(above)), parents)
+    centres = np.vstack([to_matrix(seeds["centre"]), above[empty]]) if len(parents) else above
+    parents = np.concatenate([parents, empty])
+    order = np.argsort(parents, kind="stable")
+    return Level(centres[order], parents[order])
+
+
+def _check(cells: int) -> None:
+    if not 2 <= cells <= MAX_CELLS:
+        raise ValueError(f"cells must be from 2 to {MAX_CELLS:,}")

@@ -37,20 +37,25 @@ def collapse_repeats(cues: DataFrame) -> DataFrame:
     )
 
 
-def concat_cues(cues: DataFrame, key: Sequence[str] = ("video_id",)) -> DataFrame:
+def concat_cues(
+    cues: DataFrame, key: Sequence[str] = ("video_id",), part_cues: int | None = None
+) -> DataFrame:
     """One ``transcript`` per key: the texts in order, less each that repeats the one before.
 
-    Also gives the number of ``cues`` and ``kept_cues``, and ``first_cue`` and ``last_cue``.
+    Also gives the number of ``cues`` and ``kept_cues``, and ``first_cue`` and ``last_cue``. With
+    ``part_cues``, a transcript comes in parts of that many kept cues. Parts are not stripped, since
+    their white space may lie inside the whole.
     """
     joined = _in_order(cues, key=key).concat(
         "transcript",
         F.when(_is_new_text(), F.col("text")),
+        part_cues,
         cues=(F.sum, F.lit(1)),
         kept_cues=(F.sum, _is_new_text().cast("int")),
         first_cue=(F.min, "cue_pos"),
         last_cue=(F.max, "cue_pos"),
     )
-    return joined.withColumn("transcript", strip("transcript"))
+    return joined if part_cues else joined.withColumn("transcript", strip("transcript"))
 
 
 def drop_carried_lines(cues: DataFrame) -> DataFrame:

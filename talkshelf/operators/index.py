@@ -1,4 +1,4 @@
-"""A saved vector index: vectors grouped by their nearest centre, so a search reads few groups."""
+"""A saved vector index: vectors grouped around centres, so that a search reads few groups."""
 
 import math
 from dataclasses import dataclass
@@ -6,99 +6,91 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talkshelf.functions.vectors import from_matrix, to_matrix
+from talkshelf.functions.vectors import to_matrix
 from talkshelf.operators.cells import (
     MAX_CELLS,
-    QUICK,
-    SEED,
+    cell_means,
     closest_cell,
-    closest_cells,
-    fit_centres,
-    rank_centres,
+    distances_to,
+    fit_two_levels,
 )
-from talkshelf.operators.nearest import Search, nearest, nearest_in_cells
-from talkshelf.sources.folders import Location, checkpoint
-from talkshelf.sources.tables import collect_small, table_path, write_stage
-
-_TRIAL_QUERIES = 200
-_TRIAL_DEPTH = 20
+from talkshelf.operators.nearest import Search, nearest_in_cells
+from talkshelf.sources.folders import checkpoint
+from talkshelf.sources.tables import collect_small, is_written, table_path, write_stage
 
 
 @dataclass(frozen=True)
-class VectorIndex:
-    """``members`` with their ``cell``, the centres of the occupied ``cells``, and ``probes``.
+class Reach:
+    """Which cells a query reads. More of either number misses less and costs more.
 
-    ``probes`` is the number of cells that a search reads per query.
+    A query reads its ``probes`` nearest cells, and any other whose centre's squared distance is
+    within ``1 + slack`` times the nearest's. It thus reads further where no centre stands out.
     """
 
+    probes: int = 4
+    slack: float = 0.3
+
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """``members`` with their ``cell``, and the ``cells`` with their centres and sizes."""
+
     members: DataFrame
-    cells: np.ndarray
-    centres: np.ndarray
-    probes: int
+    cells: pa.Table
 
     @staticmethod
-    def build(vectors: DataFrame, folder: str, recall: float = 0.98) -> None:
+    def build(vectors: DataFrame, folder: str, cells: int | None = None) -> None:
         """Index rows with an id and a usable ``embedding``, and save the index in ``folder``.
 
-        There are as many cells as the square root of the rows. How many to probe is measured, not
-        guessed: some members are searched exactly, and the index records how many cells it takes
-        to find the share ``recall`` of their neighbours.
+        Unless ``cells`` says otherwise, there are about as many as the square root of the rows.
         """
-        spark = vectors.sparkSession
         count = vectors.count()
-        cells = min(max(2, math.isqrt(count)), MAX_CELLS)
-        centres = fit_centres(vectors, count, cells, QUICK)
-        assigned = checkpoint(vectors.withColumn("cell", closest_cell(centres)))
+        levels = fit_two_levels(vectors, count, cells or max(2, math.isqrt(count)))
+        assigned = checkpoint(vectors.withColumn("cell", closest_cell(levels)))
         # Ranges keep a cell's rows together on disk, yet let a crowded cell span many files.
         laid_out = assigned.repartitionByRange("cell", F.xxhash64(*vectors.columns))
         members = write_stage(laid_out.sortWithinPartitions("cell"), folder, "members")
-        occupied = collect_small(members.select("cell").distinct(), MAX_CELLS, "cells")
-        occupied = np.sort(occupied["cell"].to_numpy()) if count else np.array([0])
-        probes = _probes_for(recall, members, count, centres) if count else 1
-        saved = pa.table({"cell": occupied, "centre": from_matrix(centres[occupied])})
-        saved = spark.createDataFrame(saved).withColumn("probes", F.lit(probes))
-        write_stage(saved.coalesce(1), folder, "centres")
+        write_stage(cell_means(members), folder, "centres")
 
     @staticmethod
     def exists(spark: SparkSession, folder: str) -> bool:
         """Whether ``folder`` holds a finished index."""
-        return Location(spark, f"{table_path(folder, 'centres')}/_SUCCESS").exists()
+        return is_written(spark, folder, "centres")
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Self:
         """Read a saved index; only its centres are fetched."""
-        saved = collect_small(spark.read.parquet(table_path(folder, "centres")), MAX_CELLS, "cells")
-        return cls(
-            members=spark.read.parquet(table_path(folder, "members")),
-            cells=saved["cell"].to_numpy(),
-            centres=to_matrix(saved["centre"]),
-            probes=saved["probes"][0].as_py(),
-        )
-
-    def search(self, queries: DataFrame, search: Search) -> DataFrame:
+        members, cells = (spark.read.parquet(table_path(folder, n)) for n in ("members", "centres"))
+        return cls(members, collect_small(cells, 2 * MAX_CELLS, "cells").sort_by("cell"))
+
+    def search(self, queries: DataFrame, search: Search, reach: Reach = Reach()) -> DataFrame:
         """Like ``nearest`` over the members, except that a few neighbours may be missed.
 
-        At least ``k`` occupied cells are probed, so every query gets a full list.
+        Probing goes on until the cells hold ``k`` members, so every query gets a full list.
         """
-        closest = closest_cells(self.centres, max(self.probes, search.k), self.cells)
-        probing = checkpoint(queries.select(*search.query_columns, closest.alias("cell")))
-        probing = probing.withColumn("cell", F.explode("cell"))
-        probed = collect_small(probing.select("cell").distinct(), MAX_CELLS, "cells")["cell"]
-        listed = ", ".join(map(str, probed.to_pylist())) or "NULL"
-        return nearest_in_cells(probing, self.members.where(f"cell IN ({listed})"), search)
-
-
-def _probes_for(recall: float, members: DataFrame, count: int, centres: np.ndarray) -> int:
-    drawn = members.select("embedding").sample(fraction=min(1.0, _TRIAL_QUERIES / count), seed=SEED)
-    trials = collect_small(drawn.distinct(), 10 * _TRIAL_QUERIES, "trial queries")
-    trials = trials.append_column("trial", pa.array(range(trials.num_rows), pa.int64()))
-    exactly = Search(k=_TRIAL_DEPTH, query_id="trial", item_id="home")
-    homes = members.selectExpr("cell AS home", "embedding")
-    hits = nearest(members.sparkSession.createDataFrame(trials), homes, exactly).toArrow()
-    scores = np.concatenate(list(rank_centres(to_matrix(trials["embedding"]), centres)))
-    places = scores.argsort(axis=1).argsort(axis=1)
-    needed = places[hits["trial"].to_numpy(), hits["home"].to_numpy()] + 1
-    return int(np.quantile(needed, recall, method="higher"))
+        probed = self._probed_cells(reach, search.k).alias("cells")
+        return nearest_in_cells(queries.select(*search.query_columns, probed), self.members, search)
+
+    def _probed_cells(self, reach: Reach, k: int) -> Column:
+        if not self.cells.num_rows:
+            return F.array().cast("array<bigint>")
+        numbers, sizes = self.cells["cell"].to_numpy(), self.cells["members"].to_numpy()
+        centres = to_matrix(self.cells["centre"])
+
+        def probed(distances: np.ndarray) -> pa.Array:
+            order = distances.argsort(axis=1, kind="stable")
+            distances = np.take_along_axis(distances, order, axis=1)
+            read = distances <= (1 + reach.slack) * distances[:, :1]
+            read |= np.cumsum(sizes[order], axis=1) - sizes[order] < k
+            read[:, : reach.probes] = True
+            offsets = np.append(0, np.cumsum(read.sum(axis=1))).astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, numbers[order[read]])
+
+        @F.arrow_udf("array<bigint>")
+        def find_cells(embeddings: pa.Array) -> pa.Array:
+            return pa.concat_arrays(list(map(probed, distances_to(to_matrix(embeddings), centres))))
+
+        return find_cells("embedding")

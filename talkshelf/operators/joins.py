@@ -37,6 +37,11 @@ def lookup_join(
     return salted_join(rows, table, on, salt_by, how)
 
 
+def broadcast_if_few(narrow: DataFrame, most_rows: int) -> DataFrame:
+    """Mark a narrow table for broadcast, provided that it is known to have few enough rows."""
+    return F.broadcast(narrow) if most_rows <= MAX_BROADCAST_ROWS else narrow
+
+
 def skip_known(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """Drop the rows whose key is in ``known``, where repeats are harmless and nulls match nothing.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkshelf.functions.chunks import Budget
-from talkshelf.functions.embedding import TextModel, embed
+from talkshelf.functions.embedding import TextModel
 from talkshelf.functions.expressions import first_that_applies
 from talkshelf.functions.text import fingerprint, has_content
 from talkshelf.functions.urls import has_valid_media_urls, is_caption_url
@@ -17,6 +17,7 @@ from talkshelf.functions.webvtt import captions_to_text, is_webvtt
 from talkshelf.functions.wordpiece import Tokenizer
 from talkshelf.operators.catalog import LINK_ORDER, sift_links
 from talkshelf.operators.chunking import chunk_transcripts
+from talkshelf.operators.collection import newly_embedded
 from talkshelf.operators.contracts import (
     Contract,
     catalog_contract,
@@ -99,12 +100,15 @@ class Loader:
         stage(store.ledger, outcomes)
         return number
 
-    def _list_videos(self, pages: DataFrame) -> DataFrame:
+    def skipped_ids(self) -> DataFrame:
+        """The ``video_id`` of every video that the next load will not take for new."""
         store = self.store
         handled = store.read(store.listings if self.first_listing_wins else store.ledger)
-        known = self.known_ids.select("video_id").unionByName(handled.select("video_id"))
+        return self.known_ids.select("video_id").unionByName(handled.select("video_id"))
+
+    def _list_videos(self, pages: DataFrame) -> DataFrame:
         links = extract_links(pages.select("page_id", "html"))
-        return sift_links(links, self.settings, known).kept
+        return sift_links(links, self.settings, self.skipped_ids()).kept
 
     def _find_media(self, catalog: DataFrame) -> DataFrame:
         site = self.site.only(F.col("url").startswith(self.settings.page_prefix))
@@ -136,17 +140,23 @@ class Loader:
             }
         )
         videos = salted_join(media, texts, ["vtt_url"], ["video_id"], "left")
-        claimed = self.store.read(self.store.ledger).where("outcome IN ('stored', 'same_text')")
+        stored = self.store.read(self.store.transcripts)
         precedence = LINK_ORDER if self.first_listing_wins else ["video_id"]
-        return (
+        sieve = (
             Sieve(checkpoint(videos.withColumn("fault", fault)), ["video_id"])
             .reject_for(F.col("fault"))
             .keep_first("mp4_url", precedence, "same_media")
-            .skip_known(claimed, "mp4_url", "same_media")
-            .keep_first("transcript_hash", precedence, "same_text")
-            .skip_known(self.store.read(self.store.transcripts), "transcript_hash", "same_text")
-            .outcomes(of_kept=F.lit("stored"))
         )
+        if self.first_listing_wins:
+            # As within one load, a video keeps the media file that it won even if it lost its text.
+            claimed = self.store.read(self.store.ledger).where("outcome IN ('stored', 'same_text')")
+            sieve = sieve.skip_known(claimed, "mp4_url", "same_media")
+            sieve = sieve.keep_first("transcript_hash", precedence, "same_text")
+        else:
+            sieve = sieve.keep_first("transcript_hash", precedence, "same_text")
+            sieve = sieve.skip_known(stored, "mp4_url", "same_media")
+        sieve = sieve.skip_known(stored, "transcript_hash", "same_text")
+        return sieve.outcomes(of_kept=F.lit("stored"))
 
 
 def embed_new_loads(store: Store, collection: StoredTable, model: TextModel) -> None:
@@ -156,18 +166,13 @@ def embed_new_loads(store: Store, collection: StoredTable, model: TextModel) ->
     """
 
     def embedded(load: int) -> DataFrame:
-        return store.chunks.read_batch(load).withColumns(
-            {
-                "embedding": embed("chunk", model)["embedding"],
-                "gibberish": F.lit(None),
-                "written_at": F.current_timestamp(),
-            }
-        )
+        return newly_embedded(store.chunks.read_batch(load), model)
 
     last_load = store.last_load()
     for load in sorted(store.chunks.batches() - collection.batches()):
         if load <= last_load:
             collection.append_once(load, partial(embedded, load))
+    collection.compact_if_costly()
 
 
 def stored_videos(store: Store) -> DataFrame:

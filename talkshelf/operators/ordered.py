@@ -89,14 +89,29 @@ class OrderedGroups:
         return seen.transform(lambda rows: rows.withColumn(name, F.col(name)["_value"]))
 
     def concat(
-        self, name: str, text: ColumnOrName, **totals: tuple[Aggregate, ColumnOrName]
+        self,
+        name: str,
+        text: ColumnOrName,
+        part_texts: int | None = None,
+        **totals: tuple[Aggregate, ColumnOrName],
     ) -> DataFrame:
         """One row per group, with its non-null texts joined by spaces in order.
 
         Each total is ``F.sum``, ``F.min`` or ``F.max`` and the value to apply it to. Blocks are
         sorted and joined in parallel; the last step only glues their strings together. The result
         is one value, so it cannot exceed Spark's limit of 2 GB for a string.
+
+        With ``part_texts`` there is instead one row for each ``part``, from 1, of that many texts.
+        No task then holds a whole group, and a group may be of any length.
         """
+        if part_texts is not None:
+            if part_texts < 1:
+                raise ValueError(f"a part must hold at least one text, got {part_texts}")
+            counted = self.with_running_sum("part", as_column(text).isNotNull().cast("long")).rows
+            number = F.expr(f"greatest(part - 1, 0) div {part_texts} + 1")
+            parts = counted.withColumn("part", number)
+            in_parts = replace(self, blocked=parts, key=[*self.key, "part"], cuts=None)
+            return in_parts.concat(name, text, **totals)
 
         def joined(order: Sequence[str], piece: Column) -> Column:
             placed = F.when(piece.isNotNull(), F.struct(*order, piece.alias("_piece")))

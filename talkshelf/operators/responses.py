@@ -15,7 +15,7 @@ from talkshelf.operators.graph import follow_pointers
 from talkshelf.operators.joins import narrow_to, salted_join
 from talkshelf.operators.ordered import OrderedGroups
 from talkshelf.operators.pages import extract_media_urls
-from talkshelf.sources.download import SERVER_ERRORS_FROM, TOO_MANY_REQUESTS, Downloader
+from talkshelf.sources.download import SERVER_ERRORS_FROM, TOO_MANY_REQUESTS, Fetcher
 from talkshelf.sources.folders import checkpoint
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
@@ -27,7 +27,7 @@ class Site:
     """Answers for addresses: from the log, and by a ``downloader``, if any, where that has none."""
 
     responses: DataFrame
-    downloader: Downloader | None = None
+    downloader: Fetcher | None = None
 
     def only(self, condition: Column) -> Self:
         """The same site for one kind of address, so that the scan of the log can skip the rest."""
@@ -47,6 +47,33 @@ class Site:
         return wanted.join(answers, "url", "left")
 
 
+class Replay:
+    """A fetcher that sends no request, but answers from a log as a client would be answered.
+
+    An address gets its latest response, after following redirects. One that leads to no response
+    gets a null status, and an ``error`` that says why.
+    """
+
+    def __init__(self, responses: DataFrame) -> None:
+        self._site = Site(responses)
+        self._moves = checkpoint(resolve_redirects(responses).select("url", "outcome", "final_url"))
+
+    def download(self, urls: DataFrame) -> DataFrame:
+        """One row of the response log per ``url``."""
+        ends = urls.select("url").join(self._moves, "url", "left")
+        ends = checkpoint(ends.selectExpr("url", "nvl2(outcome, final_url, url) AS final_url"))
+        finals = ends.selectExpr("final_url AS url").dropna().distinct()
+        answers = self._site.attach_content(finals).withColumnRenamed("url", "final_url")
+        failure = F.when(F.isnull("final_url"), "too many redirects").otherwise("never answered")
+        filled = {
+            "fetch_id": F.xxhash64("url", "fetch_id"),
+            "fetched_at": F.coalesce("fetched_at", F.timestamp_seconds(F.lit(0))),
+            "error": F.when(F.isnull("fetch_id"), failure).otherwise(F.col("error")),
+        }
+        answered = salted_join(ends, answers, ["final_url"], ["url"], "left")
+        return answered.withColumns(filled).select(*self._site.responses.columns)
+
+
 def needs_fetch(status: str = "status") -> Column:
     """Whether an address with this latest status, or with none, is worth asking for again."""
     status = F.col(status)

@@ -13,29 +13,25 @@ from pyspark.sql import functions as F
 
 from talkshelf.functions.labels import is_speaker
 
-VOCABULARY_SIZE = 2048
-
 # Style shows in everyday words. Rarer ones mostly reveal the topic, and mislead the model.
 MIN_SHARE_OF_CHUNKS = 0.01
 
-# Words that common all turn up hundreds of times in this many chunks.
-VOCABULARY_CHUNKS = 50_000
-
 
 def fit_vocabulary(chunks: DataFrame) -> CountVectorizerModel:
-    """Choose the words to count, from texts alone; a large collection is sampled for this."""
-    total = chunks.count()
-    drawn = chunks.sample(fraction=VOCABULARY_CHUNKS / max(total, VOCABULARY_CHUNKS), seed=0)
+    """Choose the words to count, from the texts of all chunks.
+
+    However many chunks there are, at most 100 times as many words as an average chunk has can be
+    that common, so the list is small.
+    """
     common = (
-        drawn.select(F.explode(F.array_distinct(_words())).alias("word"))
+        chunks.select(F.explode(F.array_distinct(_words())).alias("word"))
         .groupBy("word")
         .count()
-        .where(F.col("count") >= MIN_SHARE_OF_CHUNKS * min(total, VOCABULARY_CHUNKS))
-        .orderBy(F.desc("count"), "word")
-        .take(VOCABULARY_SIZE)
+        .where(F.col("count") >= MIN_SHARE_OF_CHUNKS * chunks.count())
+        .collect()
     )
     # Spark's models need at least one feature, even if no chunk has a word.
-    vocabulary = [row.word for row in common] or [""]
+    vocabulary = sorted(row.word for row in common) or [""]
     return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
 
 

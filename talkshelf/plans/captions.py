@@ -67,12 +67,16 @@ def collapse_repeated_cues(spark: SparkSession, data_dir: str) -> DataFrame:
     return collapse_repeats(load_table(spark, data_dir, "caption_cues"))
 
 
-def cues_to_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+def cues_to_transcripts(
+    spark: SparkSession, data_dir: str, part_cues: int | None = None
+) -> DataFrame:
     """Assemble one transcript per broadcast from its live captions.
 
-    For a channel that never ends, ``timed_cue_chunks`` gives the same words in pieces.
+    One string cannot hold a channel that never ends. With ``part_cues``, each transcript comes as
+    numbered parts of that many cues; joined by spaces and stripped, they give the whole.
     """
-    return concat_cues(load_table(spark, data_dir, "caption_cues")).drop("first_cue", "last_cue")
+    cues = load_table(spark, data_dir, "caption_cues")
+    return concat_cues(cues, part_cues=part_cues).drop("first_cue", "last_cue")
 
 
 def merge_rolling_captions(spark: SparkSession, data_dir: str) -> DataFrame:

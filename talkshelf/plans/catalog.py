@@ -13,12 +13,14 @@ from talkshelf.functions.labels import (
     nearest_label,
     rewrite,
     rewrite_labels,
+    rewrite_trace,
 )
 from talkshelf.operators.catalog import LINK_ORDER, allowed_links, distinct_links, sift_links
 from talkshelf.operators.contracts import catalog_contract
 from talkshelf.operators.joins import lookup_join
 from talkshelf.operators.suggestions import propose_aliases, propose_lookup_entries
 from talkshelf.sources.folders import checkpoint, fresh_folder
+from talkshelf.sources.page_files import read_documents
 from talkshelf.sources.settings import (
     MAX_SETTINGS,
     load_aliases,
@@ -36,7 +38,20 @@ def build_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Videos whose labels break the catalog contract go to ``catalog_quarantine``, with the rules
     that they break. Videos of sections that the lookup lacks are left out.
     """
-    return _save_catalog(spark, data_dir, output_dir, keep_unmapped=False)
+    return _save_catalog(load_table(spark, data_dir, "scraped_links"), data_dir, output_dir)
+
+
+def catalog_from_saved_files(
+    spark: SparkSession, data_dir: str, pages_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build the catalog from a folder tree of saved archive pages, whatever they are called.
+
+    Listings count in the order of their files' paths. ``file`` and ``link_pos`` say where each
+    video's first listing stands.
+    """
+    pages = read_documents(spark, pages_dir).withColumnRenamed("file", "page_id")
+    place = ["page_id AS file", "link_pos"]
+    return _save_catalog(extract_links(pages), data_dir, output_dir, place)
 
 
 def catalog_with_unmapped(
@@ -47,7 +62,8 @@ def catalog_with_unmapped(
     ``mapping`` says how the section was found: as an ``exact`` key, as a ``rewritten`` one, or not
     at all, which gives the ``default`` of an unknown speaker.
     """
-    return _save_catalog(spark, data_dir, output_dir, keep_unmapped=True)
+    links = load_table(spark, data_dir, "scraped_links")
+    return _save_catalog(links, data_dir, output_dir, ["mapping"], keep_unmapped=True)
 
 
 def catalog_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +107,10 @@ def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     denials = rule_table.where("kind = 'deny'").selectExpr("pattern AS value", "priority")
     hits = values_of(links, "section").join(denials, "value")
     for kind in ("section", "title"):
-        if steps := [rule for rule in rules if rule.kind == kind]:
-            values = values_of(allowed_links(links, rules), kind)
-            hits = hits.unionByName(_changing_steps(values, steps))
+        values = values_of(allowed_links(links, rules), kind)
+        changes = values.select("links", F.inline(rewrite_trace("value", rules, kind)))
+        found = changes.groupBy("priority", "value").agg(F.sum("links").alias("links"))
+        hits = hits.unionByName(found)
     totals = hits.groupBy("priority").agg(
         F.sum("links").alias("links"),
         F.count("*").alias("distinct_values"),
@@ -203,40 +220,33 @@ def lookup_reach(lookup: DataFrame, links: DataFrame, rules: Sequence[Rule]) ->
 
 
 def _save_catalog(
-    spark: SparkSession, data_dir: str, output_dir: str | None, *, keep_unmapped: bool
+    links: DataFrame,
+    data_dir: str,
+    output_dir: str | None,
+    also: Sequence[str] = (),
+    *,
+    keep_unmapped: bool = False,
 ) -> DataFrame:
+    spark = links.sparkSession
     output_dir = output_dir or fresh_folder(spark)
     sieve = sift_links(
-        load_table(spark, data_dir, "scraped_links"),
+        links,
         load_settings(spark, data_dir),
         load_table(spark, data_dir, "known_ids"),
         keep_unmapped=keep_unmapped,
     )
     listings = checkpoint(sieve.kept)
     contract = catalog_contract(page_prefix(spark))
-    columns = [*contract.columns, "mapping"] if keep_unmapped else contract.columns
-    catalog = listings.where("verdict = 'kept'").select(*columns)
-    contract.enforce(contract.project(catalog))
+    kept = listings.where("verdict = 'kept'").selectExpr(*contract.columns, *also)
+    catalog = write_stage(
+        kept, output_dir, "catalog", lambda rows: contract.enforce(contract.project(rows))
+    )
     quarantined = listings.where("verdict = 'quarantined'").drop("verdict")
     write_stage(quarantined, output_dir, "catalog_quarantine")
-    return write_stage(catalog, output_dir, "catalog")
+    return catalog
 
 
 def _clean_links(links: DataFrame, rules: Sequence[Rule], *columns: str) -> DataFrame:
     """The distinct links that are not denied, with their sections rewritten."""
     distinct = distinct_links(allowed_links(links, rules), "section", *columns)
     return distinct.withColumn("section", computed_once(rewrite("section", rules, "section")))
-
-
-def _changing_steps(values: DataFrame, steps: Sequence[Rule]) -> DataFrame:
-    """For each rule, the distinct values that it finds and changes, with their links."""
-    trace = []
-    current = "value"
-    for number, rule in enumerate(steps):
-        after = f"after_{number}"
-        values = values.withColumn(after, rewrite(current, [rule], rule.kind))
-        trace.append(f"{rule.priority}L, {current}, {current} != {after}")
-        current = after
-    stacked = f"stack({len(trace)}, {', '.join(trace)}) AS (priority, value, changed)"
-    changes = values.selectExpr("links", stacked).where("changed")
-    return changes.groupBy("priority", "value").agg(F.sum("links").alias("links"))

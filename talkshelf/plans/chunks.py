@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkshelf.functions.chunks import Budget, boundary_chunks, chunk_id, word_windows
+from talkshelf.functions.embedding import TextModel
 from talkshelf.functions.expressions import computed_once
 from talkshelf.functions.subwords import subword_chunks, token_counts
 from talkshelf.functions.text import fingerprint, has_content
@@ -14,9 +15,10 @@ from talkshelf.operators.contracts import chunk_contract, transcript_contract
 from talkshelf.operators.dedup import dedup_by_content
 from talkshelf.plans.transcripts import build_transcripts
 from talkshelf.sources.collections import load_chunks
-from talkshelf.sources.folders import Location, checkpoint, fresh_folder
+from talkshelf.sources.folders import checkpoint, fresh_folder
+from talkshelf.sources.models import open_tokenizer
 from talkshelf.sources.settings import load_tokenizer, page_prefix
-from talkshelf.sources.tables import load_table, table_path, use_all_cores, write_stage
+from talkshelf.sources.tables import is_written, load_table, table_path, use_all_cores, write_stage
 
 PLANNED_SIZES = (128, 256, 512)
 PLANNED_OVERLAPS = (0, 30, 60)
@@ -28,19 +30,24 @@ def build_chunks(
     output_dir: str | None = None,
     size: int = Budget.size,
     overlap: int = Budget.overlap,
+    model: TextModel | str | None = None,
 ) -> DataFrame:
     """Cut the saved transcript table into chunks that fit an embedding model, and save them.
 
     The transcript table is read from ``output_dir``, and built there first if it is missing.
-    Chunks that break their contract, such as a passage that two talks share, only warn.
+    Chunks that break their contract, such as a passage that two talks share, only warn. Tokens are
+    those of ``model``, which may be a model's folder, or else those of ``wordpieces``.
     """
     output_dir = output_dir or fresh_folder(spark)
     saved = table_path(output_dir, "transcripts")
-    if not Location(spark, saved).exists():
+    if not is_written(spark, output_dir, "transcripts"):
         build_transcripts(spark, data_dir, output_dir)
     transcripts = use_all_cores(spark.read.schema(transcript_contract().schema).parquet(saved))
-    chunks = chunk_transcripts(transcripts, load_tokenizer(spark, data_dir), Budget(size, overlap))
-    return write_stage(chunks, output_dir, "chunks", chunk_contract().warn)
+    tokenizer = open_tokenizer(spark, data_dir, model)
+    chunks = chunk_transcripts(transcripts, tokenizer, Budget(size, overlap))
+    chunks = write_stage(chunks, output_dir, "chunks")
+    chunk_contract().warn(chunks)
+    return chunks
 
 
 def trial_chunk_run(spark: SparkSession, data_dir: str, records: int = 20) -> DataFrame:
@@ -70,9 +77,14 @@ def trial_chunk_run(spark: SparkSession, data_dir: str, records: int = 20) -> Da
     )
 
 
-def count_tokens(spark: SparkSession, data_dir: str, size: int = Budget.size) -> DataFrame:
-    """Count each stored chunk's tokens with the current vocabulary, and flag those over budget."""
-    counts = token_counts("chunk", load_tokenizer(spark, data_dir))
+def count_tokens(
+    spark: SparkSession,
+    data_dir: str,
+    size: int = Budget.size,
+    model: TextModel | str | None = None,
+) -> DataFrame:
+    """Count each stored chunk's tokens with the model's vocabulary, and flag those over budget."""
+    counts = token_counts("chunk", open_tokenizer(spark, data_dir, model))
     return (
         use_all_cores(load_chunks(spark, data_dir))
         .select("chunk_id", counts.alias("counts"))

@@ -1,37 +1,37 @@
 """Jobs that maintain and describe the search collection.
 
-The jobs that change a collection take its folder as ``collection_dir``. A collection that does not
-exist yet starts as a copy of ``stored_chunks``. Kept in ``data_dir/collection``, it takes that
-table's place for all other jobs.
+The jobs that change a collection take its folder as ``collection_dir``. Without one they change the
+collection kept in ``data_dir/collection``, which takes the place of ``stored_chunks`` for all other
+jobs. A collection that does not exist yet starts as a copy of the chunks.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talkshelf.functions.chunks import chunk_id, word_windows
-from talkshelf.functions.times import utc_day, utc_midnight
-from talkshelf.operators.chunking import VIDEO_DETAILS, explode_chunks
+from talkshelf.functions.embedding import TextModel
+from talkshelf.functions.times import utc_day
+from talkshelf.operators.chunking import chunk_transcripts
 from talkshelf.operators.collection import (
     audit_sequences,
+    has_place_and_text,
+    merge_latest_records,
+    newly_embedded,
     purge_denied,
     reassemble,
     relabel,
-    replace_videos,
+    video_details,
 )
-from talkshelf.operators.contracts import MIN_TEXT_LENGTH
+from talkshelf.operators.contracts import MIN_TEXT_LENGTH, chunk_contract
 from talkshelf.operators.dedup import dedup_by_content, nulls_last
-from talkshelf.operators.transcripts import latest_records
 from talkshelf.sources.collections import (
-    append_batch,
-    collection_in,
-    count_collection,
-    drop_collection,
-    get_or_create_collection,
+    filled_collection,
     load_chunks,
+    named_collection,
+    open_as_view,
 )
 from talkshelf.sources.folders import fresh_folder
+from talkshelf.sources.models import open_model
 from talkshelf.sources.settings import dimensions, load_rules, load_settings
-from talkshelf.sources.stored_table import StoredTable
 from talkshelf.sources.tables import collect_small, load_table, report_table, write_stage
 
 MAX_MONTHS = 1200
@@ -40,53 +40,73 @@ MAX_MONTHS = 1200
 def rebuild_collection(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, name: str = "talk_chunks"
 ) -> DataFrame:
-    """Publish the stored chunks anew as a named table, one month of writes at a time.
+    """Build the collection ``name`` anew from the stored chunks, one month of writes at a time.
 
-    An obsolete table of that name is dropped from the catalog, and the new one gets a subfolder of
-    its own. Returns what the table holds after each month.
+    It lies under its name in ``output_dir`` or the shared folder, and an obsolete collection there
+    is dropped first. Returns what it holds after each month.
     """
-    chunks = load_chunks(spark, data_dir)
-    month = F.trunc(utc_day("written_at"), "month")
-    months = chunks.select(month.alias("start"), F.add_months(month, 1).alias("end")).distinct()
-    months = collect_small(months, MAX_MONTHS, "months of writes").sort_by("start").to_pylist()
-
-    drop_collection(spark, name)
-    get_or_create_collection(spark, name, chunks.schema, fresh_folder(spark, output_dir))
-    batches, held = [], 0
-    for bounds in months:
-        start, end = (day.isoformat() for day in bounds.values())
-        written_at = F.col("written_at")
-        in_month = (written_at >= utc_midnight(start)) & (written_at < utc_midnight(end))
-        append_batch(chunks.where(in_month), name)
-        counts = count_collection(spark, name)
-        batches.append({"batch_month": start, "added": counts["chunks"] - held, **counts})
-        held = counts["chunks"]
+    month = F.trunc(utc_day("written_at"), "month").cast("string").alias("month")
+
+    def per_month(rows: DataFrame) -> dict[str, int]:
+        counts = collect_small(rows.groupBy(month).count(), MAX_MONTHS, "months of writes")
+        return dict(zip(*counts.sort_by("month").to_pydict().values()))
+
+    # Split once by month, the source is scanned once and not once per batch.
+    chunks, by_month = load_chunks(spark, data_dir), fresh_folder(spark)
+    chunks.select("*", month).write.partitionBy("month").parquet(by_month)
+    collection = named_collection(spark, name, output_dir)
+    collection.drop()
+    for start in per_month(chunks):
+        collection.append(spark.read.schema(chunks.schema).parquet(f"{by_month}/month={start}"))
+
+    stored = open_as_view(spark, name, output_dir)
+    videos = stored.where("video_id IS NOT NULL").groupBy("video_id")
+    new_videos = per_month(videos.agg(F.min("written_at").alias("written_at")))
+    batches, held, seen = [], 0, 0
+    for start, added in per_month(stored).items():
+        held, seen = held + added, seen + new_videos.get(start, 0)
+        batches.append({"batch_month": start, "added": added, "chunks": held, "videos": seen})
     return report_table(
         spark, batches, "batch_month DATE, added BIGINT, chunks BIGINT, videos BIGINT"
     )
 
 
+def migrate_collection_model(
+    spark: SparkSession,
+    data_dir: str,
+    model: TextModel | str,
+    collection_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Move the collection to another model: rebuild each text, cut it anew and embed the chunks.
+
+    ``model`` may be a model's folder. All rows are replaced in one step, so no search sees two
+    models. Old chunks without a video, number or text go to ``chunk_quarantine`` in ``output_dir``.
+    New chunks that break their contract only warn.
+    """
+    model = open_model(spark, data_dir, model)
+    collection = filled_collection(spark, data_dir, collection_dir)
+    old = collection.read()
+    write_stage(old.where(~has_place_and_text()), output_dir, "chunk_quarantine")
+    texts = reassemble(old).join(video_details(old), "video_id")
+    cut = chunk_transcripts(texts, model.tokenizer)
+    # The chunks of one long video are dealt out, so that all executors share in embedding them.
+    chunks = write_stage(cut.hint("rebalance", "chunk_id"), None, "recut_chunks")
+    chunk_contract().warn(chunks)
+    collection.replace(newly_embedded(chunks, model))
+    return collection.read().select(*chunks.columns, "embedding")
+
+
 def upsert_collection(
     spark: SparkSession, data_dir: str, collection_dir: str | None = None
 ) -> DataFrame:
     """Chunk each video's latest saved record, and replace the video's older chunks with those.
 
-    New chunks have no embedding yet and carry their record's time, so a repeat changes nothing.
+    A repeat changes nothing. New chunks have no vector until ``embed_chunks`` gives them one.
     Returns the whole collection, with what the merge did to each chunk.
     """
-    collection = _open_collection(spark, data_dir, collection_dir)
-    records = load_table(spark, data_dir, "transcript_input").drop("vtt")
-    latest = latest_records(records.where(F.col("transcript").rlike(r"\S")))
-    parent = ["video_id", *VIDEO_DETAILS, "saved_at"]
-    chunks = explode_chunks(latest, word_windows("transcript"), parent).withColumns(
-        {
-            "chunk_id": chunk_id("video_id"),
-            "embedding": F.lit(None),
-            "gibberish": F.lit(None),
-            "written_at": F.col("saved_at"),
-        }
-    )
-    actions = replace_videos(collection, chunks.to(collection.empty().schema))
+    collection = filled_collection(spark, data_dir, collection_dir)
+    actions = merge_latest_records(collection, load_table(spark, data_dir, "transcript_input"))
     return (
         collection.read()
         .select("chunk_id", "video_id", "chunk_number", "chunks_count", "title", "chunk")
@@ -99,7 +119,7 @@ def relabel_collection(
     spark: SparkSession, data_dir: str, collection_dir: str | None = None
 ) -> DataFrame:
     """Apply the current rules, lookup and aliases to stored chunks, without embedding again."""
-    collection = _open_collection(spark, data_dir, collection_dir)
+    collection = filled_collection(spark, data_dir, collection_dir)
     changed = relabel(collection, load_settings(spark, data_dir))
     return (
         collection.read()
@@ -113,7 +133,7 @@ def purge_denied_sections(
     spark: SparkSession, data_dir: str, collection_dir: str | None = None
 ) -> DataFrame:
     """Delete every video that was stored under a section now denied, and list what is left."""
-    collection = _open_collection(spark, data_dir, collection_dir)
+    collection = filled_collection(spark, data_dir, collection_dir)
     purge_denied(collection, load_rules(spark, data_dir))
     return collection.read().select("chunk_id", "video_id", "section")
 
@@ -199,13 +219,12 @@ def collection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reassemble_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild each video's text from its overlapping chunks, for when the source is gone."""
-    return reassemble(load_chunks(spark, data_dir))
-
+def reassemble_transcripts(
+    spark: SparkSession, data_dir: str, part_chunks: int | None = None
+) -> DataFrame:
+    """Rebuild each video's text from its overlapping chunks, for when the source is gone.
 
-def _open_collection(spark: SparkSession, data_dir: str, folder: str | None) -> StoredTable:
-    collection = collection_in(spark, folder or fresh_folder(spark))
-    if not collection.changes():
-        collection.replace(load_chunks(spark, data_dir))
-    return collection
+    With ``part_chunks``, each text comes as numbered parts of that many chunks, which joined by
+    spaces give the whole. That suits a video too long for one string.
+    """
+    return reassemble(load_chunks(spark, data_dir), part_chunks=part_chunks)

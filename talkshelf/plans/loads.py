@@ -1,20 +1,25 @@
 """Jobs that run whole loads, from archive HTML to stored chunks."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkshelf.functions.embedding import TextModel
 from talkshelf.functions.times import utc_midnight
 from talkshelf.functions.wordpiece import Tokenizer
+from talkshelf.operators.crawl import Crawl
+from talkshelf.operators.joins import lookup_join
 from talkshelf.operators.load import Loader, audited_ledger, embed_new_loads, stored_videos
 from talkshelf.operators.responses import Site
+from talkshelf.plans.scraping import open_fetcher
 from talkshelf.sources.collections import collection_in
-from talkshelf.sources.download import Downloader
+from talkshelf.sources.download import Downloader, Fetcher
 from talkshelf.sources.folders import fresh_folder
-from talkshelf.sources.models import open_model
+from talkshelf.sources.models import open_model, open_tokenizer
 from talkshelf.sources.settings import load_settings, load_tokenizer
 from talkshelf.sources.store import Store
-from talkshelf.sources.tables import load_table
+from talkshelf.sources.tables import load_addresses, load_table
 
 
 def ingest_archive(
@@ -23,15 +28,23 @@ def ingest_archive(
     store_dir: str | None = None,
     settings_dir: str | None = None,
     live: bool = False,
+    crawl_dir: str | None = None,
+    model: TextModel | str | None = None,
 ) -> DataFrame:
     """Load the archive's new videos into a store, and return all videos that the store holds.
 
-    Run on the same store again, it finishes a load that stopped, or adds what is new since. With
-    ``live``, pages and captions that the crawler's log lacks are downloaded.
+    Run on the same store again, it finishes a load that stopped, or adds what is new since. Pages
+    and responses are the input tables, or what ``crawl_live_site`` saved in ``crawl_dir``. With
+    ``live``, pages and captions that the log lacks are downloaded. Chunks are cut by the tokens of
+    ``model``, which may be a model's folder, or else by those of ``wordpieces``.
     """
     store = Store(spark, store_dir or fresh_folder(spark))
-    loader = open_loader(store, data_dir, settings_dir, live)
-    loader.run(load_table(spark, data_dir, "archive_pages"))
+    tokenizer = open_tokenizer(spark, settings_dir or data_dir, model)
+    crawl = Crawl(spark, crawl_dir) if crawl_dir else None
+    if crawl and not crawl.listings.changes():
+        raise FileNotFoundError(f"no crawl in {crawl_dir}")
+    loader = open_loader(store, data_dir, settings_dir, live, tokenizer, crawl)
+    loader.run(crawl.listings.read() if crawl else load_table(spark, data_dir, "archive_pages"))
     return stored_videos(store).select(
         "video_id",
         "section",
@@ -44,6 +57,47 @@ def ingest_archive(
     )
 
 
+def ingest_from_addresses(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    settings_dir: str | None = None,
+    live: bool = False,
+    url: str | None = None,
+    fetcher: Fetcher | None = None,
+    model: TextModel | str | None = None,
+) -> DataFrame:
+    """Go from archive addresses to a searchable collection: crawl, load what came back, embed it.
+
+    ``live``, ``url`` and ``fetcher`` are as for ``crawl_live_site``. The answers are saved in the
+    store's subfolder ``crawl``, and the load reads nothing else. The pages of known videos, and of
+    those that the store has handled, are not asked for. Returns the videos that this load stored,
+    each with the address whose listing named it.
+    """
+    store_dir = store_dir or fresh_folder(spark)
+    store, crawl = Store(spark, store_dir), Crawl(spark, f"{store_dir}/crawl")
+    model = open_model(spark, settings_dir or data_dir, model)
+    loader = open_loader(store, data_dir, settings_dir, tokenizer=model.tokenizer, crawl=crawl)
+    fetcher = fetcher or open_fetcher(spark, data_dir, live)
+    crawl.run(load_addresses(spark, data_dir, url), fetcher, loader.settings, loader.skipped_ids())
+
+    pages = crawl.listings.read()
+    load = replace(loader, site=Site(crawl.responses.read())).run(pages)
+    embed_new_loads(store, collection_in(spark, f"{store_dir}/collection"), model)
+    videos = stored_videos(store).where(F.col("load_number") == load)
+    addresses = pages.selectExpr("page_id", "url AS archive_url")
+    return lookup_join(videos, addresses, ["page_id"], ["video_id"]).select(
+        "video_id",
+        "archive_url",
+        "section",
+        "preacher",
+        "title",
+        "mp4_url",
+        "transcript",
+        "chunks_count",
+    )
+
+
 def ingest_new_videos(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, since: str = "2025-04-01"
 ) -> DataFrame:
@@ -109,15 +163,17 @@ def open_loader(
     settings_dir: str | None = None,
     live: bool = False,
     tokenizer: Tokenizer | None = None,
+    crawl: Crawl | None = None,
 ) -> Loader:
-    """A loader for the store, with the log and the known ids of ``data_dir``.
+    """A loader for the store, with the known ids of ``data_dir`` and its log or the crawl's.
 
     Rules, aliases, lookup and vocabulary come from ``settings_dir``, or from ``data_dir`` too.
     """
     spark = store.spark
+    responses = crawl.responses.read() if crawl else load_table(spark, data_dir, "responses")
     return Loader(
         store,
-        Site(load_table(spark, data_dir, "responses"), Downloader() if live else None),
+        Site(responses, Downloader() if live else None),
         load_settings(spark, settings_dir or data_dir),
         load_table(spark, data_dir, "known_ids"),
         tokenizer or load_tokenizer(spark, settings_dir or data_dir),

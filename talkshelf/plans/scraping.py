@@ -1,35 +1,37 @@
 """Jobs over the site's pages and the crawler's log."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkshelf.functions.urls import (
     canonical_url,
     extract_id,
-    has_valid_media_urls,
     is_caption_url,
     is_page_url,
     sibling_urls,
 )
 from talkshelf.functions.webvtt import is_webvtt
 from talkshelf.operators.catalog import sift_links
+from talkshelf.operators.crawl import Crawl
 from talkshelf.operators.dedup import keep_last
 from talkshelf.operators.joins import salted_join
 from talkshelf.operators.pages import extract_links, extract_media_urls, snapshot_changes
 from talkshelf.operators.responses import (
     FETCH_ORDER,
-    Site,
+    Replay,
     fetch_history,
     latest_media,
     latest_responses,
     needs_fetch,
     resolve_redirects,
 )
-from talkshelf.sources.download import Downloader
+from talkshelf.sources.download import Downloader, Fetcher
 from talkshelf.sources.folders import checkpoint, fresh_folder
-from talkshelf.sources.page_files import read_documents, write_documents
+from talkshelf.sources.page_files import page_id_of, read_documents, write_documents
 from talkshelf.sources.settings import load_settings, page_prefix
-from talkshelf.sources.tables import load_table, use_all_cores, write_stage
+from talkshelf.sources.tables import load_addresses, load_table, use_all_cores, write_stage
 
 
 def scrape_archive_files(
@@ -37,12 +39,14 @@ def scrape_archive_files(
 ) -> DataFrame:
     """Extract every titled link, under its section heading, from a folder of saved archive pages.
 
-    Without ``pages_dir``, the pages of ``archive_pages`` are saved as such a folder first.
+    Without ``pages_dir``, the pages of ``archive_pages`` are saved as such a folder first. Files
+    may have any name; ``page_id`` is the number in a name like ``42.html``, or else a hash of it.
     """
     if pages_dir is None:
         pages_dir = f"{output_dir or fresh_folder(spark)}/pages"
         write_documents(load_table(spark, data_dir, "archive_pages"), pages_dir)
-    return write_stage(extract_links(read_documents(spark, pages_dir)), output_dir, "links")
+    pages = read_documents(spark, pages_dir).select(page_id_of("file").alias("page_id"), "html")
+    return write_stage(extract_links(pages), output_dir, "links")
 
 
 def scrape_archive_urls(
@@ -154,41 +158,29 @@ def fetch_backlog(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def crawl_live_site(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, live: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    live: bool = False,
+    url: str | None = None,
+    fetcher: Fetcher | None = None,
 ) -> DataFrame:
     """Fetch the archive pages, then the new videos' pages, then their captions, saving each wave.
 
-    Only with ``live`` are requests sent: for all archive pages, and for whatever else the log has
-    no lasting answer to. Otherwise this is a dry run, answered from the log and the saved archive
-    pages. Returns one row per address asked for.
+    The crawl starts from ``archive_addresses``, or from the one archive page at ``url``. Answers
+    are added to the logs in ``output_dir``. A later crawl there asks again only for the archive
+    pages and for what has no lasting answer, and ``ingest_archive`` loads from there when given it
+    as ``crawl_dir``. Requests are sent only with ``live`` or through a ``fetcher``; otherwise the
+    saved responses stand in for the site. Returns one row per address needed.
     """
-    snapshots = load_table(spark, data_dir, "archive_pages")
-    responses = load_table(spark, data_dir, "responses")
-    saved_pages = snapshots.where("html IS NOT NULL").selectExpr(
-        "page_id AS fetch_id",
-        "url",
-        "fetched_at",
-        "200 AS status",
-        "string(NULL) AS location",
-        "html AS body",
-        "string(NULL) AS error",
+    waves = Crawl(spark, output_dir or fresh_folder(spark)).run(
+        load_addresses(spark, data_dir, url),
+        fetcher or open_fetcher(spark, data_dir, live),
+        load_settings(spark, data_dir),
+        load_table(spark, data_dir, "known_ids"),
     )
-    output_dir = output_dir or fresh_folder(spark)
-
-    def fetch(kind: str, urls: DataFrame, log: DataFrame) -> DataFrame:
-        site = Site(log, Downloader() if live else None)
-        answers = site.attach_content(checkpoint(urls.distinct()))
-        return write_stage(answers, output_dir, f"{kind}_responses").withColumn("kind", F.lit(kind))
-
-    archive = fetch("archive", snapshots.select("url"), responses.limit(0) if live else saved_pages)
-    links = extract_links(archive.selectExpr("fetch_id AS page_id", "body AS html"))
-    logged_pages = responses.where(is_page_url("url", page_prefix(spark)))
-    pages = fetch("page", _new_video_pages(spark, data_dir, links), logged_pages)
-    media = extract_media_urls(pages.select("body")).where(has_valid_media_urls("mp4_url"))
-    logged_captions = responses.where(is_caption_url("url"))
-    captions = fetch("captions", media.selectExpr("vtt_url AS url"), logged_captions)
-    fetched = archive.unionByName(pages).unionByName(captions)
-    return fetched.select(
+    named = (rows.withColumn("kind", F.lit(kind)) for kind, rows in waves._asdict().items())
+    return reduce(lambda some, more: some.unionByName(more), named).select(
         "kind",
         "url",
         "status",
@@ -198,6 +190,14 @@ def crawl_live_site(
     )
 
 
+def open_fetcher(spark: SparkSession, data_dir: str, live: bool) -> Fetcher:
+    """The live site, or the replay of the responses saved in ``data_dir``."""
+    if live:
+        return Downloader()
+    listings, others = (load_table(spark, data_dir, n) for n in ("archive_responses", "responses"))
+    return Replay(listings.unionByName(others))
+
+
 def _new_video_pages(spark: SparkSession, data_dir: str, links: DataFrame) -> DataFrame:
     known = load_table(spark, data_dir, "known_ids")
     listings = sift_links(links, load_settings(spark, data_dir), known).kept

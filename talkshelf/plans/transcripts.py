@@ -8,7 +8,6 @@ from talkshelf.functions.text import fingerprint
 from talkshelf.functions.times import utc_midnight
 from talkshelf.functions.urls import extract_id
 from talkshelf.operators.catalog import LINK_ORDER
-from talkshelf.operators.contracts import transcript_contract
 from talkshelf.operators.dedup import keep_last
 from talkshelf.operators.joins import salted_join, update_by_key
 from talkshelf.operators.transcripts import (
@@ -36,11 +35,10 @@ def build_transcripts(
     output_dir = output_dir or fresh_folder(spark)
     records = load_table(spark, data_dir, "transcript_input")
     sifted = checkpoint(sift_records(records, page_prefix(spark)).kept)
-    check = transcript_contract(page_prefix(spark)).enforce
-    transcripts = write_stage(kept_transcripts(records, sifted), output_dir, "transcripts", check)
-    quarantined = sifted.where("verdict = 'quarantined'").drop("verdict")
+    transcripts = kept_transcripts(records, sifted, page_prefix(spark))
+    quarantined = sifted.where("verdict = 'quarantined'").drop("verdict", "vtt", "transcript")
     write_stage(quarantined, output_dir, "transcript_quarantine")
-    return transcripts
+    return write_stage(transcripts, output_dir, "transcripts")
 
 
 def transcript_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,55 +1,64 @@
-"""The search collection: as the jobs keep it, and as published by name in Spark's catalog."""
+"""The search collection: one ``StoredTable`` of chunks that all jobs fill, change and search.
+
+A collection is a folder, and its name is that folder's, so any later process can open it from its
+name and the folder above. The one in ``data_dir/collection`` takes the place of ``stored_chunks``.
+"""
+
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from talkshelf.sources.folders import Location
+from talkshelf.sources.folders import fresh_folder, shared_folder
 from talkshelf.sources.stored_table import StoredTable
 from talkshelf.sources.tables import SCHEMAS, load_table
 
+# Vectors are kept as exactly as a model computes them.
+SCHEMA = SCHEMAS["stored_chunks"].replace("ARRAY<FLOAT>", "ARRAY<DOUBLE>")
+
 
 def collection_in(spark: SparkSession, folder: str) -> StoredTable:
     """The collection that is kept in ``folder``, which may be empty so far."""
-    return StoredTable(spark, folder, SCHEMAS["stored_chunks"], ["chunk_id"])
+    return StoredTable(spark, folder, SCHEMA, ["chunk_id"])
+
+
+def named_collection(spark: SparkSession, name: str, location: str | None = None) -> StoredTable:
+    """The collection of this name in ``location`` or the shared folder; absent, it is empty."""
+    if not re.fullmatch(r"\w+", name, re.ASCII):
+        raise ValueError(f"a collection's name has only letters, digits and underscores: {name!r}")
+    return collection_in(spark, f"{location or shared_folder(spark)}/{name}")
+
+
+def open_as_view(spark: SparkSession, name: str, location: str | None = None) -> DataFrame:
+    """The rows that a named collection holds now, which SQL can then query under that name."""
+    rows = named_collection(spark, name, location).read()
+    rows.createOrReplaceTempView(f"`{name}`")
+    return rows
 
 
 def load_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection kept in ``data_dir/collection``, or without one, ``stored_chunks``."""
-    kept = collection_in(spark, f"{data_dir}/collection")
+    kept = named_collection(spark, "collection", data_dir)
     return kept.read() if kept.changes() else load_table(spark, data_dir, "stored_chunks")
 
 
-def get_or_create_collection(
-    spark: SparkSession, name: str, schema: StructType, folder: str
-) -> DataFrame:
-    """Open the named table with the rows that it has, or create it in ``folder``."""
-    if not spark.catalog.tableExists(name):
-        marker = Location(spark, f"{folder}/_SUCCESS")
-        if not marker.exists():
-            marker.touch()
-        location = Location(spark, folder).absolute()
-        spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
-    return spark.table(name)
-
-
-def drop_collection(spark: SparkSession, name: str) -> None:
-    """Take the name out of the catalog, if it is there. The collection's files stay."""
-    if not spark.catalog.tableExists(name):
-        return
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} is not a collection, and dropping it could delete its files")
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
+def collection_to_change(spark: SparkSession, data_dir: str, folder: str | None) -> StoredTable:
+    """The collection in ``folder``, else the one kept beside the tables, else a new one."""
+    kept = named_collection(spark, "collection", data_dir)
+    if folder is None and kept.changes():
+        return kept
+    return collection_in(spark, folder or fresh_folder(spark))
 
 
-def append_batch(chunks: DataFrame, name: str) -> None:
-    """Add rows to an existing collection, matching columns by name."""
-    chunks.select(*chunks.sparkSession.table(name).columns).write.insertInto(name)
+def filled_collection(spark: SparkSession, data_dir: str, folder: str | None) -> StoredTable:
+    """Like ``collection_to_change``, where a new collection starts as a copy of the chunks."""
+    collection = collection_to_change(spark, data_dir, folder)
+    if not collection.changes():
+        collection.replace(load_chunks(spark, data_dir))
+    return collection
 
 
-def count_collection(spark: SparkSession, name: str) -> dict[str, int]:
-    """The number of ``chunks`` and of distinct ``videos`` that a collection holds."""
-    counts = spark.table(name).agg(
-        F.count("*").alias("chunks"), F.count_distinct("video_id").alias("videos")
-    )
+def count_collection(chunks: DataFrame) -> dict[str, int]:
+    """The number of ``chunks``, and of those that are ``embedded``."""
+    counts = chunks.agg(F.count("*").alias("chunks"), F.count("embedding").alias("embedded"))
     return counts.first().asDict()

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
+from typing import Protocol
 from urllib.error import HTTPError
 from urllib.parse import quote, urlsplit
 from urllib.request import Request, urlopen
@@ -29,6 +30,13 @@ _ANSWERS = pa.schema(
 )
 
 
+class Fetcher(Protocol):
+    """A way of asking the site."""
+
+    def download(self, urls: DataFrame) -> DataFrame:
+        """One row of the response log for each of some distinct addresses in ``url``."""
+
+
 def http_get(url: str, timeout_seconds: float = 30) -> tuple[int, str]:
     """The status and text at an address, after redirects; one without a scheme gets HTTPS."""
     address = quote(url if "://" in url else f"https://{url}", safe="%/:?#[]@!$&'()*+,;=")

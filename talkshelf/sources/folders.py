@@ -67,12 +67,6 @@ class Location:
         """Create an empty file, which must not exist yet."""
         self._files.create(self._path, False).close()
 
-    def move_to(self, path: str) -> None:
-        """Rename to a path that must not exist yet."""
-        target = self._to_path(path)
-        if self._files.exists(target) or not self._files.rename(self._path, target):
-            raise FileExistsError(f"cannot move {self.absolute()} to {path}")
-
     def subfolders_with(self, file_name: str) -> list[str]:
         """The names of the subfolders that hold a file of this name."""
         found = self._files.globStatus(self._to_path(self._path, f"*/{file_name}")) or []

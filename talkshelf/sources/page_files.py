@@ -1,11 +1,12 @@
-"""A folder of saved pages: one UTF-8 file per page, named ``<page_id>.html``."""
+"""A folder tree of saved pages: one UTF-8 file per page, under any name."""
 
+import posixpath
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkshelf.sources.folders import Location
@@ -15,23 +16,31 @@ _SPLITS = 32
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """One ``(page_id, html)`` row per saved page, each file read whole."""
+    """One row per file, read whole: its path below the folder as ``file``, and its ``html``.
+
+    As everywhere in Spark, names that begin with a dot or an underscore are hidden.
+    """
     # The text reader's whole-file mode takes several times as long to open each file.
-    files = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.html")
-    page_id = F.regexp_extract("_metadata.file_name", r"\A(-?[0-9]+)\.html\z", 1).try_cast("long")
-    misnamed = F.raise_error(F.concat(F.lit("no page id in the name of "), "_metadata.file_path"))
+    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+    top = Location(spark, folder).absolute().rstrip("/")
     tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _SPLITS)
     return files.select(
-        F.coalesce(page_id, misnamed).alias("page_id"),
-        F.col("content").cast("string").alias("html"),
+        F.substr("path", F.lit(len(top) + 2)).alias("file"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
     ).coalesce(tasks)
 
 
-def write_documents(pages: DataFrame, folder: str) -> int:
+def page_id_of(file: str) -> Column:
+    """The number in a path such as ``42.html``, and a hash of any other path."""
+    number = F.regexp_extract(file, r"\A(0|-?[1-9][0-9]*)\.html\z", 1).try_cast("long")
+    return F.coalesce(number, F.xxhash64(file))
+
+
+def write_documents(pages: DataFrame, folder: str, file: Column | None = None) -> int:
     """Have the executors save every page with HTML into a new folder; return how many.
 
-    A file gets its name only when it is complete, so a task that is lost or runs twice does no
-    harm.
+    ``file`` is a page's path below the folder, by default ``<page_id>.html``. A file gets its name
+    only when it is complete, so a task that is lost or runs twice does no harm.
     """
     location = Location(pages.sparkSession, folder)
     if location.exists():
@@ -40,16 +49,19 @@ def write_documents(pages: DataFrame, folder: str) -> int:
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)
-        files.create_dir(root)
         for batch in batches:
-            for page_id, html in zip(batch["page_id"].to_pylist(), batch["html"]):
+            paths = [f"{root}/{name}" for name in batch["file"].to_pylist()]
+            for parent in set(map(posixpath.dirname, paths)):
+                files.create_dir(parent)
+            for path, html in zip(paths, batch["html"]):
                 unfinished = f"{root}/.{uuid.uuid4().hex}"
                 with files.open_output_stream(unfinished) as stream:
                     stream.write(html.as_buffer())
-                files.move(unfinished, f"{root}/{page_id}.html")
-            yield batch.select(["page_id"])
+                files.move(unfinished, path)
+            yield batch.select(["file"])
 
-    with_html = pages.select("page_id", "html").where("html IS NOT NULL")
-    saved = with_html.mapInArrow(save, "page_id BIGINT").count()
+    file = F.concat("page_id", F.lit(".html")) if file is None else file
+    with_html = pages.select(file.alias("file"), "html").where("html IS NOT NULL")
+    saved = with_html.mapInArrow(save, "file STRING").count()
     Location(pages.sparkSession, f"{folder}/_SUCCESS").touch()
     return saved

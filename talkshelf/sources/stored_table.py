@@ -5,9 +5,9 @@ Readers ignore subfolders without the marker, so they never see a change half do
 stops needs no cleaning up. A merge writes only the rows that it changes. One job writes at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
-from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,10 +17,15 @@ from pyspark.sql.types import StructType
 from talkshelf.sources.folders import Location
 from talkshelf.sources.tables import report_table
 
+log = logging.getLogger(__name__)
+
 Check = Callable[[DataFrame], object]
 
+# Readers broadcast the keys of up to this many merged rows. More are worth a new snapshot.
+MAX_PENDING_EDITS = 500_000
+
 _MARKER = "_COMMITTED"
-_SNAPSHOT, _APPEND, _MERGE = "snapshot", "append", "merge"
+_SNAPSHOT, _APPEND, _MERGE, _DROP = "snapshot", "append", "merge", "drop"
 
 
 class Change(NamedTuple):
@@ -44,27 +49,31 @@ class StoredTable:
         self.key = list(key)
 
     def changes(self) -> list[Change]:
-        """The committed changes, oldest first."""
-        found = []
-        for name in Location(self.spark, self.folder).subfolders_with(_MARKER):
-            number, kind, batch, _ = name.split("-")
-            found.append(Change(int(number), kind, int(batch), f"{self.folder}/{name}"))
-        return sorted(found)
+        """The changes committed since the table was last dropped, oldest first."""
+        return [change for change in _since_last(_DROP, self._history()) if change.kind != _DROP]
 
     def batches(self) -> set[int]:
         """The numbers of the batches that have been appended."""
-        return {change.batch for change in self.changes() if change.kind == _APPEND}
+        return {change.batch for change in self.changes() if change.batch}
 
-    def read(self, through_batch: int | None = None) -> DataFrame:
-        """The rows as they are now, optionally without later batches; later changes don't show."""
+    def read(
+        self,
+        through_batch: int | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda scan: scan,
+    ) -> DataFrame:
+        """The rows as they are now, optionally without later batches; later changes don't show.
+
+        ``narrow`` may drop rows by their keys as they are scanned, before merges are applied.
+        """
         changes = [c for c in self.changes() if through_batch is None or c.batch <= through_batch]
-        current = _since_last_snapshot(changes)
-        settled = list(takewhile(lambda change: change.kind != _MERGE, current))
-        rows = self._scan(settled, self.schema) if settled else self.empty()
-        if len(settled) == len(current):
+        settled, pending = _settled_and_pending(changes)
+        rows = narrow(self._scan(settled, self.schema)) if settled else self.empty()
+        if not pending:
             return rows
-        edits = self._scan(current[len(settled) :], f"{self.schema}, _change INT, _gone BOOLEAN")
-        untouched = rows.join(edits.select(*self.key), self.key, "left_anti")
+        edits = self._scan(pending, f"{self.schema}, _change INT, _gone BOOLEAN")
+        are_few, edits = edits.count() <= MAX_PENDING_EDITS, narrow(edits)
+        edited = edits.select(*self.key)
+        untouched = rows.join(F.broadcast(edited) if are_few else edited, self.key, "left_anti")
         # A key has at most one row per change, so these windows are tiny.
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_change")))
         newest = edits.withColumn("_age", age).where("_age = 1 AND _gone IS NULL")
@@ -79,6 +88,10 @@ class StoredTable:
         appended = [change for change in self.changes() if change.batch == batch]
         return self._scan(appended, self.schema) if appended else None
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, matching columns by name."""
+        self._commit(rows, _APPEND)
+
     def append_once(
         self, batch: int, build: Callable[[], DataFrame], check: Check | None = None
     ) -> DataFrame:
@@ -94,6 +107,11 @@ class StoredTable:
         """Make ``rows`` the whole table."""
         self._commit(rows, _SNAPSHOT)
 
+    def drop(self) -> None:
+        """Make it as if the table had never been written, if it was. Its files stay."""
+        if self.changes():
+            self._commit(self.empty(), _DROP)
+
     def merge(
         self, upserts: DataFrame | None = None, deletes: DataFrame | None = None
     ) -> DataFrame:
@@ -107,10 +125,23 @@ class StoredTable:
 
     def compact(self, after_merges: int = 1) -> None:
         """Fold the merges into a snapshot once there are that many, to keep reading cheap."""
-        merges = [c for c in _since_last_snapshot(self.changes()) if c.kind == _MERGE]
-        if len(merges) >= after_merges:
+        _, pending = _settled_and_pending(self.changes())
+        if sum(change.kind == _MERGE for change in pending) >= after_merges:
             self.replace(self.read())
 
+    def compact_if_costly(self) -> None:
+        """Compact if so much was merged that every reader would have to shuffle the table."""
+        _, pending = _settled_and_pending(self.changes())
+        if pending and self._scan(pending, self.schema).count() > MAX_PENDING_EDITS:
+            self.compact()
+
+    def _history(self) -> list[Change]:
+        found = []
+        for name in Location(self.spark, self.folder).subfolders_with(_MARKER):
+            number, kind, batch, _ = name.split("-")
+            found.append(Change(int(number), kind, int(batch), f"{self.folder}/{name}"))
+        return sorted(found)
+
     def _scan(self, changes: Sequence[Change], schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(change.path for change in changes))
 
@@ -122,7 +153,7 @@ class StoredTable:
         check: Check | None = None,
         deletes: DataFrame | None = None,
     ) -> DataFrame:
-        number = max((change.number for change in self.changes()), default=0) + 1
+        number = max((change.number for change in self._history()), default=0) + 1
         path = f"{self.folder}/{number:08d}-{kind}-{batch}-{uuid.uuid4().hex[:12]}"
         rows = rows.to(StructType.fromDDL(self.schema))
         if deletes is not None:
@@ -134,9 +165,18 @@ class StoredTable:
         if check is not None:
             check(written)
         Location(self.spark, f"{path}/{_MARKER}").touch()
+        log.info("committed %s", path)
         return written
 
 
-def _since_last_snapshot(changes: list[Change]) -> list[Change]:
-    snapshots = [at for at, change in enumerate(changes) if change.kind == _SNAPSHOT]
-    return changes[max(snapshots, default=0) :]
+def _since_last(kind: str, changes: list[Change]) -> list[Change]:
+    found = [at for at, change in enumerate(changes) if change.kind == kind]
+    return changes[max(found, default=0) :]
+
+
+def _settled_and_pending(changes: list[Change]) -> tuple[list[Change], list[Change]]:
+    """The last snapshot with the appends after it, and all changes from the next merge on."""
+    current = _since_last(_SNAPSHOT, changes)
+    merges = [at for at, change in enumerate(current) if change.kind == _MERGE]
+    first = min(merges, default=len(current))
+    return current[:first], current[first:]

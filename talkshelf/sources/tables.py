@@ -4,7 +4,6 @@ A table named ``name`` in ``folder`` is the Parquet file or directory ``folder/n
 """
 
 import logging
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from urllib.parse import unquote
 
@@ -20,16 +19,20 @@ log = logging.getLogger(__name__)
 # Parquet's usual row group, which is the least that one task reads of a file.
 ROW_GROUP_BYTES = 128 * 2**20
 
+_RESPONSE = (
+    "fetch_id BIGINT, url STRING, fetched_at TIMESTAMP, status INT, location STRING, "
+    "body STRING, error STRING"
+)
+
 SCHEMAS = {
+    "archive_addresses": "address_id BIGINT, url STRING",
+    "archive_responses": _RESPONSE,
     "archive_pages": "page_id BIGINT, url STRING, fetched_at TIMESTAMP, html STRING",
     "scraped_links": (
         "page_id BIGINT, link_pos BIGINT, section STRING, title STRING, video_url STRING, "
         "scraped_at TIMESTAMP"
     ),
-    "responses": (
-        "fetch_id BIGINT, url STRING, fetched_at TIMESTAMP, status INT, location STRING, "
-        "body STRING, error STRING"
-    ),
+    "responses": _RESPONSE,
     "transcript_input": (
         "record_id BIGINT, video_id BIGINT, section STRING, preacher STRING, title STRING, "
         "video_url STRING, mp4_url STRING, vtt STRING, transcript STRING, saved_at TIMESTAMP"
@@ -67,6 +70,18 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def load_addresses(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """The table ``archive_addresses``, or a table like it with the one given address."""
+    if url is None:
+        return load_table(spark, data_dir, "archive_addresses")
+    return report_table(spark, [{"address_id": 1, "url": url}], SCHEMAS["archive_addresses"])
+
+
+def is_written(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether a job has written this table to the end, and not only begun it."""
+    return Location(spark, f"{table_path(folder, name)}/_SUCCESS").exists()
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out a table's rows before heavy per-row work, if it is too small to occupy all cores.
 
@@ -105,21 +120,15 @@ def write_stage(
 ) -> DataFrame:
     """Write a new table and return it as read back; without ``output_dir``, in a fresh folder.
 
-    With a ``check``, the rows are computed once under another name and checked there. They take
-    the table's name only if the check does not raise, so a refused table never appears.
+    A ``check`` sees the rows before anything is written, so a table that it refuses by raising
+    leaves nothing behind.
     """
     spark = rows.sparkSession
-    folder = output_dir or fresh_folder(spark)
-    path = table_path(folder, name)
-    reader = spark.read.schema(rows.schema)
+    path = table_path(output_dir or fresh_folder(spark), name)
     if Location(spark, path).exists():
         raise FileExistsError(f"{path} exists; give each run a folder of its own")
-    if check is None:
-        rows.write.parquet(path)
-    else:
-        unchecked = f"{folder}/{name}.unchecked-{uuid.uuid4().hex}"
-        rows.write.parquet(unchecked)
-        check(reader.parquet(unchecked))
-        Location(spark, unchecked).move_to(path)
+    if check is not None:
+        check(rows)
+    rows.write.parquet(path)
     log.info("wrote %s", path)
-    return reader.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -5,6 +5,6 @@ checkpoint after a stop, and writes so that a batch which runs twice changes not
 
 The ``stream_*`` functions work off the files that have arrived in ``landing_dir`` and return the
 resulting table; run again with the same ``output_dir``, they go on where they left off. Without a
-``landing_dir`` they backfill from the saved table instead. To keep a job running, build its
+``landing_dir`` they take the files of the saved table. To keep a job running, build its
 ``StreamJob`` from any streaming DataFrame and call ``start``.
 """

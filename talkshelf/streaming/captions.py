@@ -9,7 +9,10 @@ from talkshelf.functions.webvtt import captions_to_text, is_webvtt
 from talkshelf.operators.cues import concat_cues
 from talkshelf.operators.joins import narrow_to
 from talkshelf.operators.responses import FETCH_ORDER, latest_responses
+from talkshelf.sources.folders import checkpoint
+from talkshelf.sources.logs import DailyLog
 from talkshelf.sources.stored_table import StoredTable
+from talkshelf.sources.tables import write_stage
 from talkshelf.streaming.runner import StreamJob, run_stream, upsert
 
 
@@ -47,14 +50,12 @@ def track_transcripts(responses: DataFrame, folder: str) -> StreamJob:
     good = responses.where(is_caption_url("url") & (F.col("status") == 200) & is_webvtt("body"))
 
     def write(downloads: DataFrame, _: int) -> None:
+        latest = latest_responses(downloads).withColumnRenamed("url", "vtt_url")
+        latest = write_stage(latest, None, "downloads")
         fetched = F.struct(*FETCH_ORDER)
-        stored = table.read().select("vtt_url", fetched.alias("stored"))
-        newer = (
-            latest_responses(downloads)
-            .withColumnRenamed("url", "vtt_url")
-            .join(stored, "vtt_url", "left")
-            .where(F.isnull("stored") | (fetched > F.col("stored")))
-        )
+        stored = table.read(narrow=lambda scan: narrow_to(scan, latest, ["vtt_url"]))
+        both = latest.join(stored.select("vtt_url", fetched.alias("stored")), "vtt_url", "left")
+        newer = both.where(F.isnull("stored") | (fetched > F.col("stored")))
         upsert(table, newer.withColumn("transcript", captions_to_text("body")))
 
     return StreamJob(good.select("url", *FETCH_ORDER, "body"), write, table.read, folder)
@@ -63,11 +64,11 @@ def track_transcripts(responses: DataFrame, folder: str) -> StreamJob:
 def assemble_passages(cues: DataFrame, folder: str) -> StreamJob:
     """Log each batch of cues, and rewrite the passages of the minutes that it touches.
 
-    A cue may come at any time, so all cues must be kept. They are kept in Parquet, sorted by time,
-    and not in streaming state; a batch reads back only the stretch of time that it covers.
+    A cue may come at any time, so all cues must be kept. They are kept in Parquet, by day, and not
+    in streaming state; a batch reads back only the days that it has a cue for.
     """
     spark = cues.sparkSession
-    log = StoredTable(
+    log = DailyLog(
         spark, f"{folder}/cues", "video_id BIGINT, minute BIGINT, cue_pos BIGINT, text STRING"
     )
     passages = StoredTable(
@@ -79,13 +80,11 @@ def assemble_passages(cues: DataFrame, folder: str) -> StreamJob:
     )
     key = ["video_id", "minute"]
 
-    def write(batch: DataFrame, number: int) -> None:
-        arrived = log.append_once(number, lambda: batch.sortWithinPartitions("minute"))
-        first, last = arrived.agg(F.min("minute"), F.max("minute")).first()
-        if first is None:
-            return
-        in_range = log.read().where(F.col("minute").between(first, last))
-        touched = narrow_to(in_range, arrived.select(*key).distinct(), key)
+    def write(batch: DataFrame, _: int) -> None:
+        day = F.floor(F.col("minute") / (24 * 60))
+        log.append(batch, day)
+        minutes = checkpoint(batch.select(*key).distinct())
+        touched = checkpoint(narrow_to(log.read_around(minutes, day), minutes, key))
         assembled = concat_cues(touched, key).selectExpr(
             "*", "transcript AS passage", "timestamp_seconds(minute * 60) AS minute_start"
         )

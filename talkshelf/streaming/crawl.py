@@ -1,6 +1,6 @@
 """Streams over the crawler's responses: its health, and which downloads belong together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkshelf.functions.times import MICROS_PER_SECOND, utc_day
@@ -9,6 +9,8 @@ from talkshelf.functions.webvtt import is_webvtt
 from talkshelf.operators.joins import narrow_to
 from talkshelf.operators.ordered import OrderedGroups
 from talkshelf.operators.pages import extract_media_urls
+from talkshelf.sources.folders import checkpoint
+from talkshelf.sources.logs import DailyLog
 from talkshelf.sources.settings import page_prefix
 from talkshelf.sources.stored_table import StoredTable
 from talkshelf.streaming.runner import StreamJob, drop_copies, run_stream, upsert
@@ -71,10 +73,11 @@ def pair_downloads(responses: DataFrame, folder: str) -> StreamJob:
     """Log pages and caption downloads without their bodies, and pair again what a batch touches.
 
     Either side may arrive days late, and a late download can replace a page's partner, which a
-    stream-to-stream join could not take back.
+    stream-to-stream join could not take back. A batch reads back only the days within an hour of
+    one of its rows.
     """
     spark = responses.sparkSession
-    log = StoredTable(
+    log = DailyLog(
         spark,
         f"{folder}/fetches",
         "vtt_url STRING, micros BIGINT, fetch_id BIGINT, video_url STRING",
@@ -100,13 +103,14 @@ def pair_downloads(responses: DataFrame, folder: str) -> StreamJob:
         .where(is_caption_url("vtt_url"))
     )
 
-    def write(batch: DataFrame, number: int) -> None:
-        arrived = log.append_once(number, lambda: batch.sortWithinPartitions("micros"))
-        first, last = arrived.agg(F.min("micros"), F.max("micros")).first()
-        if first is None:
-            return
-        in_reach = F.col("micros").between(first - LONGEST_WAIT_MICROS, last + LONGEST_WAIT_MICROS)
-        upsert(pairs, _first_downloads(narrow_to(log.read().where(in_reach), arrived, ["vtt_url"])))
+    def day(shift: int) -> Column:
+        return F.floor((F.col("micros") + shift) / (24 * 3600 * MICROS_PER_SECOND))
+
+    def write(batch: DataFrame, _: int) -> None:
+        arrived = checkpoint(batch)
+        log.append(arrived, day(0))
+        in_reach = log.read_around(arrived, day(-LONGEST_WAIT_MICROS), day(LONGEST_WAIT_MICROS))
+        upsert(pairs, _first_downloads(checkpoint(narrow_to(in_reach, arrived, ["vtt_url"]))))
 
     return StreamJob(fetches, write, pairs.read, folder)
 

@@ -1,4 +1,4 @@
-"""Running a streaming job on arriving files, or on the replay of a saved table."""
+"""Running a streaming job on arriving files, or on the files of a saved table."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -9,18 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from talkshelf.sources.folders import Location, fresh_folder
+from talkshelf.sources.folders import fresh_folder
 from talkshelf.sources.stored_table import StoredTable
-from talkshelf.sources.tables import SCHEMAS, load_table
-
-# The column by which the rows of each table arrive.
-ARRIVAL_ORDER = {
-    "archive_pages": "page_id",
-    "scraped_links": "scraped_at",
-    "responses": "fetch_id",
-    "transcript_input": "record_id",
-    "caption_cues": "sent_at",
-}
+from talkshelf.sources.tables import ROW_GROUP_BYTES, SCHEMAS, table_path
 
 MERGES_BETWEEN_COMPACTIONS = 100
 
@@ -85,8 +76,15 @@ def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def read_arrivals(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the table's declared schema."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(landing_dir)
+    """The Parquet files that arrive in a folder, as a stream with the table's declared schema.
+
+    Files are taken oldest first, and however old they are. A batch holds at most the bytes that
+    ``spark.talkshelf.triggerBytes`` names, by default a row group per core, or else one file.
+    """
+    per_cluster = ROW_GROUP_BYTES * spark.sparkContext.defaultParallelism
+    limit = spark.conf.get("spark.talkshelf.triggerBytes", str(per_cluster))
+    reader = spark.readStream.schema(SCHEMAS[table])
+    return reader.options(maxBytesPerTrigger=limit, maxFileAge="36500d").parquet(landing_dir)
 
 
 def run_stream(
@@ -97,28 +95,13 @@ def run_stream(
     output_dir: str | None,
     landing_dir: str | None,
 ) -> DataFrame:
-    """Run ``job(stream, folder)`` on the arrivals of a table, or backfill from the saved table.
+    """Run ``job(stream, folder)`` on the arrivals of a table, or on the saved table where it lies.
 
-    A backfill delivers the earlier half of the table's range and then the later half, and the job
-    stops and resumes in between. A backfill that was interrupted goes on where it was.
+    Either is worked off in bounded batches, so a stop repeats only one of them.
     """
-    folder = output_dir or fresh_folder(spark)
-    if landing_dir is not None:
-        return job(read_arrivals(spark, landing_dir, table), folder).catch_up()
-
-    rows = load_table(spark, data_dir, table)
-    arrival = F.col(ARRIVAL_ORDER[table]).cast("double")
-    is_early = arrival <= F.lit(rows.agg((F.min(arrival) + F.max(arrival)) / 2).first()[0])
-
-    def deliver(half: str, delivery: DataFrame) -> DataFrame:
-        delivered = Location(spark, f"{folder}/landing/_{half}_delivered")
-        if not delivered.exists():
-            delivery.write.mode("append").parquet(f"{folder}/landing")
-            delivered.touch()
-        return job(read_arrivals(spark, f"{folder}/landing", table), folder).catch_up()
-
-    deliver("earlier", rows.where(is_early))
-    return deliver("later", rows.where(~is_early))
+    # Spark streams a single file only if a pattern names it, and this one matches a folder too.
+    source = landing_dir or table_path(data_dir, f"{{{table}}}")
+    return job(read_arrivals(spark, source, table), output_dir or fresh_folder(spark)).catch_up()
 
 
 @contextmanager

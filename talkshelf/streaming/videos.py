@@ -14,7 +14,7 @@ from talkshelf.functions.urls import canonical_url, extract_id
 from talkshelf.operators.catalog import LINK_ORDER, allowed_links
 from talkshelf.operators.chunking import explode_chunks
 from talkshelf.operators.dedup import keep_first
-from talkshelf.operators.joins import skip_known
+from talkshelf.operators.joins import narrow_to, skip_known
 from talkshelf.operators.load import Loader, stored_videos
 from talkshelf.operators.transcripts import usable_records
 from talkshelf.plans.loads import open_loader
@@ -22,7 +22,7 @@ from talkshelf.sources.folders import Location, fresh_folder
 from talkshelf.sources.settings import load_rules, page_prefix
 from talkshelf.sources.store import Store
 from talkshelf.sources.stored_table import StoredTable
-from talkshelf.sources.tables import load_table
+from talkshelf.sources.tables import load_table, write_stage
 from talkshelf.streaming.runner import StreamJob, drop_copies, run_stream, upsert
 
 
@@ -146,8 +146,9 @@ def chunk_new_texts(records: DataFrame, folder: str) -> StreamJob:
     )
 
     def new_chunks(batch: DataFrame) -> DataFrame:
-        firsts = keep_first(batch, ["transcript_hash"], ["record_id"])
-        unseen = skip_known(firsts, table.read().where("chunk_number = 1"), "transcript_hash")
+        firsts = write_stage(keep_first(batch, ["transcript_hash"], ["record_id"]), None, "texts")
+        seen = narrow_to(table.read().where("chunk_number = 1"), firsts, ["transcript_hash"])
+        unseen = skip_known(firsts, seen, "transcript_hash")
         parent = ["record_id", "video_id", "transcript_hash"]
         return explode_chunks(unseen, word_windows("transcript"), parent)
 

@@ -29,7 +29,7 @@ CUE_TEXTS = ["a", "a", "b", "A", "", " ", "\n", "a\nb", "b\nc", "a\na", "[music]
 
 def tables() -> dict[str, list[dict]]:
     random = Random(5)
-    return {
+    made = {
         "label_rules": _dicts(
             "priority kind pattern replacement",
             (9, "title", r"\bdr\b", "doctor"),
@@ -70,6 +70,7 @@ def tables() -> dict[str, list[dict]]:
         "search_requests": _requests(random),
         "documents": _dicts("doc_id text", *enumerate(_texts(random) * 2)),
     }
+    return made | _archive_site(random, made["archive_pages"])
 
 
 def prose(random: Random, length: int) -> str:
@@ -163,6 +164,21 @@ def _archive_pages(random: Random) -> list[dict]:
     return _dicts("page_id url fetched_at html", *rows, (len(rows), "never saved", CUT_OVER, None))
 
 
+def _archive_site(random: Random, pages: list[dict]) -> dict[str, list[dict]]:
+    answers = [(p["url"], p["fetched_at"], 200, None, p["html"], None) for p in pages[:-1]]
+    moves = {"former": "older", "older": "shelf/5", "loop": "loop", "astray": "nowhere"}
+    answers += [(url, CUT_OVER, 301, target, "", None) for url, target in moves.items()]
+    answers.append(("down", CUT_OVER, None, None, None, "timed out"))
+    listed = ["former", None, "shelf/4", "shelf/2", "shelf/4", "SHELF/3", "shelf/3", "shelf/5"]
+    addresses = _dicts("address_id url", *enumerate([*listed, "loop", "astray", "down"], -3))
+    columns = "fetch_id url fetched_at status location body error"
+    responses = _dicts(columns, *((-number, *row) for number, row in enumerate(answers)))
+    return {
+        "archive_addresses": addresses[::-1],
+        "archive_responses": _with_copies(random, responses),
+    }
+
+
 def _texts(random: Random) -> list[str | None]:
     counted = [" ".join(f"w{n}" for n in range(length)) for length in (256, 257, 482, 483)]
     odd = [None, "", ".", "ééééé", "🙂" * 6, " " * 9, "\xa0" * 9, "\u200b" * 9, "山川" * 400]

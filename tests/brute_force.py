@@ -4,6 +4,7 @@ Pages go through the standard library's parser and tokens through the ``tokenize
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cache
 from html.parser import HTMLParser
@@ -12,9 +13,13 @@ from itertools import groupby
 import numpy as np
 from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
-from talkshelf.functions.urls import MEDIA_ADDRESS, PAGE_PREFIX
+from talkshelf.functions.urls import PAGE_PREFIX
 from tests.support import Tables
 
+MEDIA_ADDRESS = (
+    r"(https?://)?[a-zA-Z0-9]+([-.][a-zA-Z0-9]+)*\.[a-zA-Z]{2,5}(:[0-9]{1,5})?(/[^\n]*)?"
+)
+
 _STAMP = r"(\d+:)?\d\d:\d\d\.\d\d\d"
 _TIMING = re.compile(f"{_STAMP} --> {_STAMP}")
 
@@ -91,6 +96,31 @@ def latest_by_url(responses: list[dict]) -> dict[str, dict]:
     return {response["url"]: response for response in in_fetch_order(responses)}
 
 
+def site_answers(tables: Tables) -> Callable[[str], dict]:
+    """What a client that follows redirects gets for an address; empty if it gets nothing."""
+    latest = latest_by_url(tables["archive_responses"]) | latest_by_url(tables["responses"])
+
+    def answer(url: str) -> dict:
+        for _ in range(31):
+            response = latest.get(url, {})
+            url = response.get("location")
+            if url is None or response["status"] not in (301, 302, 303, 307, 308):
+                return response
+        return {}
+
+    return answer
+
+
+def crawled_pages(tables: Tables) -> list[dict]:
+    """The page at each archive address, under the first place that the address has in the list."""
+    answer, pages = site_answers(tables), {}
+    for address in sorted(tables["archive_addresses"], key=lambda row: row["address_id"]):
+        if (url := address["url"]) is not None:
+            page = {"page_id": address["address_id"], "url": url, "archive_url": url}
+            pages.setdefault(url, page | {"html": answer(url).get("body")})
+    return list(pages.values())
+
+
 def catalog_of(links: list[dict], tables: Tables) -> list[dict]:
     """The catalog, in the order of the listings."""
     rules, aliases = (
@@ -133,13 +163,18 @@ class PlainStore:
     def stored(self) -> list[dict]:
         return [video for video in self.ledger if video["outcome"] == "stored"]
 
-    def load(self, pages: list[dict], first_listing_wins: bool = False) -> "PlainStore":
+    def load(
+        self, pages: list[dict], first_listing_wins: bool = False, redirects: bool = False
+    ) -> "PlainStore":
         self.loads += 1
-        bodies = {url: row["body"] for url, row in latest_by_url(self.tables["responses"]).items()}
+        latest = latest_by_url(self.tables["responses"])
+        answer = site_answers(self.tables) if redirects else latest.get
+        bodies = {url: answer(url).get("body") for url in latest}
         handled = {video["video_id"] for video in self.ledger}
         new = [v for v in catalog_of(links_of(pages), self.tables) if v["video_id"] not in handled]
-        media = {video["mp4_url"] for video in self.stored}
-        texts = {video["transcript"] for video in self.stored}
+        stored_media = {video["mp4_url"] for video in self.stored}
+        stored_texts = {video["transcript"] for video in self.stored}
+        media, texts = set(), set()
         for video in new if first_listing_wins else sorted(new, key=lambda v: v["video_id"]):
             urls = media_of(bodies.get(video["video_url"]))
             text = transcript_of(bodies.get(urls["vtt_url"]))
@@ -152,7 +187,10 @@ class PlainStore:
             elif urls["mp4_url"] in media:
                 outcome = "same_media"
             else:
-                outcome = "same_text" if text in texts else "stored"
+                if text not in texts and urls["mp4_url"] in stored_media:
+                    outcome = "same_media"
+                else:
+                    outcome = "same_text" if text in texts | stored_texts else "stored"
                 media.add(urls["mp4_url"])
                 texts.add(text)
             video.update(urls, transcript=text, outcome=outcome, load_number=self.loads)

@@ -6,6 +6,7 @@ import pytest
 
 from talkshelf.operators import joins, nearest, ordered
 from talkshelf.session import local_session
+from talkshelf.sources import stored_table
 from tests import awkward
 from tests.support import Tables
 
@@ -28,14 +29,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def given_tables(scale: str) -> Tables:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def sample_tables():
-    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_tables():
-    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -62,6 +69,7 @@ def act_as_if_large(monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
     monkeypatch.setattr(nearest, "MAX_SHARED_QUERIES", 1)
     monkeypatch.setattr(nearest, "TILE_ROWS", 8)
+    monkeypatch.setattr(stored_table, "MAX_PENDING_EDITS", 0)
 
 
 @pytest.fixture(params=TABLE_SETS)

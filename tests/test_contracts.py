@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from talkshelf.functions.urls import PAGE_PREFIX
 from talkshelf.operators.contracts import ContractError, catalog_contract, chunk_contract
-from talkshelf.plans import validation
+from talkshelf.plans import chunks, transcripts, validation
 from talkshelf.sources.tables import write_stage
 
 CATALOG = catalog_contract()
@@ -90,3 +90,19 @@ def test_saved_tables_are_compared_with_their_stage(spark, empty_tables):
         *((name, "missing") for name in ("video_id", "preacher")),
         *((name, "extra") for name in ("page_id", "link_pos", "scraped_at")),
     }
+
+
+def test_refused_transcripts_write_nothing(spark, sample_tables, tmp_path, monkeypatch):
+    sift = transcripts.sift_records
+    monkeypatch.setattr(
+        transcripts, "sift_records", lambda *given: sift(*given).transform(lambda r: r.union(r))
+    )
+    with pytest.raises(ContractError, match="vtt.unique.*transcript_hash.unique"):
+        transcripts.build_transcripts(spark, sample_tables.folder, str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_half_written_table_is_not_taken_for_a_finished_one(spark, sample_tables, tmp_path):
+    (tmp_path / "transcripts.parquet").mkdir()
+    with pytest.raises(FileExistsError):
+        chunks.build_chunks(spark, sample_tables.folder, str(tmp_path))

@@ -11,15 +11,17 @@ from talkshelf.operators import load
 from talkshelf.operators.contracts import ContractError
 from talkshelf.operators.responses import Site
 from talkshelf.plans import loads
+from talkshelf.plans.scraping import crawl_live_site
 from talkshelf.plans.search import search_by_text
+from talkshelf.sources.collections import named_collection
 from talkshelf.sources.download import Downloader
 from talkshelf.sources.store import Store
 from talkshelf.sources.tables import load_table
 from talkshelf.streaming.runner import read_arrivals
 from talkshelf.streaming.videos import load_pages, stream_ingest_archive
 from tests.awkward import CUT_OVER, caption_file, media_address
-from tests.brute_force import PlainModel, PlainStore
-from tests.support import assert_rows, dying_after_its_write, session_settings, write_rows
+from tests.brute_force import PlainModel, PlainStore, crawled_pages
+from tests.support import assert_rows, dying_after_its_write, records, session_settings, write_rows
 
 
 def assert_stores(result, expected: PlainStore):
@@ -44,6 +46,62 @@ def test_one_load(spark, tables):
     assert_stores(loads.ingest_archive(spark, tables.folder), expected)
 
 
+def test_a_load_from_addresses(spark, tables, tmp_path):
+    expected = PlainStore(tables).load(crawled_pages(tables), redirects=True)
+    result = loads.ingest_from_addresses(spark, tables.folder, str(tmp_path))
+    assert_stores(result, expected)
+    embedded = named_collection(spark, "collection", str(tmp_path)).read()
+    counted = embedded.groupBy("video_id").count().toDF("video_id", "chunks_count")
+    assert_rows(counted, records(result))
+
+
+def test_crawls_agree_ask_for_nothing_twice_and_feed_a_load(spark, make_tables, tmp_path):
+    # A made-up site. Only the first listing of video 1 has a section that the lookup knows.
+    site = {f"list/{n}": "<h2>Unmapped</h2><a title=talk href=v?id=1>" for n in range(1, 9)}
+    site["list/0"] = "<h2>Lectures</h2><a title=talk href=v?id=1><a title=down href=v?id=2>"
+    site[f"{PAGE_PREFIX}1"] = f"<video src={media_address(1)}>"
+    site[media_address(1, "vtt")] = caption_file("walking by a river")
+    addresses = [{"address_id": n, "url": f"list/{n}"} for n in range(9)]
+    folder, crawl_dir = make_tables(archive_addresses=addresses).folder, str(tmp_path / "crawl")
+
+    def crawl(name: str) -> tuple[list, list]:
+        requests = tmp_path / name
+
+        def get(url):
+            with requests.open("a") as log:
+                log.write(url + "\n")
+            return (200, site[url]) if url in site else (503, "busy")
+
+        fetcher = Downloader(get, connections=2, pause_seconds=0, attempts=1)
+        needed = crawl_live_site(spark, folder, crawl_dir, fetcher=fetcher)
+        return sorted(needed.collect()), sorted(requests.read_text().split())
+
+    (first, first_requests), (second, second_requests) = crawl("first"), crawl("second")
+    assert first == second and first_requests == sorted([*site, f"{PAGE_PREFIX}2"])
+    assert second_requests == [f"{PAGE_PREFIX}2", *(address["url"] for address in addresses)]
+    stored = loads.ingest_archive(spark, folder, crawl_dir=crawl_dir)
+    assert stored.select("video_id", "transcript", "chunks_count").collect() == [
+        (1, "walking by a river", 1)
+    ]
+
+
+@pytest.mark.parametrize("first_listing_wins, outcome", [(False, "stored"), (True, "same_media")])
+def test_a_caption_revised_between_loads(spark, make_tables, tmp_path, first_listing_wins, outcome):
+    def load(text_of_file_2: str, *videos: int) -> None:
+        bodies = {f"{PAGE_PREFIX}{n}": f"<video src={media_address(min(n, 2))}>" for n in (1, 2, 3)}
+        bodies[media_address(1, "vtt")] = caption_file("coming soon")
+        bodies[media_address(2, "vtt")] = caption_file(text_of_file_2)
+        folder = make_tables(responses=[{"url": u, "body": b} for u, b in bodies.items()]).folder
+        loader = replace(loads.open_loader(store, folder), first_listing_wins=first_listing_wins)
+        loader.run(listing(spark, *videos))
+
+    store = Store(spark, str(tmp_path))
+    load("coming soon", 1, 2)
+    load("the talk at last", 3)
+    outcomes = dict(store.read(store.ledger).select("video_id", "outcome").collect())
+    assert outcomes == {1: "stored", 2: "same_text", 3: outcome}
+
+
 def test_increments_add_only_what_is_new(spark, tables):
     earlier = [page for page in tables["archive_pages"] if page["fetched_at"] < CUT_OVER]
     later = [page for page in tables["archive_pages"] if page["fetched_at"] >= CUT_OVER]

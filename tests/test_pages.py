@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from talkshelf.operators.pages import extract_links, extract_media_urls
-from talkshelf.sources.page_files import read_documents
+from talkshelf.sources.page_files import page_id_of, read_documents
 from tests import brute_force
 from tests.support import assert_rows
 
@@ -86,7 +86,12 @@ def test_huge_and_hostile_pages_take_linear_time(spark):
     assert time.monotonic() - started < 60
 
 
-def test_a_saved_page_without_an_id_is_reported(spark, tmp_path):
-    (tmp_path / "index.html").write_text("<p>")
-    with pytest.raises(Exception, match="no page id in the name of .*index.html"):
-        read_documents(spark, str(tmp_path)).collect()
+def test_saved_pages_may_have_any_name(spark, tmp_path):
+    names = ["7.html", "007.html", "archive.html", "2025-03/list [1] 100%.HTM", "a/b/no suffix"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(f"<p>{name}")
+    pages = read_documents(spark, str(tmp_path))
+    assert dict(pages.collect()) == {name: f"<p>{name}" for name in names}
+    ids = dict(pages.select("file", page_id_of("file")).collect())
+    assert ids["7.html"] == 7 and len(set(ids.values())) == len(names)

@@ -5,11 +5,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from talkshelf.plans import collection, transcripts
+from talkshelf.plans import collection, search, transcripts
 from talkshelf.plans.chunks import count_tokens
 from talkshelf.sources import collections
 from talkshelf.sources.folders import shared_folder
 from talkshelf.sources.stored_table import StoredTable
+from tests.awkward import CUT_OVER
 from tests.support import assert_rows, records
 
 SCHEMA = "id BIGINT, text STRING"
@@ -74,33 +75,48 @@ def test_relabelling_leaves_texts_and_embeddings_alone(spark, sample_tables, tmp
     assert_rows(stored.drop("section", "preacher", "title"), sample_tables["stored_chunks"])
 
 
-def test_other_jobs_read_the_collection_that_is_kept_beside_the_tables(spark, make_tables):
-    chunks = [{"chunk_id": section, "section": section} for section in ("music", "misc")]
+def test_jobs_read_and_change_the_collection_that_is_kept_beside_the_tables(spark, make_tables):
+    chunks = [{"chunk_id": s, "section": s, "written_at": CUT_OVER} for s in ("music", "misc")]
     folder = make_tables(stored_chunks=chunks).folder
-    collection.purge_denied_sections(spark, folder, f"{folder}/collection")
+    collection.rebuild_collection(spark, folder, folder, "collection")
+    assert count_tokens(spark, folder).count() == 2
+    collection.purge_denied_sections(spark, folder)
     assert [row.chunk_id for row in count_tokens(spark, folder).collect()] == ["misc"]
 
 
-def test_a_named_collection_keeps_its_rows_and_dropping_it_keeps_its_files(spark, tmp_path):
-    batch = texts(spark, "a", 1)
-
-    def opened():
-        return collections.get_or_create_collection(spark, "shelf", batch.schema, str(tmp_path))
-
-    collections.drop_collection(spark, "shelf")
-    assert opened().isEmpty()
-    collections.append_batch(batch.select("id", "text"), "shelf")
-    assert opened().collect() == [("a", 1)]
-    collections.drop_collection(spark, "shelf")
-    assert not spark.catalog.tableExists("shelf")
-    assert opened().collect() == [("a", 1)]
-
-
-def test_a_table_that_owns_its_files_is_not_dropped(spark):
-    texts(spark, "a", 1).write.saveAsTable("managed")
-    with pytest.raises(ValueError, match="not a collection"):
-        collections.drop_collection(spark, "managed")
-    assert spark.table("managed").count() == 1
+@pytest.mark.parametrize("only_missing", [False, True])
+def test_an_upserted_chunk_is_embedded_and_then_found(spark, make_tables, only_missing):
+    folder = make_tables(
+        stored_chunks=[{"chunk_id": "old", "chunk": "river", "embedding": [0.125] * 64}],
+        transcript_input=[{"record_id": 1, "video_id": 5, "transcript": "stone lamp"}],
+        search_requests=[{"request_id": 1, "query_text": "lamp stone"}],
+    ).folder
+    collection.upsert_collection(spark, folder, f"{folder}/collection")
+    embedded = search.embed_chunks(spark, folder, only_missing=only_missing)
+    assert (embedded.where("chunk_id = 'old'").first().embedding == [0.125] * 64) == only_missing
+    (hit,) = search.search_by_text(spark, folder, k=1, reuse_embeddings=True).collect()
+    assert (hit.chunk_id, hit.distance) == ("5_1", 0)
+
+
+def test_a_named_collection_outlives_the_catalog_and_dropping_it_keeps_its_files(
+    spark, awkward_tables, tmp_path
+):
+    for _ in range(2):
+        collection.rebuild_collection(spark, awkward_tables.folder, str(tmp_path), "shelf")
+    later = spark.newSession()
+    assert not later.catalog.listTables()
+    collections.open_as_view(later, "shelf", str(tmp_path))
+    assert_rows(later.sql("FROM shelf").drop("embedding"), awkward_tables["stored_chunks"])
+
+    files = set(tmp_path.rglob("*"))
+    collections.named_collection(later, "shelf", str(tmp_path)).drop()
+    assert collections.open_as_view(later, "shelf", str(tmp_path)).isEmpty()
+    assert files < set(tmp_path.rglob("*"))
+
+
+def test_a_name_cannot_lead_out_of_its_folder(spark):
+    with pytest.raises(ValueError, match="only letters"):
+        collections.named_collection(spark, "../elsewhere")
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -6,12 +6,20 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from talkshelf.sources.logs import DailyLog
 from talkshelf.sources.settings import load_rules
 from talkshelf.sources.tables import load_table
 from talkshelf.streaming import captions, crawl, results_sql, runner, videos
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_rows, dying_after_its_write, write_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    dying_after_its_write,
+    session_settings,
+    write_rows,
+)
 
 
 def expected_pairs(tables) -> list[dict]:
@@ -101,8 +109,21 @@ def test_a_job_goes_on_where_it_left_off_and_leaves_the_session_alone(
     spark, awkward_tables, tmp_path
 ):
     settings = spark.conf.getAll
-    crawl.stream_fetch_health(spark, awkward_tables.folder, str(tmp_path))
-    write_rows("responses", awkward_tables["responses"], tmp_path / "landing" / "again.parquet")
-    result = crawl.stream_fetch_health(spark, "unused", str(tmp_path), str(tmp_path / "landing"))
+    rows, table = awkward_tables["responses"], tmp_path / "responses.parquet"
+    table.mkdir()
+    write_rows("responses", rows[:50], table / "first.parquet")
+    write_rows("responses", rows[50:100], table / "second.parquet")
+    with session_settings(spark, {"spark.talkshelf.triggerBytes": "1"}):
+        crawl.stream_fetch_health(spark, str(tmp_path), str(tmp_path))
+        write_rows("responses", rows, table / "again.parquet")
+        result = crawl.stream_fetch_health(spark, str(tmp_path), str(tmp_path))
+    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]"))) == 3
     assert_matches_sql(result, awkward_tables, results_sql.FETCH_HEALTH)
     assert spark.conf.getAll == settings and not spark.streams.active
+
+
+def test_a_late_row_makes_a_batch_read_its_own_day_and_none_in_between(spark, tmp_path):
+    log = DailyLog(spark, str(tmp_path), "id BIGINT")
+    log.append(spark.range(21), F.col("id"))
+    found = log.read_around(spark.range(0, 41, 20), F.col("id"))
+    assert sorted(found.collect()) == [(0,), (20,)] and len(found.inputFiles()) == 2
