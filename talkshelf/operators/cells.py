@@ -82,10 +82,10 @@ def fit_two_levels(vectors: DataFrame, count: int, cells: int) -> list[Level]:
     return levels
 
 
-def cell_means(assigned: DataFrame) -> DataFrame:
-    """Per ``cell``, the mean ``embedding`` as its ``centre``, and its number of ``members``."""
-    centre = mean_vector("embedding", dimensions(assigned.sparkSession))
-    return assigned.groupBy("cell").agg(centre.alias("centre"), F.count("*").alias("members"))
+def cell_means(assigned: DataFrame, *more: Column) -> DataFrame:
+    """Per ``cell``, the mean vector as ``centre``, the number of ``members``, and ``more``."""
+    centre = mean_vector("embedding", dimensions(assigned.sparkSession)).alias("centre")
+    return assigned.groupBy("cell").agg(centre, F.count("*").alias("members"), *more)
 
 
 def distances_to(points: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talkshelf.functions.vectors import to_matrix
+from talkshelf.functions.vectors import squared_lengths, to_matrix
 from talkshelf.operators.cells import (
     MAX_CELLS,
     cell_means,
@@ -26,8 +26,9 @@ from talkshelf.sources.tables import collect_small, is_written, table_path, writ
 class Reach:
     """Which cells a query reads. More of either number misses less and costs more.
 
-    A query reads its ``probes`` nearest cells, and any other whose centre's squared distance is
-    within ``1 + slack`` times the nearest's. It thus reads further where no centre stands out.
+    A cell's distance is the mean squared distance to its members. A query reads its ``probes``
+    nearest cells, and any other within ``1 + slack`` times the distance of the nearest. It thus
+    reads further where no cell stands out.
     """
 
     probes: int = 4
@@ -53,7 +54,8 @@ class VectorIndex:
         # Ranges keep a cell's rows together on disk, yet let a crowded cell span many files.
         laid_out = assigned.repartitionByRange("cell", F.xxhash64(*vectors.columns))
         members = write_stage(laid_out.sortWithinPartitions("cell"), folder, "members")
-        write_stage(cell_means(members), folder, "centres")
+        square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
+        write_stage(cell_means(members, F.avg(square).alias("mean_square")), folder, "centres")
 
     @staticmethod
     def exists(spark: SparkSession, folder: str) -> bool:
@@ -79,8 +81,10 @@ class VectorIndex:
             return F.array().cast("array<bigint>")
         numbers, sizes = self.cells["cell"].to_numpy(), self.cells["members"].to_numpy()
         centres = to_matrix(self.cells["centre"])
+        spreads = np.maximum(self.cells["mean_square"].to_numpy() - squared_lengths(centres), 0)
 
-        def probed(distances: np.ndarray) -> pa.Array:
+        def probed(to_centres: np.ndarray) -> pa.Array:
+            distances = to_centres + spreads
             order = distances.argsort(axis=1, kind="stable")
             distances = np.take_along_axis(distances, order, axis=1)
             read = distances <= (1 + reach.slack) * distances[:, :1]
