@@ -9,7 +9,14 @@ from talkshelf.functions.urls import has_valid_media_urls, is_caption_url
 from talkshelf.operators.catalog import sift_links
 from talkshelf.operators.joins import narrow_to
 from talkshelf.operators.pages import extract_links, extract_media_urls
-from talkshelf.operators.responses import FETCH_ORDER, Site, latest_responses, needs_fetch
+from talkshelf.operators.responses import (
+    FETCH_ORDER,
+    URL_BUCKET,
+    Site,
+    by_url_bucket,
+    latest_responses,
+    needs_fetch,
+)
 from talkshelf.sources.download import Fetcher
 from talkshelf.sources.folders import checkpoint
 from talkshelf.sources.logs import Log
@@ -35,10 +42,9 @@ class Crawl:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.archive_responses, self.responses = (
-            Log(spark, table_path(folder, name), SCHEMAS[name])
-            for name in ("archive_responses", "responses")
-        )
+        answer = SCHEMAS["responses"]
+        self.archive_responses = Log(spark, table_path(folder, "archive_responses"), answer)
+        self.responses = Log(spark, table_path(folder, "responses"), f"{answer}, {URL_BUCKET} INT")
         self.listings = StoredTable(spark, f"{folder}/current_pages", SCHEMAS["archive_pages"])
 
     def run(
@@ -70,5 +76,6 @@ class Crawl:
         urls = checkpoint(urls)
         statuses = self.responses.read().select("url", "status", *FETCH_ORDER)
         settled = latest_responses(narrow_to(statuses, urls, ["url"])).where(~needs_fetch())
-        self.responses.append(fetcher.download(checkpoint(urls.join(settled, "url", "left_anti"))))
+        missing = checkpoint(urls.join(settled, "url", "left_anti"))
+        self.responses.append(by_url_bucket(fetcher.download(missing)))
         return urls

@@ -19,6 +19,8 @@ def follow_pointers(pointers: DataFrame, max_hops: int) -> DataFrame:
     while reach <= max_hops:
         onward = chains.selectExpr("source AS target", "target AS further", "hops AS more")
         moving = chains.where(f"hops = {reach}")
+        if moving.isEmpty():
+            break
         moved = salted_join(moving, onward, ["target"], ["source"], "left").selectExpr(
             "source", "coalesce(further, target) AS target", "hops + coalesce(more, 0) AS hops"
         )

@@ -17,10 +17,14 @@ from talkshelf.operators.ordered import OrderedGroups
 from talkshelf.operators.pages import extract_media_urls
 from talkshelf.sources.download import SERVER_ERRORS_FROM, TOO_MANY_REQUESTS, Fetcher
 from talkshelf.sources.folders import checkpoint
+from talkshelf.sources.tables import collect_small
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 REDIRECT_STATUSES = (301, 302, 303, 307, 308)
 
+# A log may be laid out by this hash of its addresses, which lets a scan skip most of it.
+URL_BUCKET, URL_BUCKETS = "url_bucket", 2**16
+
 
 @dataclass(frozen=True)
 class Site:
@@ -39,13 +43,21 @@ class Site:
         They are null for an address that was never fetched. An error page counts as content, but
         a downloader tries again where the log ends with a passing failure.
         """
-        answers = latest_responses(narrow_to(self.responses, wanted, ["url"]))
+        answers = latest_responses(narrow_to(self._buckets_of(wanted), wanted, ["url"]))
         if self.downloader is not None:
             settled = checkpoint(answers.join(wanted.select("url"), "url").where(~needs_fetch()))
             missing = wanted.join(settled, "url", "left_anti")
             answers = settled.unionByName(checkpoint(self.downloader.download(missing)))
         return wanted.join(answers, "url", "left")
 
+    def _buckets_of(self, wanted: DataFrame) -> DataFrame:
+        if URL_BUCKET not in self.responses.columns:
+            return self.responses
+        buckets = collect_small(wanted.select(_url_bucket()).distinct(), URL_BUCKETS, "buckets")
+        listed = ", ".join(map(str, buckets[URL_BUCKET].to_pylist())) or "NULL"
+        in_reach = f"{URL_BUCKET} IS NULL OR {URL_BUCKET} IN ({listed})"
+        return self.responses.where(in_reach).drop(URL_BUCKET)
+
 
 class Replay:
     """A fetcher that sends no request, but answers from a log as a client would be answered.
@@ -74,6 +86,12 @@ class Replay:
         return answered.withColumns(filled).select(*self._site.responses.columns)
 
 
+def by_url_bucket(responses: DataFrame) -> DataFrame:
+    """Lay out responses for writing, so that ``Site`` reads only the parts that a load needs."""
+    bucketed = checkpoint(responses).select("*", _url_bucket())
+    return bucketed.repartitionByRange(URL_BUCKET, "fetch_id").sortWithinPartitions(URL_BUCKET)
+
+
 def needs_fetch(status: str = "status") -> Column:
     """Whether an address with this latest status, or with none, is worth asking for again."""
     status = F.col(status)
@@ -158,3 +176,7 @@ def caption_history(responses: DataFrame) -> DataFrame:
             F.expr("min(characters) FILTER (WHERE ends_previous = 0) AS characters"),
         )
     )
+
+
+def _url_bucket() -> Column:
+    return F.pmod(F.hash("url"), F.lit(URL_BUCKETS)).alias(URL_BUCKET)

@@ -13,6 +13,7 @@ from talkshelf.functions.text import fingerprint
 from talkshelf.functions.urls import canonical_url, extract_id
 from talkshelf.operators.catalog import LINK_ORDER, allowed_links
 from talkshelf.operators.chunking import explode_chunks
+from talkshelf.operators.crawl import Crawl
 from talkshelf.operators.dedup import keep_first
 from talkshelf.operators.joins import narrow_to, skip_known
 from talkshelf.operators.load import Loader, stored_videos
@@ -31,13 +32,16 @@ def stream_ingest_archive(
     data_dir: str,
     output_dir: str | None = None,
     landing_dir: str | None = None,
+    crawl_dir: str | None = None,
 ) -> DataFrame:
     """Load new videos, all the way to stored chunks, as archive pages arrive.
 
-    ``output_dir`` is the store, and may be one that earlier batch loads have filled.
+    ``output_dir`` is the store, and may be one that earlier batch loads have filled. With a
+    ``crawl_dir``, responses come from the crawl's log, of which a batch reads only what it needs.
     """
     output_dir = output_dir or fresh_folder(spark)
-    job = partial(load_pages, loader=open_loader(Store(spark, output_dir), data_dir))
+    crawl = Crawl(spark, crawl_dir) if crawl_dir else None
+    job = partial(load_pages, loader=open_loader(Store(spark, output_dir), data_dir, crawl=crawl))
     return run_stream(spark, "archive_pages", job, data_dir, output_dir, landing_dir).select(
         "video_id",
         "page_id",
