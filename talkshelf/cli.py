@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -54,11 +55,11 @@ _OPTION_TYPES = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """By name, the job modules' public functions from ``(spark, data_dir)`` to a DataFrame."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -68,11 +69,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """A parser whose help texts are the jobs' docstrings."""
     parser = argparse.ArgumentParser(prog="talkshelf", description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.split("\n")[0], description=about)
         command.add_argument("data_dir", help="the folder of the input tables")
@@ -85,14 +86,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES
+) -> None:
     """Run the job that the arguments name, and show the first rows of its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     name, result_dir = options.pop("job"), options.pop("result_dir")
     settings = dict(options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("talkshelf").setLevel(logging.INFO)
-    result = jobs()[name](build_session(f"talkshelf {name}", settings), **options)
+    result = jobs(modules)[name](build_session(f"talkshelf {name}", settings), **options)
     if result_dir:
         result = write_stage(result, result_dir, name)
     result.show(truncate=40)

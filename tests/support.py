@@ -33,8 +33,8 @@ class Tables:
 
     def query(self, sql: str) -> pa.Table:
         with duckdb.connect() as connection:
-            for name in SCHEMAS:
-                connection.read_parquet(table_path(self.folder, name)).create_view(name)
+            for path in Path(self.folder).glob("*.parquet"):
+                connection.read_parquet(str(path)).create_view(path.stem)
             return connection.sql(sql).to_arrow_table()
 
 
