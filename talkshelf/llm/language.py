@@ -8,10 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talkshelf.llm.frames import map_texts, whole_text, with_fields
+from talkshelf.llm.frames import map_texts, saved, whole_text, with_fields
 from talkshelf.sources.tables import collect_small
 
 UNDETERMINED = "und"
@@ -37,32 +37,29 @@ def fit_dictionaries(
 ) -> dict[str, bytes]:
     """For each language, a raw-content dictionary of its most widespread words.
 
-    The fit reads a bounded sample: per language the ``texts_per_language`` rows with the least
-    hash, and of each the ``words_per_text`` words in its middle. The commonest words come last,
-    where they are cheapest to refer to. Rows without a language or a letter teach nothing, and
-    copies of a text count once.
+    The fit reads a bounded sample: per language at most ``texts_per_language`` rows, drawn by hash,
+    and of each the ``words_per_text`` words in its middle. The commonest words come last, where
+    they are cheapest to refer to. Rows without a language or a letter teach nothing, and copies of
+    a text count once.
     """
     rows = labelled.select(
         F.col(lang_col).cast("string").alias("lang"),
         F.xxhash64(id_col, text_col).alias("draw"),
         whole_text(text_col).alias("text"),
     ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = rows.select("lang", "draw").distinct().withColumn("place", place)
-    last = drawn.where(F.col("place") <= texts_per_language).groupBy("lang").max("draw")
-    last = collect_small(last, MAX_LANGUAGES, "languages")
-    if not last.num_rows:
-        return {}
-
-    last_draw = F.map_from_arrays(*(F.lit(column.to_pylist()) for column in last.columns))
-    sample = rows.where(F.col("draw") <= last_draw[F.col("lang")])
+    # Each place in a language's sample goes to the least draw, which every task reduces by itself.
+    places = rows.groupBy("lang", F.pmod("draw", F.lit(texts_per_language)).alias("place"))
+    drawn = saved(places.agg(F.min("draw").alias("draw")), "draws")
+    languages = collect_small(drawn.select("lang").distinct(), MAX_LANGUAGES, "languages")
+
+    sample = rows.join(F.broadcast(drawn), ["lang", "draw"], "left_semi")
     sample = sample.select("lang", F.split(F.lower("text"), r"[^\p{L}\p{M}]+").alias("words"))
     start = F.greatest((F.size("words") - words_per_text) / 2, F.lit(0)).cast("int") + 1
     # Scripts without spaces make long words, of which the start is enough.
     words = F.transform(F.slice("words", start, words_per_text), lambda w: F.left(w, F.lit(32)))
     excerpts = sample.select("lang", F.array_join(words, " ").alias("words")).distinct()
 
-    spread = {lang: Counter() for lang in sorted(last["lang"].to_pylist())}
+    spread = {lang: Counter() for lang in sorted(languages["lang"].to_pylist())}
     for lang, excerpt in excerpts.collect():
         spread[lang].update(set(excerpt.split()))
     return {

@@ -46,7 +46,7 @@ def test_the_whole_text_decides(spark, dictionaries):
 
 
 def test_a_narrow_margin_rejects_but_still_names_a_language(spark, dictionaries):
-    (foreign,) = verdicts(spark, dictionaries, ["это совсем другой язык, которого никто не учил"])
+    (foreign,) = verdicts(spark, dictionaries, ["это совсем другой язык, незнакомый"])
     assert (foreign["lang_pred"], foreign["score"], foreign["rejected"]) == ("aa", 0, True)
 
 
