@@ -12,7 +12,7 @@ import base64
 import heapq
 from array import array
 from collections.abc import Mapping
-from itertools import chain
+from itertools import chain, islice
 from typing import Self
 
 import numpy as np
@@ -30,6 +30,8 @@ from talkshelf.llm.perfect_hash import PerfectHash
 # The pre-tokens of GPT-2's vocabulary and of those made like it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+PIECES_AT_ONCE = 2**18
+
 
 class Vocabulary:
     """Tokens with their ranks, which are both their ids and the order in which they are merged."""
@@ -39,6 +41,8 @@ class Vocabulary:
             raise ValueError("a byte-level vocabulary needs a token for every byte")
         self._ranks = dict(ranks)
         self._split = regex.compile(split_pattern)
+        if self._split.groups:
+            raise ValueError("a split pattern must not have capturing groups")
         self._whole = PerfectHash(list(ranks))
         self._ids = np.fromiter(ranks.values(), np.int32)
         by_id = {rank: token for token, rank in ranks.items()}
@@ -52,23 +56,15 @@ class Vocabulary:
         return cls(dict(ranks), split_pattern)
 
     def encode(self, texts: pa.Array, memo: WorkerMemo) -> pa.ListArray:
-        """The ids of each text. Each distinct pre-token is resolved once."""
+        """The ids of each text. A text that comes alone may be huge, and is split bit by bit."""
+        if len(texts) == 1:
+            matches, parts = self._split.finditer(texts[0].as_py()), [self._ids[:0]]
+            while some := [match[0] for match in islice(matches, PIECES_AT_ONCE)]:
+                parts.append(self._resolve(some, memo)[0])
+            return lists(np.concatenate(parts), [sum(map(len, parts))])
         split = [self._split.findall(text) for text in texts.to_pylist()]
-        pieces = pa.array(list(chain.from_iterable(split)), pa.large_binary()).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        place = self._whole.find(distinct)
-        missed = distinct[place < 0].tolist()
-        known = memo.covering(missed, lambda new: map(self.merge, new))
-        merged = [known[piece] for piece in missed]
-
-        # All ids lie in one pool: first the vocabulary's own, then those of the merged pre-tokens.
-        pool = np.concatenate([self._ids, np.frombuffer(b"".join(merged), np.int32)])
-        sizes = np.ones(len(distinct), np.int64)
-        sizes[place < 0] = np.fromiter(map(len, merged), np.int64) // pool.itemsize
-        place[place < 0] = len(self._ids) + offsets(sizes[place < 0])[:-1]
-        piece = pieces.indices.to_numpy()
-        edges = offsets(sizes[piece])[offsets([len(found) for found in split])]
-        return lists(pool[ranges(place[piece], sizes[piece])], np.diff(edges))
+        ids, sizes = self._resolve(list(chain.from_iterable(split)), memo)
+        return lists(ids, np.diff(offsets(sizes)[offsets([len(found) for found in split])]))
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids; null if it is null or holds a null or unknown id."""
@@ -78,7 +74,25 @@ class Vocabulary:
         joined = pc.binary_join(lists(tokens, ids.value_lengths().fill_null(0).to_numpy()), b"")
         return pc.if_else(ids.is_valid(), joined, None)
 
-    def merge(self, piece: bytes) -> bytes:
+    def _resolve(self, pieces: list[str], memo: WorkerMemo) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some pre-tokens, and how many each has. Each distinct one is resolved once."""
+        coded = pa.array(pieces, pa.large_binary()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        place = self._whole.find(distinct)
+        missed = place < 0
+        misses = distinct[missed].tolist()
+        known = memo.covering(misses, lambda new: map(self._merge, new))
+        merged = [known[piece] for piece in misses]
+
+        # All ids lie in one pool: first the vocabulary's own, then those of the merged pre-tokens.
+        pool = np.concatenate([self._ids, np.frombuffer(b"".join(merged), np.int32)])
+        sizes = np.ones(len(distinct), np.int64)
+        sizes[missed] = np.fromiter(map(len, merged), np.int64) // pool.itemsize
+        place[missed] = len(self._ids) + offsets(sizes[missed])[:-1]
+        piece = coded.indices.to_numpy()
+        return pool[ranges(place[piece], sizes[piece])], sizes[piece]
+
+    def _merge(self, piece: bytes) -> bytes:
         """Join the adjacent parts of least rank, leftmost first, until none form a token.
 
         The ids come back as packed 32-bit integers. A part is known by its first byte's place.

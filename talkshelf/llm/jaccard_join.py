@@ -8,14 +8,14 @@ just those nodes, to verify the pairs exactly.
 """
 
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talkshelf.llm.arrays import SLICE_BYTES, lists, offsets, owners, pairs, slices
+from talkshelf.llm.arrays import SLICE_BYTES, changes, lists, offsets, owners, pairs, slices
 from talkshelf.llm.frames import document_key, map_texts, saved, whole_text
 from talkshelf.llm.minhash import Similarity
 from talkshelf.llm.words import WORD
@@ -145,12 +145,11 @@ def _with_plausible_partner(nodes: DataFrame, similarity: Similarity) -> DataFra
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """The nodes of each bucket that has several, with the number of blocks that it needs."""
+    share = F.least(F.greatest(F.col("bytes") / BLOCK_BYTES, F.lit(1 / BLOCK_NODES)), F.lit(1))
     entries = nodes.select(
         "node",
         F.pmod(F.hash("node"), F.lit(_SALTS)).alias("salt"),
-        F.least(F.greatest(F.col("bytes") / BLOCK_BYTES, F.lit(1 / BLOCK_NODES)), F.lit(1)).alias(
-            "share"
-        ),
+        share.alias("share"),
         F.posexplode("signature").alias("band", "bucket"),
     )
     buckets = entries.groupBy("band", "bucket").agg(
@@ -240,7 +239,12 @@ def _verify(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
 def _similar_pairs(tiles: _Tiles, similarity: Similarity) -> np.ndarray:
     """The pairs of members that truly reach the threshold, as two rows."""
     names, edges = similarity.shingles(tiles.members["text"])
-    shingles = lru_cache(None)(lambda row: frozenset(names[edges[row] : edges[row + 1]].tolist()))
+
+    @cache
+    def shingles(row: int) -> np.ndarray:
+        ordered = np.sort(names[edges[row] : edges[row + 1]])
+        return ordered[changes(ordered)]
+
     found = []
     for left, right in tiles.plausible_pairs(similarity):
         sets = (map(shingles, rows.tolist()) for rows in (left, right))

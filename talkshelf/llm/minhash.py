@@ -37,8 +37,10 @@ class Similarity:
     tolerance: float = 1e-7
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold < 1 and 0 < self.tolerance < 1 and self.shingle_words >= 1):
-            raise ValueError("threshold and tolerance must lie between 0 and 1, and shingles exist")
+        if not (0 < self.threshold < 1 and 0 < self.tolerance < 1):
+            raise ValueError("threshold and tolerance must lie between 0 and 1")
+        if self.shingle_words < 1:
+            raise ValueError("a shingle must have at least one word")
 
     @cached_property
     def bands(self) -> int:
@@ -102,7 +104,7 @@ class Similarity:
             left, right, band, matches = left[kept], right[kept], band[kept], matches[kept]
         return left, right
 
-    def reached(self, first: frozenset, second: frozenset) -> bool:
-        """Whether two sets of shingles are similar enough."""
-        shared = len(first & second)
+    def reached(self, first: np.ndarray, second: np.ndarray) -> bool:
+        """Whether two sets of shingles, each a sorted array, are similar enough."""
+        shared = np.count_nonzero(second.take(second.searchsorted(first), mode="clip") == first)
         return shared / (len(first) + len(second) - shared) >= self.threshold
