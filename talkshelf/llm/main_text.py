@@ -105,9 +105,11 @@ def _is_article(element: Element) -> bool:
 
 
 def _name_words(element: Element) -> set[str]:
-    """The words in an element's classes and id."""
-    found = set()
-    for name in f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split():
+    """The words in an element's classes and id. A heading's id only repeats its text."""
+    names, found = element.attributes.get("class", "").split(), set()
+    if "id" in element.attributes and element.tag not in HEADINGS:
+        names.append(element.attributes["id"])
+    for name in names:
         words = [word.lower() for word in _NAME_WORD.findall(name)]
         if LAYOUT_WORDS.isdisjoint(words[:-1]):
             found.update(words)

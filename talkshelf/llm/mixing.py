@@ -5,6 +5,8 @@ sources, and then each source's blocks to its shards, which are of bounded size
 source is. In a shard, the documents stand end to end in a seeded order and form a ring. The shard
 takes its quota of blocks around that ring from a seeded first block, so every word has the same
 chance, none is repeated before all have been taken, and at most two documents are cut.
+
+Only the apportionment runs in one task, on a few rows per source, or per shard of one source.
 """
 
 from collections.abc import Callable, Mapping, Sequence

@@ -50,7 +50,7 @@ def test_the_article_is_found_in_any_layout(page):
         ("<p> a\n\t b&nbsp;c </p><p></p><p>d", "a b c d"),
         ("<p>&lt;p&gt; &amp;amp; &#233;&#xE9;&eacute; 1 < 2", "<p> &amp; ééé 1 < 2"),
         (f"<p>&#{'9' * 5000};&#{'0' * 5000}65;", "\ufffdA"),
-        ("<h1>Title</h1><ul><li>a<li>b</ul><table><tr><td>c<td>d</table>", "Title a b c d"),
+        ("<h1 id=social>Title</h1><ul><li>a<li>b</ul><table><tr><td>c<td>d", "Title a b c d"),
         (f"<p>{ONE}<p><a href=/source>Source</a>", f"{ONE} Source"),
     ],
     ids=range(6),

@@ -15,7 +15,8 @@ from tests.support import records
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
 FRAGMENTS = [
-    *"the cat's we'll ' l 's 1234 , ... <|endoftext|> <| İ ß e\u0301 \u0301 漢字 😀 ▁".split(),
+    *"the cat's we'll ' l 's 1234 , ... <|endoftext|> <|".split(),
+    *"İ ß e\u0301 \u0301 漢字 😀 ▁".split(),
     *[" ", " ", " ", "\n", "\t", "\u00a0", " " * 40, "a" * 90, "!" * 50],
 ]
 
