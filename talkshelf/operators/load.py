@@ -57,7 +57,7 @@ class Loader:
     budget: Budget = Budget()
     first_listing_wins: bool = False
 
-    def run(self, pages: DataFrame, number: int | None = None) -> int:
+    def run(self, pages: DataFrame, number: int | None = None, with_chunks: bool = True) -> int:
         """Run the next load, or the load of this ``number``, and return its number.
 
         After a stop, run it again with the same pages: finished stages are reused and the rest
@@ -66,6 +66,7 @@ class Loader:
         """
         store = self.store
         number = number or store.last_load() + 1
+        store.refuse_if_begun(number, by_sync=True)
 
         def stage(
             table: StoredTable, build: Callable[[], DataFrame], check: Check | None = None
@@ -92,11 +93,12 @@ class Loader:
             lambda: _new_transcripts(outcomes(), captions),
             _strictly(transcript_contract(prefix)),
         )
-        stage(
-            store.chunks,
-            lambda: chunk_transcripts(transcripts, self.tokenizer, self.budget),
-            lambda chunks: chunk_contract().warn(chunk_contract().project(chunks)),
-        )
+        if with_chunks:
+            stage(
+                store.chunks,
+                lambda: chunk_transcripts(transcripts, self.tokenizer, self.budget),
+                lambda chunks: chunk_contract().warn(chunk_contract().project(chunks)),
+            )
         stage(store.ledger, outcomes)
         return number
 
@@ -160,18 +162,19 @@ class Loader:
 
 
 def embed_new_loads(store: Store, collection: StoredTable, model: TextModel) -> None:
-    """Append the embedded chunks of every finished load that the collection does not have yet.
+    """Pass on to the collection, embedded, what each finished load that it lacks did to the chunks.
 
     Loads are known by their numbers, so a collection can follow only one store.
     """
-
-    def embedded(load: int) -> DataFrame:
-        return newly_embedded(store.chunks.read_batch(load), model)
-
     last_load = store.last_load()
     for load in sorted(store.chunks.batches() - collection.batches()):
-        if load <= last_load:
-            collection.append_once(load, partial(embedded, load))
+        if load > last_load:
+            break
+        embedded = partial(newly_embedded, store.chunks.read_batch(load), model)
+        if (deleted := store.chunks.deleted_by(load)) is None:
+            collection.append_once(load, embedded)
+        else:
+            collection.merge(embedded(), deleted, load)
     collection.compact_if_costly()
 
 

@@ -18,6 +18,7 @@ from talkshelf.functions.labels import (
 from talkshelf.operators.catalog import LINK_ORDER, allowed_links, distinct_links, sift_links
 from talkshelf.operators.contracts import catalog_contract
 from talkshelf.operators.joins import lookup_join
+from talkshelf.operators.pages import extract_links
 from talkshelf.operators.suggestions import propose_aliases, propose_lookup_entries
 from talkshelf.sources.folders import checkpoint, fresh_folder
 from talkshelf.sources.page_files import read_documents

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkshelf.functions.embedding import TextModel
+from talkshelf.functions.markup import titled_links
 from talkshelf.functions.times import utc_midnight
 from talkshelf.functions.wordpiece import Tokenizer
 from talkshelf.operators.crawl import Crawl
+from talkshelf.operators.dedup import keep_last
 from talkshelf.operators.joins import lookup_join
 from talkshelf.operators.load import Loader, audited_ledger, embed_new_loads, stored_videos
 from talkshelf.operators.responses import Site
+from talkshelf.operators.sync import synchronize
 from talkshelf.plans.scraping import open_fetcher
 from talkshelf.sources.collections import collection_in
 from talkshelf.sources.download import Downloader, Fetcher
@@ -123,6 +126,27 @@ def ingest_new_videos(
     )
 
 
+def sync_store_with_archive(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, until: str | None = None
+) -> DataFrame:
+    """Bring a store up to date with the site, in one visible step, and say what that did per video.
+
+    Videos are ``added``, ``removed``, ``rechunked`` for a revised text, ``relabelled`` or
+    ``unchanged``. The site is each address's newest page with a link and its newest response with
+    status 200, so an outage removes nothing. With ``until``, it is the site before that day.
+    """
+    loader = open_loader(Store(spark, store_dir or fresh_folder(spark)), data_dir)
+    in_time = F.col("fetched_at") < utc_midnight(until) if until else F.lit(True)
+    site = loader.site.only(in_time & (F.col("status") == 200))
+    listings = load_table(spark, data_dir, "archive_pages").where(in_time)
+    listings = listings.where(F.size(titled_links("html")) > 0)
+    current = keep_last(listings, ["url"], ["fetched_at", "page_id"])
+    actions = synchronize(replace(loader, site=site), current)
+    held = ["section", "preacher", "title", "mp4_url", "transcript", "chunks_count"]
+    videos = stored_videos(loader.store).select("video_id", *held)
+    return actions.join(videos, "video_id", "left").fillna({"chunks_count": 0})
+
+
 def embed_archive(
     spark: SparkSession,
     data_dir: str,

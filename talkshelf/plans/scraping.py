@@ -17,7 +17,7 @@ from talkshelf.operators.catalog import sift_links
 from talkshelf.operators.crawl import Crawl
 from talkshelf.operators.dedup import keep_last
 from talkshelf.operators.joins import salted_join
-from talkshelf.operators.pages import extract_links, extract_media_urls, snapshot_changes
+from talkshelf.operators.pages import extract_links, snapshot_changes
 from talkshelf.operators.responses import (
     FETCH_ORDER,
     Replay,

@@ -38,6 +38,12 @@ class Store:
         """The number of the last finished load, or 0."""
         return max(self.ledger.batches(), default=0)
 
+    def refuse_if_begun(self, number: int, by_sync: bool) -> None:
+        """Raise if a synchronization, or else a plain load, has written under this number."""
+        if any(c.batch == number and c.is_append != by_sync for c in self.listings.changes()):
+            job = "synchronization" if by_sync else "load"
+            raise RuntimeError(f"{job} {number} was left unfinished; run that again first")
+
     def read(self, table: StoredTable) -> DataFrame:
         """The rows that finished loads have put into one of the store's tables."""
         return table.read(through_batch=self.last_load())

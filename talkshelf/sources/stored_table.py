@@ -36,6 +36,11 @@ class Change(NamedTuple):
     batch: int
     path: str
 
+    @property
+    def is_append(self) -> bool:
+        """Whether the change only added rows."""
+        return self.kind == _APPEND
+
 
 class StoredTable:
     """The table in ``folder``. It needs a ``key``, unique and never null, to be merged into."""
@@ -49,11 +54,12 @@ class StoredTable:
         self.key = list(key)
 
     def changes(self) -> list[Change]:
-        """The changes committed since the table was last dropped, oldest first."""
-        return [change for change in _since_last(_DROP, self._history()) if change.kind != _DROP]
+        """The changes since the table was last dropped, oldest first; of a batch, only the last."""
+        live = [change for change in _since_last(_DROP, self._history()) if change.kind != _DROP]
+        return sorted({change.batch or -change.number: change for change in live}.values())
 
     def batches(self) -> set[int]:
-        """The numbers of the batches that have been appended."""
+        """The numbers of the batches that have been written."""
         return {change.batch for change in self.changes() if change.batch}
 
     def read(
@@ -84,9 +90,14 @@ class StoredTable:
         return report_table(self.spark, [], self.schema).limit(0)
 
     def read_batch(self, batch: int) -> DataFrame | None:
-        """The rows appended as this batch, or None if that was never completed."""
-        appended = [change for change in self.changes() if change.batch == batch]
-        return self._scan(appended, self.schema) if appended else None
+        """The rows written as this batch, or None if that was never completed."""
+        written = [change for change in self.changes() if change.batch == batch]
+        return self._written(written[0].path) if written else None
+
+    def deleted_by(self, batch: int) -> DataFrame | None:
+        """The keys that this batch removed, or None if it was no merge."""
+        merges = [c for c in self.changes() if (c.batch, c.kind) == (batch, _MERGE)]
+        return self._written(merges[0].path, gone=True).select(*self.key) if merges else None
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name."""
@@ -103,9 +114,9 @@ class StoredTable:
         stored = self.read_batch(batch)
         return self._commit(build(), _APPEND, batch, check) if stored is None else stored
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, batch: int = 0) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, _SNAPSHOT)
+        self._commit(rows, _SNAPSHOT, batch)
 
     def drop(self) -> None:
         """Make it as if the table had never been written, if it was. Its files stay."""
@@ -113,7 +124,7 @@ class StoredTable:
             self._commit(self.empty(), _DROP)
 
     def merge(
-        self, upserts: DataFrame | None = None, deletes: DataFrame | None = None
+        self, upserts: DataFrame | None = None, deletes: DataFrame | None = None, batch: int = 0
     ) -> DataFrame:
         """Insert or replace ``upserts`` by key and remove the keys in ``deletes``, in one step.
 
@@ -121,7 +132,8 @@ class StoredTable:
         """
         if not self.key:
             raise ValueError(f"the table in {self.folder} has no key to merge by")
-        return self._commit(self.empty() if upserts is None else upserts, _MERGE, deletes=deletes)
+        upserts = self.empty() if upserts is None else upserts
+        return self._commit(upserts, _MERGE, batch, deletes=deletes)
 
     def compact(self, after_merges: int = 1) -> None:
         """Fold the merges into a snapshot once there are that many, to keep reading cheap."""
@@ -145,6 +157,10 @@ class StoredTable:
     def _scan(self, changes: Sequence[Change], schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(change.path for change in changes))
 
+    def _written(self, path: str, gone: bool = False) -> DataFrame:
+        rows = self.spark.read.schema(f"{self.schema}, _gone BOOLEAN").parquet(path)
+        return rows.where(F.isnotnull("_gone") == gone).drop("_gone")
+
     def _commit(
         self,
         rows: DataFrame,
@@ -160,8 +176,7 @@ class StoredTable:
             gone = deletes.select(*self.key, F.lit(True).alias("_gone"))
             rows = rows.unionByName(gone, allowMissingColumns=True)
         rows.withColumn("_change", F.lit(number)).write.parquet(path)
-        written = self.spark.read.schema(f"{self.schema}, _gone BOOLEAN").parquet(path)
-        written = written.where("_gone IS NULL").drop("_gone")
+        written = self._written(path)
         if check is not None:
             check(written)
         Location(self.spark, f"{path}/{_MARKER}").touch()
