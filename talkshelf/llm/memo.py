@@ -1,11 +1,12 @@
 """Remembering results of a pure function across the tasks that one Python worker runs."""
 
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import SparkSession
 
-# About 100 MB of short strings.
+# Together about 100 MB. Longer keys seldom come back, and are kept only until the next call.
 MAX_ENTRIES = 2**20 * 2 // 3
+MAX_KEY_LENGTH = 48
 
 
 class WorkerMemo:
@@ -15,12 +16,12 @@ class WorkerMemo:
         # A worker unpacks a broadcast value once and keeps that object from task to task.
         self._entries = spark.sparkContext.broadcast({})
 
-    def covering(self, keys: Iterable[Hashable], compute: Callable[[list], Iterable]) -> dict:
+    def covering(self, keys: Iterable[str | bytes], compute: Callable[[list], Iterable]) -> dict:
         """The dictionary, with values from ``compute`` for those of ``keys`` that it lacked."""
         known = self._entries.value
         # The newest entries go, since frequent keys are among the first to be met.
-        while len(known) > MAX_ENTRIES:
+        while len(known) > MAX_ENTRIES or len(next(reversed(known), "")) > MAX_KEY_LENGTH:
             known.popitem()
-        missing = list(set(keys).difference(known))
+        missing = sorted(set(keys).difference(known), key=len)
         known.update(zip(missing, compute(missing)))
         return known

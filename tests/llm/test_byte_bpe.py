@@ -58,6 +58,12 @@ def test_a_full_memo_forgets_without_changing_results(encode, library, monkeypat
         assert encode([text]) == [library.encode_ordinary(text)]
 
 
+def test_long_keys_are_not_remembered(spark):
+    remembered = memo.WorkerMemo(spark)
+    assert len(remembered.covering(["x" * 999, "short", "y" * 99], lambda keys: keys)) == 3
+    assert list(remembered.covering([], lambda keys: keys)) == ["short"]
+
+
 def test_odd_long_and_repeated_rows_come_back_unchanged(spark, vocabulary, library):
     texts = [*corpus.ODD_TEXTS, "".join(corpus.prose(0, 20_000)), "word " * 500_000]
     rows = [*enumerate(texts), (4, texts[4]), (None, "no id")]
