@@ -128,7 +128,8 @@ def encode_texts(
     """Add ``ids``, the tokens of the whole text, to every row; null and empty texts have none.
 
     There are no special tokens. With ``round_trip``, the same pass also adds ``decoded``, the bytes
-    that the ids stand for.
+    that the ids stand for. Repeated rows are each encoded. Input columns with those names are
+    replaced, all others are kept, and an empty table stays empty.
     """
     memo = WorkerMemo(docs.sparkSession)
 

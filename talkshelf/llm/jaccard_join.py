@@ -44,9 +44,10 @@ def jaccard_join(
     ``n_links`` counts the other documents that are similar to it, copies included. A class is all
     that chains of links connect, and ``class_id`` is its smallest id.
 
-    A null or blank text has no shingles, so it is alone in its class. Rows that agree in id and
-    text are one document. A class whose documents all lack an id has the stand-in of
-    ``frames.document_key`` as its ``class_id``.
+    Texts of any length are compared whole, and a pair exactly at the threshold is linked. A null or
+    blank text has no shingles, so it is alone in its class. Rows that agree in id and text are one
+    document. A class whose documents all lack an id has the stand-in of ``frames.document_key`` as
+    its ``class_id``. Other columns are ignored, and an empty table gives no rows.
     """
     classes = _classes(docs, similarity, id_col, text_col)
     return classes.select("doc_id", F.col("leader.doc").alias("class_id"), "n_links", "class_size")
@@ -58,7 +59,10 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Keep one whole row of each class of ``jaccard_join``: one with the smallest id."""
+    """Keep one row of each class of ``jaccard_join``, one with the smallest id, with all columns.
+
+    Null and blank texts all stay, and of repeated rows one does.
+    """
     classes = _classes(docs, similarity, id_col, text_col)
     leaders = classes.where(F.col("leader") == F.struct(*_KEY)).select(*_KEY)
     rows = docs.select(*document_key(id_col, text_col), F.struct("*").alias("row"))

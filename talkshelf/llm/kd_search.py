@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from talkshelf.functions.expressions import ColumnOrName
 from talkshelf.llm.arrays import matrix
@@ -64,9 +65,13 @@ def top_inner_products(
 
     A row takes no part if its id is null, or its vector is null, empty, holds a null or has another
     length than most items. An id that occurs several times counts once, with its least vector.
+    Other columns are ignored, and an empty table on either side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    for rows in (items, queries):
+        if not isinstance(rows.schema[vector_col].dataType.elementType, IntegralType):
+            raise TypeError(f"{vector_col} must hold integers; quantize it first")
     items = saved(usable_vectors(items, id_col, vector_col), "items")
     items, count, length = of_usual_length(items)
     asked = usable_vectors(queries, id_col, vector_col).where(F.size("vector") == length)
@@ -201,7 +206,7 @@ def _shard_searcher(
 
 
 def _integers(vectors: pa.ListArray) -> np.ndarray:
-    return matrix(vectors).astype(np.int64, casting="safe")
+    return matrix(vectors).astype(np.int64)
 
 
 def _each_below(count: int) -> Column:

@@ -81,7 +81,8 @@ def identify_language(
     dictionary if there is none. A row is ``rejected`` if its score is below ``min_margin``.
 
     A null text, one without a letter, and any text when there is no dictionary, is ``und`` with a
-    score of 0, and rejected.
+    score of 0, and rejected. Repeated rows each get their verdict. Input columns with the names of
+    the three are replaced, all others are kept, and an empty table stays empty.
     """
     verdict = map_texts(
         text_col,

@@ -68,7 +68,10 @@ def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles, hidden elements and
     reader comments are left out. Character references are decoded and white space is collapsed.
     Markup may be unclosed, cut off or nested to any depth. A null page, or one without an article,
-    has an empty text.
+    has an empty text. Of containers with equal scores the first wins.
+
+    Pages of any length are read whole, and repeated rows each get their text. An input column
+    called ``text`` is replaced, all others are kept, and an empty table stays empty.
     """
 
     def extract(some: pa.Array) -> pa.Array:

@@ -71,7 +71,9 @@ def plan_mixture(
     The columns are ``doc_id``, ``source``, ``size`` in words, its source's ``source_size`` and
     ``target``, the words ``taken`` with repeats counted, and the ``(start, stop)`` word ranges of
     those ``pieces``. A null text has size 0, and null is a source like any other. Rows that agree
-    in id, text and source are one document. The result depends only on the rows and the seed.
+    in id, text and source are one document. The result depends only on the rows and the seed: equal
+    quotients go to the first source by name, and a text longer than a shard is cut like any other.
+    Other columns are ignored, and an empty table gives no rows.
     """
     plan = _plan(docs, mixture, id_col, text_col, source_col)
     names = ["doc_id", "origin.source", "size", "source_size", "target", "taken", "pieces"]
@@ -87,7 +89,8 @@ def mix_documents(
 ) -> DataFrame:
     """The mix itself: a row of ``docs`` for each piece of ``plan_mixture``, with the piece's text.
 
-    A document appears once per time that it is taken, under its own id, or not at all.
+    A document appears once per time that it is taken, under its own id, or not at all. All its
+    other columns are kept.
     """
     plan = _plan(docs, mixture, id_col, text_col, source_col).select(*_KEY, "size", "pieces")
     rows = docs.select(*_key(id_col, text_col, source_col), F.struct("*").alias("row"))

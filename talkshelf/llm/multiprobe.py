@@ -63,7 +63,8 @@ def nearest_by_cosine(
 
     A row takes no part if its id is null, or its vector is null, empty, zero, holds a null or
     non-finite component, or has another length than most items. An id that occurs several times
-    counts once, with its least vector.
+    counts once, with its least vector. Other columns are ignored, and an empty table on either side
+    gives no rows.
     """
     if min(k, tables, bucket_items) < 1 or not 0 < recall < 1:
         raise ValueError("k, tables and bucket_items must be positive, and recall between 0 and 1")

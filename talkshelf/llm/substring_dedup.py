@@ -54,7 +54,8 @@ def remove_repeated_passages(
 
     Null texts stay null, and texts shorter than a window stay as they are. Rows that agree in id
     and text are one document and all get its result. ``frames.document_key`` orders rows that share
-    an id or have none.
+    an id or have none. Input columns with the names of the three new ones are replaced, all others
+    are kept, and an empty table stays empty.
     """
     if not 1 <= window < 2**16:
         raise ValueError("a window must have between 1 and 65,535 words")

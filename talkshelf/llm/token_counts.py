@@ -64,6 +64,9 @@ def count_tokens(
     ``sentencepiece``. No special tokens are added, those in the text are treated as the library
     does by default, and nothing is truncated or padded. Null and empty texts have 0 tokens. The two
     lengths change only the memory and time needed, never the count.
+
+    Repeated rows each get their count. An input column called ``n_tokens`` is replaced, all others
+    are kept, and an empty table stays empty.
     """
     if not 1 <= overlap_chars <= chunk_chars:
         raise ValueError("an overlap must have at least one character and not exceed a chunk")
