@@ -48,7 +48,8 @@ COMMAS = ",\u060c\u3001\uff0c"
 # The length from which a paragraph earns full points, and the bonus for being marked as an article.
 PARAGRAPH_CHARS = 25
 ARTICLE_POINTS = 25
-# What a sibling needs: this share of the best container's points, and at most this share of links.
+# What a sibling needs: points, a share of the best container's, and at most this share of links.
+SIBLING_POINTS = 10
 SIBLING_SHARE = 0.2
 MAX_LINK_DENSITY = 0.5
 
@@ -186,6 +187,7 @@ class _Scores:
                 for totals in (self.earned, self.chars, linked):
                     totals[element.parent] += totals[element]
         self.link_density = {element: linked[element] / n for element, n in self.chars.items()}
+        self.branching = {element.parent for element in self.chars}
 
     def best_container(self, marked: set[Element]) -> Element:
         """The element of the highest score, widened to the article that it is a part of."""
@@ -207,12 +209,16 @@ class _Scores:
 
     def continues(self, sibling: Element, best: Element) -> bool:
         """Whether a sibling of the best container belongs to the same text."""
-        density = self.link_density[sibling]
-        weighty = self.earned[sibling] * (1 - density) >= SIBLING_SHARE * self.earned[best]
-        same_class = sibling.attributes.get("class") == best.attributes.get("class")
-        alike = sibling.tag == best.tag and same_class
-        if _is_article(best):
-            return alike and weighty
-        if sibling.tag in _TEXT_BLOCKS or (alike and "class" in best.attributes):
-            return density <= MAX_LINK_DENSITY
-        return weighty and density <= MAX_LINK_DENSITY
+        classes = sibling.attributes.get("class"), best.attributes.get("class")
+        alike = sibling.tag == best.tag and classes[0] == classes[1]
+        if self.link_density[sibling] > MAX_LINK_DENSITY or (_is_article(best) and not alike):
+            return False
+        are_paragraphs = self.branching.isdisjoint([sibling, best])
+        in_series = alike and (classes[0] or best.tag == "section" or are_paragraphs)
+        if sibling.tag in _TEXT_BLOCKS or (in_series and not _is_article(best)):
+            return True
+        # Comments and teasers each have a box of their own, so less of their points comes through.
+        nearness = [self.passed[element] / self.earned[element] for element in (sibling, best)]
+        points = self.earned[sibling] * (1 - self.link_density[sibling])
+        weighty = points >= max(SIBLING_POINTS, SIBLING_SHARE * self.earned[best])
+        return weighty and nearness[0] > 0.75 * nearness[1]

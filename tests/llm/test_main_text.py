@@ -35,9 +35,12 @@ LINKS = f"<div><ul>{f'<li><a href=/x>{NOISE}</a>' * 8}</ul></div>"
         f"<div>{ONE}<br><br>Later<div class=ad-slot>{NOISE}</div>{TWO}<hr>End.</div>",
         f"<title>{NOISE}</title><script>'</p>{NOISE}'</script><!-- <p>{NOISE} -->{STORY}<p cla",
         f"<div>{STORY}<p hidden>{NOISE}<p style='display: none'>{NOISE}</div><style>p {{ a: b",
+        f"<div>{NOISE}</div><div>{STORY}</div><div>{f'<div><p>{NOISE}</div>' * 3}</div>",
+        f"<div><section><p>{ONE}<h2>Later</h2><p>{TWO}</section><section><p>End.</div>{LINKS}",
+        f"{LINKS}<div><div>{ONE} Later {TWO}</div><div>End.</div></div>",
         "<div><b>" * 20_000 + STORY,
     ],
-    ids=range(13),
+    ids=range(16),
 )
 def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == TEXT
@@ -65,6 +68,11 @@ def test_any_soup_gives_trimmed_text(fragments):
     assert text == " ".join(text.split())
 
 
+def test_an_article_goes_on_in_a_weighty_sibling():
+    page = f"<div class=a>{STORY * 3}</div><div>{NOISE}</div><div class=b>{STORY * 2}</div>"
+    assert main_text(page) == " ".join([TEXT] * 5)
+
+
 def test_null_empty_long_and_repeated_pages(spark):
     rows = [(1, None), (2, ""), (3, "<nav>Home"), (4, STORY), (4, STORY), (None, STORY * 9999)]
     pages = spark.createDataFrame(rows, "page_id BIGINT, html STRING").selectExpr("*", "1 AS text")
