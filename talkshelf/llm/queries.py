@@ -39,7 +39,8 @@ def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class and number of links, at a Jaccard index of 0.8 over five words."""
-    return jaccard_join(_read(spark, data_dir, "documents", "doc_id", "text"))
+    classes = jaccard_join(_read(spark, data_dir, "documents", "doc_id", "text"))
+    return classes.select("doc_id", "class_id", "n_links")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
