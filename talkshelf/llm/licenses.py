@@ -7,36 +7,34 @@ neighbouring one. Neighbouring diagonals are merged, and the span of each group
 votes is verified against the document's words.
 """
 
-import math
-import re
+import string
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from talkshelf.functions.expressions import ColumnOrName, computed_once
-from talkshelf.llm.frames import document_key, saved, whole_text
+from talkshelf.llm.arrays import lists, owners, ranges, small_batches
+from talkshelf.llm.frames import document_key, map_texts, saved, whole_text
 from talkshelf.llm.license_texts import TEMPLATES, Template
+from talkshelf.llm.words import Words, byte_strings, raw_bytes
 from talkshelf.operators.joins import narrow_to
 
-# Digits, the letters A to Z in either case, and all that lies beyond ASCII.
-LICENSE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-
 # The words in a k-gram; a shorter template is one k-gram of its own length.
 GRAM_WORDS = 3
 
-# The templates' k-grams are broadcast, so their number is checked.
+# The templates travel to every task, so their length is checked.
 MAX_TEMPLATE_WORDS = 1_000_000
 
 _KEY = ["doc", "variant"]
+_MATCH = "start BIGINT, stop BIGINT, label STRING, template BIGINT, score DOUBLE"
 
-
-def license_words(text: ColumnOrName) -> Column:
-    """The words of a text, with only the letters A to Z put in lower case."""
-    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return F.regexp_extract_all(F.translate(text, upper, upper.lower()), F.lit(LICENSE_WORD), 0)
+# What each byte is read as: A to Z in lower case, and the rest of ASCII but digits as a space.
+_READ_AS = np.frombuffer(bytes(range(256)).lower(), np.uint8).copy()
+_READ_AS[[b for b in range(128) if chr(b) not in string.ascii_letters + string.digits]] = ord(" ")
 
 
 def scan_licenses(
@@ -47,32 +45,34 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words`` and its ``matches`` in the order of the text.
 
+    Words are runs of digits, of the letters A to Z in either case, and of all beyond ASCII.
     A match has ``start`` and ``stop`` in words from 0, its ``label``, the ``template``'s number and
     a ``score``: the words that span and template have in common and in order, as a share of the
     longer of the two. A template that must match exactly is reported at every place where it
     stands, even where places overlap.
 
     A null or empty text has no words and no matches. Rows that agree in id and text are one
-    document.
+    document. Other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(
         *document_key(id_col, text_col),
         F.col(id_col).alias("doc_id"),
         whole_text(text_col).alias("text"),
     )
-    patterns, gram_sizes = _patterns(docs, templates)
-    spans = saved(_candidate_spans(_votes(texts, patterns, gram_sizes)), "spans")
-    matches = _verified(spans, texts, patterns).groupBy(*_KEY)
-    match = F.struct("start", "stop", "label", "template", "score")
-    matches = matches.agg(F.sort_array(F.collect_list(match)).alias("matches"))
-    n_words = F.regexp_count("text", F.lit(LICENSE_WORD)).cast("long").alias("n_words")
+    spans = saved(_candidate_spans(_votes(texts, _template_grams(templates))), "spans")
+    bodies = narrow_to(texts.select(*_KEY, "text"), spans, _KEY).dropDuplicates(_KEY)
+    matches = bodies.join(spans, _KEY).mapInArrow(
+        partial(_verify, templates=templates),
+        f"doc BIGINT, variant INT, matches ARRAY<STRUCT<{_MATCH}>>",
+    )
+    n_words = map_texts("text", lambda: _word_counts, "BIGINT").alias("n_words")
     counted = texts.select(*_KEY, "doc_id", n_words).distinct()
     return counted.join(matches, _KEY, "left").select(
-        "doc_id", "n_words", F.coalesce("matches", F.array()).alias("matches")
+        "doc_id", "n_words", F.coalesce(F.sort_array("matches"), F.array()).alias("matches")
     )
 
 
-def common_words(first: Sequence[str], second: Sequence[str]) -> int:
+def common_words(first: Sequence, second: Sequence) -> int:
     """The length of the longest common subsequence, by Hyyrö's bit-parallel method (2004)."""
     places = Counter()
     for place, word in enumerate(second):
@@ -84,47 +84,58 @@ def common_words(first: Sequence[str], second: Sequence[str]) -> int:
     return len(second) - unmatched.bit_count()
 
 
-def _patterns(docs: DataFrame, templates: Sequence[Template]) -> tuple[DataFrame, list[int]]:
-    """The templates as a table, and the sizes of k-gram that they use."""
-    rows = []
-    for number, (label, text, min_score) in enumerate(templates):
-        words = re.findall(LICENSE_WORD, text.encode().lower().decode())
-        if not words or not 0.5 < min_score <= 1:
-            raise ValueError(f"template {label} needs words and a least score in (0.5, 1]")
-        size = min(GRAM_WORDS, len(words))
-        # An edit moves the diagonal by one at most, and spoils at most ``size`` k-grams.
-        drift = math.floor(len(words) * (1 / min_score - 1) + 1e-9)
-        min_votes = max(len(words) - size + 1 - drift * size, 1)
-        rows.append((number, label, words, float(min_score), size, drift, min_votes))
-    if not 0 < sum(len(row[2]) for row in rows) <= MAX_TEMPLATE_WORDS:
-        raise ValueError(f"the templates must have between 1 and {MAX_TEMPLATE_WORDS:,} words")
-    names = ["template", "label", "wording", "min_score", "size", "drift", "min_votes"]
-    table = pa.table(dict(zip(names, map(list, zip(*rows)))))
-    return docs.sparkSession.createDataFrame(table), sorted(set(table["size"].to_pylist()))
+def _words(texts: pa.Array) -> Words:
+    data, edges = raw_bytes(texts)
+    return Words(byte_strings(_READ_AS[data], edges))
 
 
-def _grams(rows: DataFrame, words: str, sizes: Sequence[int]) -> DataFrame:
-    """Replace an array of words by a row for each ``place``, ``gram_size`` and ``gram`` hash."""
-    shifted = [F.slice(words, n + 1, F.size(words)).alias(f"w{n}") for n in range(max(sizes))]
-    others = [name for name in rows.columns if name != words]
-    runs = rows.select(*others, F.posexplode(F.arrays_zip(*shifted)).alias("place", "run"))
-    hashes = [F.xxhash64(*(f"run.w{n}" for n in range(size)), F.lit(size)) for size in sizes]
-    grams = runs.select(*others, "place", F.posexplode(F.array(*hashes)).alias("kind", "gram"))
-    return grams.withColumn("gram_size", F.get(F.lit(list(sizes)), "kind"))
+def _word_counts(texts: pa.Array) -> pa.Array:
+    return pa.array(_words(texts).counts)
 
 
-def _votes(texts: DataFrame, patterns: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Per document, template and diagonal, the number of hits and the words that they span."""
-    known = _grams(patterns.withColumn("length", F.size("wording")), "wording", sizes)
-    known = known.where("gram_size = size AND place + size <= length").selectExpr(
-        "gram", "place AS template_place", "template", "size", "drift", "min_votes"
+def _template_grams(templates: Sequence[Template]) -> pa.Table:
+    """Every k-gram of every template, with its place and what a match of the template needs."""
+    words = _words(pa.array([template.text for template in templates], pa.string()))
+    min_scores = np.array([template.min_score for template in templates], float)
+    if not 0 < words.counts.sum() <= MAX_TEMPLATE_WORDS:
+        raise ValueError(f"the templates must have between 1 and {MAX_TEMPLATE_WORDS:,} words")
+    if not ((words.counts > 0) & (min_scores > 0.5) & (min_scores <= 1)).all():
+        raise ValueError("every template needs words, and a least score above 0.5 and at most 1")
+    size = np.minimum(words.counts, GRAM_WORDS)
+    grams = words.counts - size + 1
+    # An edit moves the diagonal by one at most, and spoils at most ``size`` k-grams.
+    drift = np.floor(words.counts * (1 / min_scores - 1) + 1e-9).astype(np.int64)
+    template, word = owners(grams), ranges(words.firsts, grams)
+    names = words.grams(*range(1, GRAM_WORDS + 1))
+    return pa.table(
+        {
+            "gram": names[word, size[template] - 1].view(np.int64),
+            "template": template,
+            "template_place": word - words.firsts[template],
+            "size": size[template],
+            "drift": drift[template],
+            "min_votes": np.maximum(grams - drift * size, 1)[template],
+        }
     )
-    grams = _grams(texts.select(*_KEY, license_words("text").alias("words")), "words", sizes)
-    hits = grams.select(*_KEY, "place", "gram").join(F.broadcast(known), "gram")
+
+
+def _votes(texts: DataFrame, known: pa.Table) -> DataFrame:
+    """Per document, template and diagonal, the number of hits and the words that they span."""
+    sizes = known["size"].unique().to_pylist()
+
+    def hashes(some: pa.Array) -> pa.Array:
+        words = _words(some)
+        return lists(words.grams(*sizes).ravel().view(np.int64), words.counts * len(sizes))
+
+    # A plain explode would make Spark hash every text once more, to filter out empty arrays.
+    each = F.posexplode_outer(map_texts("text", lambda: hashes, "ARRAY<BIGINT>"))
+    grams = texts.select(*_KEY, each.alias("number", "gram"))
+    hits = grams.join(F.broadcast(texts.sparkSession.createDataFrame(known)), "gram")
+    hits = hits.withColumn("place", F.expr(f"number div {len(sizes)}"))
     diagonal = (F.col("place") - F.col("template_place")).alias("diagonal")
     return hits.groupBy(*_KEY, "template", "drift", "min_votes", diagonal).agg(
         F.count("*").alias("votes"),
-        F.min("place").cast("long").alias("start"),
+        F.min("place").alias("start"),
         F.max(F.col("place") + F.col("size")).alias("stop"),
     )
 
@@ -141,21 +152,27 @@ def _candidate_spans(votes: DataFrame) -> DataFrame:
     return merged.where("votes >= min_votes").groupBy(*_KEY).agg(spans)
 
 
-def _verified(spans: DataFrame, texts: DataFrame, patterns: DataFrame) -> DataFrame:
-    """The spans whose words align well enough with their template's."""
-
-    @F.arrow_udf("DOUBLE")
-    def alignment(found: pa.Array, wording: pa.Array) -> pa.Array:
-        both = zip(found.to_pylist(), wording.to_pylist())
-        return pa.array([common_words(a, b) / max(len(a), len(b)) for a, b in both], pa.float64())
-
-    def with_words(span: Column) -> Column:
-        start, length = (span.start + 1).cast("int"), (span.stop - span.start).cast("int")
-        return span.withField("found", F.slice("words", start, length))
-
-    bodies = narrow_to(texts.select(*_KEY, "text"), spans, _KEY).dropDuplicates(_KEY)
-    read = bodies.join(spans, _KEY).withColumn("words", computed_once(license_words("text")))
-    found = read.select(*_KEY, F.inline(F.transform("spans", with_words)))
-    scored = found.join(F.broadcast(patterns), "template")
-    score = computed_once(alignment("found", "wording"))
-    return scored.withColumn("score", score).where("score >= min_score")
+def _verify(
+    batches: Iterator[pa.RecordBatch], templates: Sequence[Template]
+) -> Iterator[pa.RecordBatch]:
+    """Keep the spans whose words align well enough with their template's."""
+    wordings = [_words(pa.array([template.text])).spellings().to_pylist() for template in templates]
+    labels = pa.array([template.label for template in templates])
+    min_scores = np.array([template.min_score for template in templates], float)
+
+    def alignment(found: pa.Array, wording: list[bytes]) -> float:
+        return common_words(found.to_pylist(), wording) / max(len(found), len(wording))
+
+    for batch in small_batches(batches):
+        words, spans = _words(batch["text"]), batch["spans"]
+        row, spelt = owners(spans.value_lengths().to_numpy()), words.spellings()
+        template, start, stop = (field.to_numpy() for field in spans.flatten().flatten())
+        places = zip(words.firsts[row] + start, words.firsts[row] + stop, template)
+        score = np.array([alignment(spelt[a:b], wordings[number]) for a, b, number in places])
+        good = score >= min_scores[template]
+        matches = pa.StructArray.from_arrays(
+            [start, stop, labels.take(template), template, score],
+            ["start", "stop", "label", "template", "score"],
+        )
+        per_text = lists(matches.filter(good), np.bincount(row[good], minlength=len(batch)))
+        yield batch.select(_KEY).append_column("matches", per_text)

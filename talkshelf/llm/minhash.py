@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from talkshelf.llm.arrays import offsets, ranges, scramble
-from talkshelf.llm.words import Words, gram_names
+from talkshelf.llm.words import Words
 
 # Each MinHash value keeps 16 bits, so that a band of four is one 64-bit integer.
 BAND_VALUES = 4
@@ -69,12 +69,8 @@ class Similarity:
     def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The 64-bit names of the texts' shingles, and the offsets at which each text's begin."""
         words = Words(pc.utf8_lower(texts) if self.fold_case else texts)
-        gap = self.shingle_words - 1
-        firsts = words.firsts + gap * np.arange(len(texts))
-        padded = np.zeros(words.counts.sum() + gap * len(texts), np.uint64)
-        padded[ranges(firsts, words.counts)] = words.names()[0]
-        counts = np.maximum(words.counts - gap, words.counts > 0)
-        return gram_names(padded, self.shingle_words)[ranges(firsts, counts)], offsets(counts)
+        counts = np.maximum(words.counts - self.shingle_words + 1, words.counts > 0)
+        return words.grams(self.shingle_words)[ranges(words.firsts, counts), 0], offsets(counts)
 
     def signatures(self, texts: pa.Array) -> np.ndarray:
         """One row of bands for each of some texts, all of which have a word."""

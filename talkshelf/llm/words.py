@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from talkshelf.functions.expressions import ColumnOrName
-from talkshelf.llm.arrays import combine, offsets
+from talkshelf.llm.arrays import combine, offsets, ranges
 
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -54,14 +54,25 @@ class Words:
         edges = np.searchsorted(self._starts, self._text_edges)
         self.firsts, self.counts = edges[:-1], np.diff(edges)
 
+    def spellings(self) -> pa.LargeBinaryArray:
+        """The bytes of each word."""
+        return byte_strings(self._data[self._in_word], offsets(self._stops - self._starts))
+
     def names(self) -> np.ndarray:
         """The 128-bit hash of each word, as two rows of 64-bit halves."""
-        words = byte_strings(self._data[self._in_word], offsets(self._stops - self._starts))
-        coded = words.dictionary_encode()
+        coded = self.spellings().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         halves = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, distinct)), "<u8")
         return halves.reshape(-1, 2).T.take(coded.indices.to_numpy(), axis=1)
 
+    def grams(self, *sizes: int) -> np.ndarray:
+        """Per word and size, a name for that many words from it on; blanks follow a text's end."""
+        gap = max(sizes) - 1
+        places = ranges(self.firsts + gap * np.arange(len(self.counts)), self.counts)
+        padded = np.zeros(len(places) + gap * len(self.counts), np.uint64)
+        padded[places] = self.names()[0]
+        return np.column_stack([gram_names(padded, size)[places] for size in sizes])
+
     def without(self, text: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
         """The texts less some ordered, separate ranges of their words and the space after each."""
         begin = self._starts[self.firsts[text] + starts]
