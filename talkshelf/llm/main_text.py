@@ -45,9 +45,11 @@ _TEXT_BLOCKS = _PARAGRAPHS | frozenset("blockquote dl figure ol table tbody thea
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 # Latin, Arabic, ideographic and full-width commas.
 COMMAS = ",\u060c\u3001\uff0c"
-# The length from which a paragraph earns full points, and the bonus for being marked as an article.
+# The length from which a paragraph earns full points.
 PARAGRAPH_CHARS = 25
+# The bonuses for being marked as an article, and for being less than the whole page.
 ARTICLE_POINTS = 25
+PART_POINTS = 5
 # What a sibling needs: points, a share of the best container's, and at most this share of links.
 SIBLING_POINTS = 10
 SIBLING_SHARE = 0.2
@@ -193,8 +195,8 @@ class _Scores:
         """The element of the highest score, widened to the article that it is a part of."""
 
         def score(element: Element) -> float:
-            points = self.passed[element] + ARTICLE_POINTS * (element in marked)
-            return points * (1 - self.link_density[element])
+            bonus = ARTICLE_POINTS * (element in marked) + PART_POINTS * bool(element.parent)
+            return (self.passed[element] + bonus) * (1 - self.link_density[element])
 
         best = around = max(self.passed, key=score)
         while around and around.tag != "article":
