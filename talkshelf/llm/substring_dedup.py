@@ -119,7 +119,8 @@ def _find(
 
     def within_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            for records in records_of(batch):
+            is_new_document = changes(*(batch[name].to_numpy() for name in _KEY))
+            for records in records_of(batch.filter(is_new_document)):
                 held, found = settle(records)
                 yield _pack(held, held["name"] % buckets, False)
                 yield settled(found)
