@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talkshelf.llm.arrays import changes, lists, matrix, owners, pairs, runs
+from talkshelf.llm.arrays import SLICE_PAIRS, changes, lists, matrix, owners, runs
 from talkshelf.llm.frames import saved
 from talkshelf.llm.neighbours import (
     HITS,
@@ -40,6 +40,9 @@ QUERIES_AT_ONCE = 32
 SLOT_WIDTH = 2.5
 BITS_PER_HASH = 0.85
 
+# More than a cosine from a matrix product can differ from one computed directly.
+_ROUNDING = 1e-9
+
 
 def nearest_by_cosine(
     items: DataFrame,
@@ -87,7 +90,7 @@ def nearest_by_cosine(
             index,
             probes.withColumn("part", part).drop("parts"),
             ["cell", "part"],
-            partial(_cell_searcher, k=k, skip_own_id=skip_own_id),
+            partial(_Cell, k=k, skip_own_id=skip_own_id),
             HITS.format(score="DOUBLE"),
         )
 
@@ -228,34 +231,59 @@ def _route(
             yield copies.append_column("buckets", lists(key[order], sizes))
 
 
-def _cell_searcher(
-    items: pa.RecordBatch, k: int, skip_own_id: bool
-) -> Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]:
-    items = items.select(["bucket", "id", "vector"]).sort_by("bucket")
-    buckets, ids = items["bucket"].to_numpy(), items["id"].to_numpy()
-    vectors, norms = _with_norms(matrix(items["vector"]))
-
-    def answer(asked: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        query_ids, floors = asked["id"].to_numpy(), asked["floor"].fill_null(-math.inf).to_numpy()
-        query_vectors, query_norms = _with_norms(matrix(asked["vector"]))
-        # A query that names no buckets reads the whole cell.
-        reads_all = np.flatnonzero(asked["buckets"].is_null().to_numpy(zero_copy_only=False))
-        keys = asked["buckets"].flatten().to_numpy()
-        prober = owners(asked["buckets"].value_lengths().fill_null(0).to_numpy())
-        prober = np.append(prober, reads_all)
-        starts = np.append(buckets.searchsorted(keys), np.full(len(reads_all), 0))
-        stops = np.append(buckets.searchsorted(keys, "right"), np.full(len(reads_all), len(ids)))
-        for probe, item in pairs(starts, stops):
-            query = prober[probe]
+class _Cell:
+    """The items of one cell, by bucket. Called with a batch of queries, it yields their hits."""
+
+    def __init__(self, items: pa.RecordBatch, k: int, skip_own_id: bool) -> None:
+        items = items.select(["bucket", "id", "vector"]).sort_by("bucket")
+        self._buckets, self._ids = items["bucket"].to_numpy(), items["id"].to_numpy()
+        self._vectors, self._norms = _with_norms(matrix(items["vector"]))
+        self._k, self._skip_own_id = k, skip_own_id
+
+    def __call__(self, asked: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ids, floors = asked["id"].to_numpy(), asked["floor"].fill_null(-math.inf).to_numpy()
+        vectors, norms = _with_norms(matrix(asked["vector"]))
+        for query, item in self._contenders(asked["buckets"], vectors / norms[:, None], floors):
             # Row by row, equal vectors get equal scores wherever they lie, as ties require.
-            score = np.einsum("ij,ij->i", query_vectors[query], vectors[item])
-            score /= query_norms[query] * norms[item]
-            good = (score >= floors[query]) & ~(skip_own_id & (query_ids[query] == ids[item]))
-            hits = query_ids[query[good]], ids[item[good]], score[good]
-            best = best_hits(*hits, k)
+            score = np.einsum("ij,ij->i", vectors[query], self._vectors[item])
+            hits = ids[query], self._ids[item], score / (norms[query] * self._norms[item])
+            if self._skip_own_id:
+                hits = [part[hits[0] != hits[1]] for part in hits]
+            best = best_hits(*hits, self._k)
             yield pa.record_batch([part[best] for part in hits], ["query_id", "vec_id", "score"])
 
-    return answer
+    def _contenders(
+        self, buckets: pa.ListArray, units: np.ndarray, floors: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Some at a time, the pairs of query and item that a matrix product cannot rule out."""
+        found, count = [], 0
+        for queries, members in self._visits(buckets):
+            rough = units[queries] @ self._vectors[members].T / self._norms[members]
+            cutoff = floors[queries]
+            if rough.shape[1] > self._k:
+                cutoff = np.maximum(cutoff, np.partition(rough, ~self._k)[:, ~self._k])
+            row, column = np.nonzero(rough >= cutoff[:, None] - _ROUNDING)
+            found.append([queries[row], members.start + column])
+            if (count := count + len(row)) >= SLICE_PAIRS:
+                yield np.concatenate(found, axis=1)
+                found, count = [], 0
+        if count:
+            yield np.concatenate(found, axis=1)
+
+    def _visits(self, buckets: pa.ListArray) -> Iterator[tuple[np.ndarray, slice]]:
+        """Each probed bucket with some of its queries; a query that names none reads everything."""
+        keys = buckets.flatten().to_numpy()
+        reads_all = np.flatnonzero(buckets.is_null().to_numpy(zero_copy_only=False))
+        query = np.append(owners(buckets.value_lengths().fill_null(0).to_numpy()), reads_all)
+        start = np.append(self._buckets.searchsorted(keys), np.zeros_like(reads_all))
+        stop = self._buckets.searchsorted(keys, "right")
+        stop = np.append(stop, np.full_like(reads_all, len(self._ids)))
+        order = np.lexsort([stop, start])
+        query, start, stop = np.array([query, start, stop])[:, order[stop[order] > start[order]]]
+        for head, size in zip(*runs(changes(start, stop))):
+            step = max(SLICE_PAIRS // (stop[head] - start[head]), 1)
+            for first in range(head, head + size, step):
+                yield query[first : min(first + step, head + size)], slice(start[head], stop[head])
 
 
 def _with_norms(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
