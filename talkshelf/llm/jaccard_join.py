@@ -1,14 +1,15 @@
 """Linking all documents whose word shingles are similar, and grouping the linked ones.
 
-Copies of a text are one *node*. Nodes that share a band of their MinHash signatures fall into one
-bucket, and a large bucket is cut into *tiles*: pairs of blocks that each fit a task. Pairs of nodes
-exist only inside a tile, a few thousand at a time, and are never rows. Each tile is visited twice:
-with signatures alone, to learn which nodes have a plausible partner, and then with the texts of
-just those nodes, to verify the pairs exactly.
+Copies of a text are one *node*, known by the key of its first document. Nodes that share a band of
+their MinHash signatures fall into one bucket, and a large bucket is cut into *tiles*: pairs of
+blocks that each fit a task. Pairs of nodes exist only inside a tile and are never rows. Each tile
+is visited twice: with signatures alone, to learn which nodes have a plausible partner, and then
+with the texts of just those nodes, to verify the pairs exactly.
 """
 
 from collections.abc import Iterator
 from functools import cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +21,30 @@ from talkshelf.llm.frames import document_key, map_texts, saved, whole_text
 from talkshelf.llm.minhash import Similarity
 from talkshelf.llm.words import WORD
 from talkshelf.operators.graph import connected_components
-from talkshelf.operators.joins import narrow_to, salted_join
+from talkshelf.operators.joins import SALTS, narrow_to
 
 # A block holds about this much text, and each node counts as at least 1/BLOCK_NODES of it.
 BLOCK_BYTES = 2 * 2**20
 BLOCK_NODES = 512
 
 # A bucket's nodes are dealt into as many parts as a 64-bit mask can name.
-_SALTS = 64
+_BUCKET_SALTS = 64
 
 _KEY = ["doc", "variant"]
 _TILE = ["band", "bucket", "low", "high"]
+_MEMBER = ["on_right", *_KEY, "signature", "copies"]
+
+
+class _Graph(NamedTuple):
+    """All ``documents``, their ``nodes``, the nodes' ``links`` per tile, and the ``roots``.
+
+    ``roots`` has the least node of its class for each node but that one.
+    """
+
+    documents: DataFrame
+    nodes: DataFrame
+    links: DataFrame
+    roots: DataFrame
 
 
 def jaccard_join(
@@ -39,7 +53,7 @@ def jaccard_join(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``class_id``, ``n_links`` and ``class_size``.
+    """One row per document: ``doc_id``, ``class_id`` and ``n_links``.
 
     ``n_links`` counts the other documents that are similar to it, copies included. A class is all
     that chains of links connect, and ``class_id`` is its smallest id.
@@ -49,8 +63,20 @@ def jaccard_join(
     document. A class whose documents all lack an id has the stand-in of ``frames.document_key`` as
     its ``class_id``. Other columns are ignored, and an empty table gives no rows.
     """
-    classes = _classes(docs, similarity, id_col, text_col)
-    return classes.select("doc_id", F.col("leader.doc").alias("class_id"), "n_links", "class_size")
+    documents, nodes, links, roots = _graph(docs, similarity, id_col, text_col)
+    facts = nodes.select(*_KEY, "digest", "salts", (F.col("copies") - 1).alias("links"))
+    for more in (links.drop("root"), roots):
+        facts = facts.unionByName(more, allowMissingColumns=True)
+    linked = facts.groupBy(*_KEY).agg(
+        *(F.max(name).alias(name) for name in ("digest", "salts", "root")),
+        F.sum("links").alias("n_links"),
+    )
+    by_text = linked.where("n_links > 0").selectExpr(
+        "digest", "explode(salts) AS salt", "coalesce(root.doc, doc) AS class_id", "n_links"
+    )
+    return documents.join(by_text, ["digest", "salt"], "left").selectExpr(
+        "doc_id", "coalesce(class_id, doc) AS class_id", "coalesce(n_links, 0) AS n_links"
+    )
 
 
 def drop_near_duplicates(
@@ -63,50 +89,29 @@ def drop_near_duplicates(
 
     Null and blank texts all stay, and of repeated rows one does.
     """
-    classes = _classes(docs, similarity, id_col, text_col)
-    leaders = classes.where(F.col("leader") == F.struct(*_KEY)).select(*_KEY)
+    documents, nodes, _, roots = _graph(docs, similarity, id_col, text_col)
+    blank = documents.where("signature IS NULL").select(*_KEY)
+    leaders = nodes.select(*_KEY).unionByName(blank).join(roots, _KEY, "left_anti")
     rows = docs.select(*document_key(id_col, text_col), F.struct("*").alias("row"))
     return rows.dropDuplicates(_KEY).join(leaders, _KEY).select("row.*")
 
 
-def _classes(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
-    """Each document's key, id, number of links and class size, and the least key of its class."""
+def _graph(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> _Graph:
     texts = docs.select(
         *document_key(id_col, text_col),
         F.col(id_col).alias("doc_id"),
         whole_text(text_col).alias("text"),
     )
-    sketches = saved(_sketches(texts, similarity), "sketches")
-    nodes = saved(_nodes(sketches), "nodes")
-    wanted = saved(_with_plausible_partner(nodes, similarity), "candidates")
-    links = saved(_verified(wanted, nodes, texts, similarity), "links")
-
-    degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
-    roots = connected_components(links.select("node", "root"))
-    linked = nodes.drop("signature").join(degrees, "node", "left").join(roots, "node", "left")
-    linked = linked.withColumns(
-        {
-            "root": F.coalesce("root", "node"),
-            "n_links": F.coalesce("links", F.lit(0)) + F.col("copies") - 1,
-        }
-    )
-    linked = saved(linked.where("n_links > 0"), "linked")
-    leaders = linked.groupBy("root").agg(
-        F.min(F.struct(*_KEY)).alias("leader"), F.sum("copies").alias("class_size")
-    )
-    by_text = salted_join(linked.select("root", "digest", "n_links"), leaders, ["root"], ["digest"])
-    members = sketches.select(*_KEY, "doc_id", "digest").distinct()
-    return salted_join(members, by_text, ["digest"], _KEY, "left").select(
-        *_KEY,
-        "doc_id",
-        F.coalesce("leader", F.struct(*_KEY)).alias("leader"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.coalesce("class_size", F.lit(1)).alias("class_size"),
-    )
+    documents = saved(_sketches(texts, similarity), "sketches")
+    nodes = saved(_nodes(documents), "nodes")
+    candidates = saved(_with_plausible_partner(nodes, similarity), "candidates")
+    links = saved(_verified(candidates, texts, similarity), "links")
+    roots = connected_components(links.select(F.struct(*_KEY).alias("node"), "root"))
+    return _Graph(documents, nodes, links, roots.select("node.*", "root"))
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's digest, length and signature; a text without words has no signature."""
+    """Each document's digest, length and signature; a text without words has no signature."""
 
     def sign(some: pa.Array) -> pa.Array:
         return lists(similarity.signatures(some).ravel(), np.full(len(some), similarity.bands))
@@ -118,41 +123,41 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
         *_KEY,
         "doc_id",
         F.unhex(F.left(F.sha2("text", 256), F.lit(32))).alias("digest"),
+        F.pmod(F.hash(*_KEY), F.lit(SALTS)).alias("salt"),
         F.octet_length("text").alias("bytes"),
         F.when(has_words, map_texts(signed, lambda: sign, "ARRAY<BIGINT>")).alias("signature"),
-    )
+    ).distinct()
 
 
-def _nodes(sketches: DataFrame) -> DataFrame:
-    """One numbered row per distinct text, with the key of its first document."""
-    by_text = sketches.where("signature IS NOT NULL").groupBy("digest", "bytes", "signature")
-    key = F.struct(*_KEY)
-    nodes = by_text.agg(F.min(key).alias("first"), F.count_distinct(*_KEY).alias("copies"))
-    number = F.monotonically_increasing_id().alias("node")
-    return nodes.select(number, "first.*", "digest", "bytes", "signature", "copies")
+def _nodes(documents: DataFrame) -> DataFrame:
+    """One row per distinct text, with its copies and the salts over which those are spread."""
+    by_text = documents.where("signature IS NOT NULL").groupBy("digest", "bytes", "signature")
+    nodes = by_text.agg(
+        F.min(F.struct(*_KEY)).alias("first"),
+        F.count("*").alias("copies"),
+        F.collect_set("salt").alias("salts"),
+    )
+    return nodes.select("first.*", "digest", "bytes", "signature", "copies", "salts")
 
 
 def _with_plausible_partner(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The tiles in which each node has a pair that survives pruning."""
-    members = _bucket_members(nodes).join(nodes.select("node", "bytes", "signature"), "node")
-    own, other = F.pmod(F.xxhash64("node", "band"), F.col("blocks")), F.col("other")
+    """The members of each tile that have a pair there which survives pruning."""
+    members = _bucket_members(nodes).join(nodes, _KEY)
+    own, other = F.pmod(F.xxhash64(*_KEY, "band"), F.col("blocks")), F.col("other")
     placed = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = placed.withColumns(
         {"low": F.least(own, other), "high": F.greatest(own, other), "on_right": own > other}
-    )
-    found = _gather(placed, F.lit(8 * similarity.bands), "signature").mapInArrow(
-        partial(_scout, similarity=similarity),
-        "band INT, bucket BIGINT, low BIGINT, high BIGINT, on_right BOOLEAN, node BIGINT",
-    )
-    return found.groupBy("node").agg(F.collect_list(F.struct(*_TILE, "on_right")).alias("tiles"))
+    ).select(*_TILE, *_MEMBER)
+    tiles = _gather(placed, F.lit(8 * similarity.bands))
+    return tiles.mapInArrow(partial(_scout, similarity=similarity), placed.schema)
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """The nodes of each bucket that has several, with the number of blocks that it needs."""
     share = F.least(F.greatest(F.col("bytes") / BLOCK_BYTES, F.lit(1 / BLOCK_NODES)), F.lit(1))
     entries = nodes.select(
-        "node",
-        F.pmod(F.hash("node"), F.lit(_SALTS)).alias("salt"),
+        *_KEY,
+        F.pmod(F.hash(*_KEY), F.lit(_BUCKET_SALTS)).alias("salt"),
         share.alias("share"),
         F.posexplode("signature").alias("band", "bucket"),
     )
@@ -161,29 +166,25 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
         F.ceil(F.sum("share")).alias("blocks"),
         F.expr("bit_or(shiftleft(1L, salt))").alias("salts"),
     )
-    salts = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda s: F.bit_get("salts", s) == 1)
+    possible = F.sequence(F.lit(0), F.lit(_BUCKET_SALTS - 1))
+    salts = F.filter(possible, lambda salt: F.bit_get("salts", salt) == 1)
     shared = buckets.where("size > 1").withColumn("salt", F.explode(salts))
     members = entries.join(shared.hint("shuffle_hash"), ["band", "bucket", "salt"])
-    return members.select("node", "band", "bucket", "blocks")
+    return members.select(*_KEY, "band", "bucket", "blocks")
 
 
-def _verified(
-    wanted: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
+def _verified(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Per tile and linked node, the documents that it is linked to and a node of its class."""
-    asked = nodes.join(wanted, "node")
-    bodies = narrow_to(texts.select(*_KEY, "text"), asked, _KEY).dropDuplicates(_KEY)
-    placed = asked.join(bodies, _KEY).select(
-        F.inline("tiles"), "node", "bytes", "signature", "copies", "text"
-    )
-    return _gather(placed, F.col("bytes"), "signature", "copies", "text").mapInArrow(
-        partial(_verify, similarity=similarity), "node BIGINT, root BIGINT, links BIGINT"
+    bodies = narrow_to(texts.select(*_KEY, "text"), candidates, _KEY).dropDuplicates(_KEY)
+    return _gather(candidates.join(bodies, _KEY), F.octet_length("text")).mapInArrow(
+        partial(_verify, similarity=similarity),
+        "doc BIGINT, variant INT, root STRUCT<doc: BIGINT, variant: INT>, links BIGINT",
     )
 
 
-def _gather(placed: DataFrame, weight: Column, *fields: str) -> DataFrame:
+def _gather(placed: DataFrame, weight: Column) -> DataFrame:
     """One row per tile, with its members and their size in bytes."""
-    members = F.collect_list(F.struct("on_right", "node", *fields)).alias("members")
+    members = F.collect_list(F.struct(*placed.drop(*_TILE).columns)).alias("members")
     return placed.repartition(*_TILE).groupBy(*_TILE).agg(members, F.sum(weight).alias("weight"))
 
 
@@ -224,20 +225,23 @@ def _scout(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterato
         for left, right in tiles.plausible_pairs(similarity):
             needed[left] = needed[right] = True
         places = tiles.rows.select(_TILE).take(tiles.tile[needed])
-        members = tiles.members.select(["on_right", "node"]).filter(needed)
-        yield pa.record_batch(places.columns + members.columns, [*_TILE, "on_right", "node"])
+        members = tiles.members.filter(needed)
+        yield pa.record_batch(places.columns + members.columns, _TILE + _MEMBER)
 
 
 def _verify(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     for tiles in _Tiles.each_in(batches):
         left, right = _similar_pairs(tiles, similarity)
-        node, copies = tiles.members["node"].to_numpy(), tiles.members["copies"].to_numpy()
-        links = np.zeros(len(node), np.int64)
+        keys, copies = tiles.members.select(_KEY), tiles.members["copies"].to_numpy()
+        links = np.zeros(len(keys), np.int64)
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
-        distinct, number = np.unique(node, return_inverse=True)
-        root = distinct[_least_connected(len(distinct), number[left], number[right])][number]
-        yield pa.record_batch({"node": node, "root": root, "links": links}).filter(links > 0)
+        _, member, node = np.unique(
+            np.column_stack(keys.columns), axis=0, return_index=True, return_inverse=True
+        )
+        root = keys.take(member[_least_connected(len(member), node[left], node[right])][node])
+        found = keys.append_column("root", root.to_struct_array()).append_column("links", links)
+        yield found.filter(links > 0)
 
 
 def _similar_pairs(tiles: _Tiles, similarity: Similarity) -> np.ndarray:

@@ -84,8 +84,8 @@ def kept_words(rows, window: int = 20) -> dict[int, list[str]]:
     return kept
 
 
-def jaccard_classes(rows, threshold: float = 0.8) -> dict[int, tuple[int, int, int]]:
-    """Each document's class id, links and class size, from all pairs that share a shingle."""
+def jaccard_classes(rows, threshold: float = 0.8) -> dict[int, tuple[int, int]]:
+    """Each document's class id and number of links, from all pairs that share a shingle."""
     sets, holders = {}, defaultdict(list)
     for doc_id, text in rows:
         words = split((text or "").lower())
@@ -100,7 +100,7 @@ def jaccard_classes(rows, threshold: float = 0.8) -> dict[int, tuple[int, int, i
             if classes[a] is not classes[b]:
                 joined = classes[a] | classes[b]
                 classes.update(dict.fromkeys(joined, joined))
-    return {n: (min(members), links[n], len(members)) for n, members in classes.items()}
+    return {n: (min(members), links[n]) for n, members in classes.items()}
 
 
 def library_encoding(file_name: str) -> tiktoken.Encoding:

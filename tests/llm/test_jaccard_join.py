@@ -12,7 +12,7 @@ from tests.support import records
 
 
 def by_id(result) -> dict[int, tuple]:
-    return {r["doc_id"]: (r["class_id"], r["n_links"], r["class_size"]) for r in records(result)}
+    return {r["doc_id"]: (r["class_id"], r["n_links"]) for r in records(result)}
 
 
 def surviving_share(shared: int, own: int) -> float:
@@ -37,7 +37,7 @@ def test_the_threshold_itself_links_and_chains_form_one_class(spark):
     # These have 125, 100, 80 and 63 shingles, each set inside the one before.
     rows = [(n, " ".join(words[:length])) for n, length in enumerate([129, 104, 84, 67])]
     found = by_id(joining.jaccard_join(corpus.documents(spark, rows)))
-    assert found == {0: (0, 1, 3), 1: (0, 2, 3), 2: (0, 1, 3), 3: (3, 0, 1)}
+    assert found == {0: (0, 1), 1: (0, 2), 2: (0, 1), 3: (3, 0)}
 
 
 def test_a_large_group_of_near_copies_keeps_every_link_across_tiles(spark, monkeypatch):
