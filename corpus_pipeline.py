@@ -26,12 +26,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts and texts without a letter go. A document without a label is judged like any other,
     but if none has a label, no language is known and all go.
     """
+    _use_small_batches(spark)
     judged = identify_language(_boxed(docs), fit_dictionaries(docs))
     return _unboxed(judged.where("NOT rejected"))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of copies, near copies or repeated rows, keep one row with the smallest id."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -40,6 +42,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents from which nothing is cut stay as they are, null and empty ones included.
     """
+    _use_small_batches(spark)
     cut = remove_repeated_passages(_boxed(docs)).where("n_removed = 0 OR n_removed < n_words")
     return _recounted(_unboxed(cut))
 
@@ -54,6 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every row's text by its token ``ids`` and ``n_tokens``; a null text has none."""
+    _use_small_batches(spark)
     vocabulary = Vocabulary.load(spark, vocabulary_path(TRAINING_VOCABULARY))
     encoded = encode_texts(docs, vocabulary).drop("text")
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
@@ -77,6 +81,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session sets a size, hand texts to Python 8 MB at a time from now on.
+
+    A batch is buffered several times over outside the JVM's heap, in every running task.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "8m")
+
+
 def _boxed(docs: DataFrame) -> DataFrame:
     """Put all but the text aside, where no column that an operator adds can replace any of it."""
     return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
