@@ -4,14 +4,13 @@ A text is split into pre-tokens, which are resolved in two tiers. Most are token
 minimal perfect hash finds them in one probe. The others are merged from their bytes, which form a
 linked list whose adjacent pairs wait in a heap, so that n bytes cost n log n steps.
 
-Letters and digits are those that the ``regex`` package knows. A character so new to Unicode that
-only one of ``regex`` and ``tiktoken`` knows it may be split differently; it still decodes exactly.
+Letters and digits are those of Unicode 16.0, as in ``tiktoken``. Later ones split like symbols.
 """
 
 import base64
 import heapq
 from array import array
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from itertools import chain, islice
 from typing import Self
 
@@ -32,6 +31,20 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 PIECES_AT_ONCE = 2**18
 
+# The letters and digits that the ``regex`` package knows from Unicode versions after 16.0.
+_TOO_NEW = (
+    "[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
+    "\ua7f1\uab6c\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f"
+    "\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3"
+    "\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20"
+    "\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128\U0001b168"
+    "\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4\U0001e6e5\U0001e6e7-\U0001e6ed"
+    "\U0001e6f0-\U0001e6f4\U0001e6fe\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead"
+    "\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
+)
+
 
 class Vocabulary:
     """Tokens with their ranks, which are both their ids and the order in which they are merged."""
@@ -57,12 +70,16 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array, memo: WorkerMemo) -> pa.ListArray:
         """The ids of each text. A text that comes alone may be huge, and is split bit by bit."""
+        has_new = pc.match_substring_regex(texts, _TOO_NEW).to_pylist()
         if len(texts) == 1:
-            matches, parts = self._split.finditer(texts[0].as_py()), [self._ids[:0]]
-            while some := [match[0] for match in islice(matches, PIECES_AT_ONCE)]:
+            pieces, parts = self._pre_tokens(texts[0].as_py(), has_new[0]), [self._ids[:0]]
+            while some := list(islice(pieces, PIECES_AT_ONCE)):
                 parts.append(self._resolve(some, memo)[0])
             return lists(np.concatenate(parts), [sum(map(len, parts))])
-        split = [self._split.findall(text) for text in texts.to_pylist()]
+        split = [
+            list(self._pre_tokens(text, new)) if new else self._split.findall(text)
+            for text, new in zip(texts.to_pylist(), has_new)
+        ]
         ids, sizes = self._resolve(list(chain.from_iterable(split)), memo)
         return lists(ids, np.diff(offsets(sizes)[offsets([len(found) for found in split])]))
 
@@ -74,6 +91,11 @@ class Vocabulary:
         joined = pc.binary_join(lists(tokens, ids.value_lengths().fill_null(0).to_numpy()), b"")
         return pc.if_else(ids.is_valid(), joined, None)
 
+    def _pre_tokens(self, text: str, has_new: bool) -> Iterator[str]:
+        """The pre-tokens one by one. The pattern sees a symbol for each character that is new."""
+        seen = regex.sub(_TOO_NEW, "\ufffd", text) if has_new else text
+        return (text[match.start() : match.end()] for match in self._split.finditer(seen))
+
     def _resolve(self, pieces: list[str], memo: WorkerMemo) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some pre-tokens, and how many each has. Each distinct one is resolved once."""
         coded = pa.array(pieces, pa.large_binary()).dictionary_encode()

@@ -1,9 +1,9 @@
 import hashlib
 import sys
-import unicodedata
 
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -44,13 +44,18 @@ def test_ids_are_those_of_the_library(encode, library, texts):
     assert encode(texts) == [library.encode_ordinary(text) for text in texts]
 
 
-def test_every_character_that_python_knows_splits_as_in_the_library(encode, library):
-    characters = map(chr, range(sys.maxunicode + 1))
-    texts = [f"{one}'s" for one in characters if unicodedata.category(one) not in ("Cn", "Cs")]
+def test_every_assigned_character_splits_as_in_the_library(encode, library):
+    code_points = "".join(map(chr, range(sys.maxunicode + 1)))
+    texts = [f"{one}'s" for one in regex.findall(r"[^\p{Cn}\p{Cs}]", code_points)]
     different = [t for t, ids in zip(texts, encode(texts)) if ids != library.encode_ordinary(t)]
     assert not different, f"{len(different)} characters, from U+{ord(different[0][0]):X} on"
 
 
+def test_new_letters_and_digits_split_alike_in_a_text_that_comes_alone(encode, library):
+    text = "it\u0558's 1\U00011de0's \U000323b0\U000323b1're \ufffd's"
+    assert encode([text]) == encode([text, "plain"])[:1] == [library.encode_ordinary(text)]
+
+
 def test_a_full_memo_forgets_without_changing_results(encode, library, monkeypatch):
     monkeypatch.setattr(memo, "MAX_ENTRIES", 3)
     for seed in range(3):
