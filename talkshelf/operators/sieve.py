@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from talkshelf.functions.expressions import first_that_applies
 from talkshelf.operators.dedup import keep_first
 from talkshelf.operators.joins import salted_join, skip_known
+from talkshelf.sources.folders import checkpoint
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -17,16 +20,24 @@ class Sieve:
     """The rows ``kept`` so far, told apart by their ``identity`` columns.
 
     A job that builds a table reads ``kept`` and pays nothing for the explanations. A job that
-    explains the table reads ``outcomes()`` of the same chain, so the two cannot drift apart.
+    explains the table reads ``outcomes()`` of the same chain. There all rows pass through every
+    step with one ``outcome`` column, which the first step to remove a row fills in. A step that
+    reads its rows more than once saves them first, so no step's plan holds those before it.
     """
 
     kept: DataFrame
     identity: Sequence[str]
-    removed: tuple[Callable[[], DataFrame], ...] = ()
+    judged: Callable[[], DataFrame] | None = None
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+    def transform(self, step: Step) -> Self:
         """Change the columns of the rows that are left."""
-        return replace(self, kept=step(self.kept))
+
+        def judge(rows: DataFrame) -> DataFrame:
+            rows = checkpoint(rows)
+            left, removed = rows.where("outcome IS NULL"), rows.where("outcome IS NOT NULL")
+            return step(left).unionByName(removed, allowMissingColumns=True)
+
+        return self._then(step(self.kept), judge)
 
     def reject(self, **reasons: Column) -> Self:
         """Remove the rows that meet a condition; the first one met names the outcome."""
@@ -34,38 +45,50 @@ class Sieve:
 
     def reject_for(self, reason: Column) -> Self:
         """Remove the rows that have a reason, which becomes their outcome."""
-        return self._then(
-            self.kept.where(reason.isNull()),
-            lambda: self.kept.withColumn("outcome", reason).where("outcome IS NOT NULL"),
-        )
+        return self._then(self.kept.where(reason.isNull()), lambda rows: _decided(rows, reason))
 
     def keep_first(self, key: str, order: Sequence[str], reason: str) -> Self:
         """Keep one row per non-null key; the others get the winner's identity as ``lost_to``."""
-        winners = keep_first(self.kept, [key], order)
 
-        def losers() -> DataFrame:
-            identity = F.struct(*self.identity)
-            named = winners.select(key, identity.alias("lost_to"))
-            rivals = salted_join(self.kept, named, [key], self.identity)
-            return rivals.where(identity != F.col("lost_to")).withColumn("outcome", F.lit(reason))
+        def judge(rows: DataFrame) -> DataFrame:
+            rows, identity = checkpoint(rows), F.struct(*self.identity)
+            first, rivals = F.min_by(identity, F.struct(*order)), F.count("*")
+            contests = rows.where("outcome IS NULL").groupBy(key)
+            winners = contests.agg(F.when(rivals > 1, first).alias("_winner")).dropna()
+            lost = F.isnull("outcome") & (identity != F.col("_winner"))
+            rows = salted_join(rows, winners, [key], self.identity, "left")
+            rows = rows.withColumn("lost_to", F.coalesce("lost_to", F.when(lost, F.col("_winner"))))
+            return _decided(rows, F.when(lost, reason)).drop("_winner")
 
-        return self._then(winners, losers)
+        return self._then(keep_first(self.kept, [key], order), judge)
 
     def skip_known(self, known: DataFrame, key: str, reason: str) -> Self:
         """Remove the rows whose key, unique by now, is in ``known``."""
 
-        def skipped() -> DataFrame:
-            found = self.kept.join(known.select(key).distinct(), key, "left_semi")
-            return found.withColumn("outcome", F.lit(reason))
+        def judge(rows: DataFrame) -> DataFrame:
+            # Removed rows may share a hot key. They need no match, so each takes its own lane.
+            # Outside a struct, Spark would take the constant lane for a filter, not a join key.
+            lane = F.when(F.isnull("outcome"), 0).otherwise(F.hash(*self.identity))
+            sought, listed = (F.struct(key, number.alias("lane")) for number in (lane, F.lit(0)))
+            keys = known.where(F.isnotnull(key)).select(listed.alias("_known")).distinct()
+            rows = rows.withColumn("_key", sought).join(keys, F.expr("_key = _known"), "left")
+            return _decided(rows, F.when(F.isnotnull("_known"), reason)).drop("_key", "_known")
 
-        return self._then(skip_known(self.kept, known, key), skipped)
+        return self._then(skip_known(self.kept, known, key), judge)
 
     def outcomes(self, of_kept: Column) -> DataFrame:
         """Every input row with its ``outcome``, and with the columns that it had at that step."""
-        rows = self.kept.withColumn("outcome", of_kept)
-        for removed in self.removed:
-            rows = rows.unionByName(removed(), allowMissingColumns=True)
-        return rows
+        return _decided(self._all_rows(), of_kept)
+
+    def _all_rows(self) -> DataFrame:
+        if self.judged is not None:
+            return self.judged()
+        nobody = F.lit(None).cast(self.kept.select(*self.identity).schema.toNullable())
+        return self.kept.withColumns({"outcome": F.lit(None).cast("string"), "lost_to": nobody})
+
+    def _then(self, kept: DataFrame, judge: Step) -> Self:
+        return replace(self, kept=kept, judged=lambda: judge(self._all_rows()))
+
 
-    def _then(self, kept: DataFrame, removed: Callable[[], DataFrame]) -> Self:
-        return replace(self, kept=kept, removed=(*self.removed, removed))
+def _decided(rows: DataFrame, outcome: Column) -> DataFrame:
+    return rows.withColumn("outcome", F.coalesce("outcome", outcome))
