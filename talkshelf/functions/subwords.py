@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from talkshelf.functions import chunks
+from talkshelf.functions.batches import text_slices
 from talkshelf.functions.chunks import Budget
 from talkshelf.functions.expressions import ColumnOrName
 from talkshelf.functions.text import WHITE_SPACE
@@ -33,8 +34,9 @@ def token_counts(text: ColumnOrName, tokenizer: Tokenizer) -> Column:
         return len(ids), ids.count(tokenizer.unknown_id)
 
     @F.arrow_udf("struct<tokens: bigint, unknown_tokens: bigint>")
-    def count_subwords(texts: pa.Array) -> pa.Array:
-        return pa.array([None if t is None else count(t) for t in texts.to_pylist()], _COUNTS)
+    def count_subwords(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_slices(batches):
+            yield pa.array([None if t is None else count(t) for t in texts], _COUNTS)
 
     return count_subwords(text)
 
@@ -44,8 +46,9 @@ def subword_chunks(text: ColumnOrName, tokenizer: Tokenizer, budget: Budget = Bu
     chunker = Chunker(tokenizer, budget)
 
     @F.arrow_udf("array<struct<token_count: bigint, chunk: string>>")
-    def cut_by_subwords(texts: pa.Array) -> pa.Array:
-        return pa.array([list(chunker.cut(t or "")) for t in texts.to_pylist()], _CHUNKS)
+    def cut_by_subwords(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_slices(batches):
+            yield pa.array([list(chunker.cut(t or "")) for t in texts], _CHUNKS)
 
     return cut_by_subwords(text)
 

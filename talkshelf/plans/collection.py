@@ -23,6 +23,7 @@ from talkshelf.operators.collection import (
 )
 from talkshelf.operators.contracts import MIN_TEXT_LENGTH, chunk_contract
 from talkshelf.operators.dedup import dedup_by_content, nulls_last
+from talkshelf.session import SMALL_BATCHES, unless_set
 from talkshelf.sources.collections import (
     filled_collection,
     load_chunks,
@@ -90,10 +91,11 @@ def migrate_collection_model(
     write_stage(old.where(~has_place_and_text()), output_dir, "chunk_quarantine")
     texts = reassemble(old).join(video_details(old), "video_id")
     cut = chunk_transcripts(texts, model.tokenizer)
-    # The chunks of one long video are dealt out, so that all executors share in embedding them.
-    chunks = write_stage(cut.hint("rebalance", "chunk_id"), None, "recut_chunks")
-    chunk_contract().warn(chunks)
-    collection.replace(newly_embedded(chunks, model))
+    with unless_set(spark, SMALL_BATCHES):
+        # The chunks of one long video are dealt out, so that all executors share in embedding them.
+        chunks = write_stage(cut.hint("rebalance", "chunk_id"), None, "recut_chunks")
+        chunk_contract().warn(chunks)
+        collection.replace(newly_embedded(chunks, model))
     return collection.read().select(*chunks.columns, "embedding")
 
 
