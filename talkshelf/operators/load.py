@@ -28,6 +28,7 @@ from talkshelf.operators.joins import salted_join
 from talkshelf.operators.pages import extract_links, extract_media_urls
 from talkshelf.operators.responses import Site
 from talkshelf.operators.sieve import Sieve
+from talkshelf.session import SMALL_BATCHES, unless_set
 from talkshelf.sources.folders import checkpoint
 from talkshelf.sources.settings import CatalogSettings
 from talkshelf.sources.store import Store
@@ -75,7 +76,8 @@ class Loader:
                 log.info("load %d: writing %s", number, table.folder)
                 return build().withColumn("load_number", F.lit(number))
 
-            return table.append_once(number, numbered, check)
+            with unless_set(store.spark, SMALL_BATCHES):
+                return table.append_once(number, numbered, check)
 
         listings = stage(store.listings, lambda: self._list_videos(pages))
         new_videos = listings.where("verdict = 'kept'")

@@ -1,6 +1,7 @@
 """A Python worker holds few texts at a time, however many its task has."""
 
 import gc
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,12 @@ import pytest
 from talkshelf.functions import batches
 from talkshelf.functions.embedding import TokenVectorModel, embed
 from talkshelf.functions.subwords import subword_chunks, token_counts
+from talkshelf.functions.urls import PAGE_PREFIX
 from talkshelf.functions.wordpiece import Memo, Tokenizer
-from talkshelf.plans import collection
+from talkshelf.operators.load import Loader
+from talkshelf.plans import collection, loads
+from talkshelf.streaming.videos import stream_ingest_archive
+from tests.awkward import caption_file, media_address
 from tests.support import session_settings
 
 MB = 2**20
@@ -76,3 +81,25 @@ def test_a_migration_hands_over_small_batches(spark, make_tables, setting, batch
         moved = collection.migrate_collection_model(spark, folder, model)
         assert spark.conf.get(BATCH_BYTES, None) == setting
     assert moved.where("embedding IS NOT NULL").count() == 400 * 18
+
+
+@pytest.mark.parametrize("job", [stream_ingest_archive, loads.ingest_archive])
+def test_a_load_hands_over_small_batches(spark, make_tables, monkeypatch, job):
+    # A made-up site of long talks, which differ only in their last word.
+    site, html = {}, "<h2>Lectures</h2>"
+    for video in range(400):
+        html += f"<a title=talk href=v?id={video}>"
+        site[f"{PAGE_PREFIX}{video}"] = f"<video src={media_address(video)}>"
+        site[media_address(video, "vtt")] = caption_file("lamp " * 3999 + str(video))
+    tables = make_tables(
+        archive_pages=[{"page_id": 1, "html": html}],
+        responses=[{"url": url, "body": body} for url, body in site.items()],
+    )
+    tokenizer = watchful_model(batch_bytes=5 * MB).tokenizer
+    monkeypatch.setattr(
+        loads, "Loader", lambda *args, **named: replace(Loader(*args, **named), tokenizer=tokenizer)
+    )
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        stored = job(spark, tables.folder)
+    assert stored.groupBy("chunks_count").count().collect() == [(18, 400)]
+    assert spark.conf.get(BATCH_BYTES, None) is None
